@@ -13,7 +13,10 @@ from adlogkit.plans.funnel import STRICT
 from adlogkit.session import use_utc
 from adlogkit.sources.tables import read_table
 
-STRICT_WIN = F.expr(STRICT.spend)
+
+def strict_win():
+    """Predicate of a strict win: billable, bid, won, with an ad order."""
+    return F.expr(STRICT.spend)
 
 
 def price_range_by_adspace(adlog: DataFrame) -> DataFrame:
@@ -33,7 +36,7 @@ def price_range_by_adspace_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def winprice_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = ["iseffective", "isbilling", "isbid", "iswin", "adorderid", "winprice", "sessionid"]
-    wins = read_table(spark, data_dir, "ad_log", *cols).where(STRICT_WIN)
+    wins = read_table(spark, data_dir, "ad_log", *cols).where(strict_win())
     return global_stats(wins, "winprice", "sessionid", "top_session")
 
 
@@ -50,7 +53,7 @@ def approx_mean_bidprice_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def top2_winprice_by_province_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict wins ranked by win price per province; ranks 1 and 2 with ties."""
     cols = ["iseffective", "isbilling", "isbid", "iswin", "adorderid", "winprice", "sessionid", "provincename"]
-    wins = read_table(spark, data_dir, "ad_log", *cols).where(STRICT_WIN)
+    wins = read_table(spark, data_dir, "ad_log", *cols).where(strict_win())
     ranked = top_n_per_group(wins, ["provincename"], [F.desc("winprice")], 2, method="rank")
     return ranked.select("provincename", "sessionid", "winprice", F.col("rank").cast("int"))
 
@@ -59,7 +62,7 @@ def top_apps_by_spend_job(spark: SparkSession, data_dir: str, k: int = 20) -> Da
     cols = ["iseffective", "isbilling", "isbid", "iswin", "adorderid", "winprice", "appid"]
     adlog = read_table(spark, data_dir, "ad_log", *cols)
     spend = adlog.groupBy("appid").agg(
-        F.coalesce(F.sum(F.when(STRICT_WIN, F.col("winprice") / 1000.0)), F.lit(0.0)).alias("win_spend")
+        F.coalesce(F.sum(F.when(strict_win(), F.col("winprice") / 1000.0)), F.lit(0.0)).alias("win_spend")
     )
     top = spend.orderBy(F.desc("win_spend"), F.asc("appid")).limit(k)
     # At most k rows reach this window.
