@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlogkit.functions.text import is_blank
-from adlogkit.plans.apps import load_app_dictionary, lookup_app_names
+from adlogkit.plans.apps import APP_DICTIONARY_SQL, load_app_dictionary, lookup_app_names
 from adlogkit.session import scratch_path, use_utc
 from adlogkit.sources.tables import read_table
+from adlogkit.sources import jdbc
 from adlogkit.sources.writers import decimal_text, write_text_report
 
 COUNT_METRICS = [
@@ -154,6 +155,44 @@ def funnel_text_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(folder)
 
 
+# Text columns of the stored region counts; Derby would otherwise use CLOB.
+REGION_COUNT_TYPES = "provincename VARCHAR(4000), cityname VARCHAR(4000)"
+
+
+def store_region_counts(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Count events per province and city and write them to a database table.
+
+    The counts are staged as Parquet first, so the database write and the
+    returned table come from one computation.
+    """
+    counts = region_counts(read_table(spark, data_dir, "ad_log", "provincename", "cityname"))
+    staged = scratch_path(spark, "region-counts")
+    counts.write.parquet(staged)
+    result = spark.read.parquet(staged)
+    url, props = jdbc.connection(spark)
+    jdbc.write_table(result, url, table, props, mode="overwrite", column_types=REGION_COUNT_TYPES)
+    return result
+
+
+def _region_table() -> str:
+    import uuid
+
+    return f"REGION_COUNTS_{uuid.uuid4().hex[:10].upper()}"
+
+
+def region_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store_region_counts(spark, data_dir, _region_table())
+
+
+def jdbc_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the region counts, then read the table back in parallel ranges of ct."""
+    table = _region_table()
+    store_region_counts(spark, data_dir, table)
+    url, props = jdbc.connection(spark)
+    back = jdbc.read_table_in_ranges(spark, url, table, "ct", props)
+    return back.select("provincename", "cityname", F.col("ct").cast("long").alias("ct"))
+
+
 def _funnel_sql(rules: FunnelRules, keys: str, source: str = "ad_log") -> str:
     counts = ",\n  ".join(
         f"count(*) FILTER (WHERE {cond})::BIGINT AS {name}" for name, cond in rules.counts.items()
@@ -170,3 +209,15 @@ FROM {source} GROUP BY {keys}
 FUNNEL_BY_REGION_SQL = _funnel_sql(STRICT, "provincename, cityname")
 FUNNEL_BY_REGION_LOOSE_SQL = _funnel_sql(LOOSE, "provincename, cityname")
 REGION_COUNTS_SQL = "SELECT provincename, cityname, count(*)::BIGINT AS ct FROM ad_log GROUP BY 1, 2"
+JDBC_SCAN_SQL = REGION_COUNTS_SQL
+
+_RESOLVED_APP_SQL = f"""
+WITH d AS ({APP_DICTIONARY_SQL}), r AS (
+  SELECT a.*, CASE WHEN NOT (a.appname IS NULL OR regexp_matches(a.appname, '^\\s*$')) THEN a.appname
+                   WHEN d.appname IS NOT NULL THEN d.appname ELSE 'unknow' END AS resolved
+  FROM ad_log a LEFT JOIN d ON a.appid = d.appid
+)
+"""
+FUNNEL_BY_APP_SQL = _RESOLVED_APP_SQL + _funnel_sql(STRICT, "resolved", "r").replace(
+    "SELECT resolved,", "SELECT resolved AS appname,"
+)
