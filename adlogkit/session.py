@@ -56,3 +56,37 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    User functions defined in the package are sent to tasks by reference, so
+    the workers need the package itself.  When the checkpoint folder is a
+    local or mounted path, the package is zipped there and added with
+    ``addPyFile``; with a remote file system, submit the package with
+    ``--py-files`` (or install it on the workers) instead.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = f"{checkpoint_root(spark)}/adlogkit-{uuid.uuid4().hex[:8]}.zip"
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" not in local:
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        with zipfile.ZipFile(local, "w") as zf:
+            for root, _, files in os.walk(pkg_dir):
+                for f in files:
+                    if f.endswith(".py") or f.endswith(".sql"):
+                        full = os.path.join(root, f)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+        sc.addPyFile(local)
+    _SHIPPED.add(app)
