@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlogkit.functions.ids import ID_COLUMNS, prefixed_ids
+from adlogkit.functions.ids import ID_COLUMNS, ID_PREFIXES, NO_USER_ID, prefixed_ids, primary_user_id
 from adlogkit.functions.timefmt import parse_datetime
 from adlogkit.operators.graph import connected_components
 from adlogkit.plans.tags import TAG_INPUT_COLUMNS, event_tags
@@ -89,6 +89,18 @@ def _adlog(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     return read_table(spark, data_dir, "ad_log", *TAG_INPUT_COLUMNS, *ID_COLUMNS, *extra)
 
 
+def primary_user_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event's first non-blank prefixed device id, or 'other'."""
+    adlog = read_table(spark, data_dir, "ad_log", "sessionid", *ID_COLUMNS)
+    return adlog.select("sessionid", primary_user_id().alias("user_id"))
+
+
+def all_user_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every non-blank prefixed device id of each event, in priority order."""
+    adlog = read_table(spark, data_dir, "ad_log", "sessionid", *ID_COLUMNS)
+    return adlog.select("sessionid", prefixed_ids().alias("ids"))
+
+
 def identity_resolution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     events = with_ids(read_table(spark, data_dir, "ad_log", *ID_COLUMNS))
     return resolve_identities(events)
@@ -153,3 +165,25 @@ def profile_store_day_upsert_job(spark: SparkSession, data_dir: str) -> DataFram
         one_day = adlog.where(F.to_date(parse_datetime("requestdate")) == F.lit(last_day))
         store_profiles(daily_profiles(spark, data_dir, one_day), target)
     return spark.read.parquet(target).select("day", "user_id", "tag", "weight")
+
+
+def _prefixed_sql(i: int, name: str) -> str:
+    prefix = ID_PREFIXES[i % len(ID_PREFIXES)]
+    return f"CASE WHEN {name} IS NULL OR regexp_matches({name}, '^\\s*$') THEN NULL ELSE '{prefix}' || {name} END"
+
+
+PRIMARY_USER_ID_SQL = (
+    "SELECT sessionid, coalesce("
+    + ", ".join(_prefixed_sql(i, n) for i, n in enumerate(ID_COLUMNS))
+    + f", '{NO_USER_ID}') AS user_id FROM ad_log"
+)
+
+ALL_USER_IDS_SQL = (
+    "SELECT sessionid, list_filter(l, lambda x, i: list_position(l, x) = i) AS ids FROM ("
+    "SELECT sessionid, list_filter(["
+    + ", ".join(_prefixed_sql(i, n) for i, n in enumerate(ID_COLUMNS))
+    + "], lambda z: z IS NOT NULL) AS l FROM ad_log)"
+)
+
+# Ids per event, for the union-find check of identity resolution.
+EVENT_IDS_SQL = ALL_USER_IDS_SQL

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adlogkit.functions.geo import ipv4_number
 from adlogkit.functions.text import is_blank
-from adlogkit.operators.relational import range_join, ranked_list, top_n_per_group
+from adlogkit.operators.relational import range_join, ranked_list, top_n_per_group, zip_by_position
 from adlogkit.sources.tables import read_table
 
 
@@ -76,6 +76,22 @@ def common_ips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def zip_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair the k-th lowest range start with the k-th lowest range end, by position."""
+    rules = read_table(spark, data_dir, "ip_rules", "start_ip", "start_num", "end_ip", "end_num")
+    left = rules.select("start_ip", "start_num")
+    right = rules.select("end_ip", "end_num", F.col("start_num").alias("_tie"))
+    paired = zip_by_position(left, right, ["start_num"], ["end_num", "_tie"])
+    return paired.select("k", "start_ip", "start_num", "end_ip", "end_num")
+
+
+ZIP_TABLES_SQL = """
+WITH l AS (SELECT row_number() OVER (ORDER BY start_num) - 1 AS k, start_ip, start_num FROM ip_rules),
+r AS (SELECT row_number() OVER (ORDER BY end_num, start_num) - 1 AS k, end_ip, end_num FROM ip_rules)
+SELECT l.k::BIGINT AS k, start_ip, start_num, end_ip, end_num FROM l JOIN r ON l.k = r.k
+"""
+
+
 _PAGES_SQL = """
 WITH p AS (
   SELECT split_part(substr(url, strpos(url, '//') + 2), '//', 1) AS page FROM web_access WHERE strpos(url, '//') > 0
