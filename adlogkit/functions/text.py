@@ -40,7 +40,11 @@ def split_drop_trailing(c: Column | str, separator: str) -> Column:
     """
     c = col_of(c)
     sep = re.escape(separator)
-    stripped = F.regexp_replace(c, f"(?:{sep})+\\z", "")
+    if separator == " ":
+        # rtrim removes exactly the trailing spaces, without a regex.
+        stripped = F.rtrim(c)
+    else:
+        stripped = F.regexp_replace(c, f"(?:{sep})+\\z", "")
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

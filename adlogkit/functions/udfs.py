@@ -74,18 +74,20 @@ def aggregate(df: DataFrame, keys: Sequence[str], agg: UserAggregate) -> DataFra
 
     partials = df.select(*keys, *agg.inputs).mapInPandas(partial, state_schema)
 
-    def final(states: pd.DataFrame) -> pd.DataFrame:
-        merged = agg.merge(states, keys)
-        out = merged[keys].copy()
+    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [b for b in batches if len(b)]
+        if not parts:
+            return
+        merged = agg.merge(pd.concat(parts, ignore_index=True), keys)
+        out = merged[keys].copy() if keys else pd.DataFrame(index=merged.index)
         out[agg.name] = agg.finish(merged[state_cols]).to_numpy()
-        return out
+        yield out
 
     result_schema = f"{key_types}, {agg.name} {agg.result}" if keys else f"{agg.name} {agg.result}"
-    if keys:
-        return partials.groupBy(*keys).applyInPandas(final, result_schema)
-    return partials.groupBy(F.lit(0).alias("_all")).applyInPandas(
-        lambda s: final(s.drop(columns=["_all"], errors="ignore")), result_schema
-    )
+    # All partial states of a key meet in one partition, where one vectorized
+    # merge handles every key of that partition.
+    gathered = partials.repartition(*keys) if keys else partials.coalesce(1)
+    return gathered.mapInPandas(final, result_schema)
 
 
 def _sum_count_merge(states: pd.DataFrame, keys: list[str]) -> pd.DataFrame:

@@ -166,3 +166,10 @@ b AS (SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS bucket,
 g AS (SELECT days.bucket, coalesce(sum(v), 0) AS s, max(v) AS mx FROM days LEFT JOIN b ON days.bucket = b.bucket GROUP BY 1)
 SELECT (100 + sum(100 + s))::BIGINT AS fold_sum, (100 + sum(greatest(100, coalesce(mx, 100))))::BIGINT AS max_sum FROM g
 """
+
+CSV_ROUNDTRIP_SQL = "SELECT ts, province, city, user_id, ad_id FROM ad_clicks"
+JSON_ROUNDTRIP_SQL = CSV_ROUNDTRIP_SQL
+SAVE_MODES_SQL = (
+    CSV_ROUNDTRIP_SQL
+    + " UNION ALL SELECT ts, province, city, user_id, ad_id FROM ad_clicks WHERE ad_id IS NULL OR regexp_matches(ad_id, '^\\s*$')"
+)

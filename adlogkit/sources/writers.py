@@ -18,24 +18,34 @@ def write_text_report(lines: DataFrame, path: str, mode: str = "errorifexists")
     lines.select(F.col(lines.columns[0]).alias("value")).write.mode(mode).text(path)
 
 
+# Read-side NULL marker: an unquoted empty field is NULL, a quoted one ("")
+# is the empty string.  Only a field holding exactly this text would be misread.
+_CSV_NULL_MARKER = "\u0000"
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Headerless CSV.  Empty strings are quoted so they stay distinct from NULL."""
+    """Headerless CSV: NULL is an empty field, the empty string is quoted ("")."""
     (
         df.write.mode(mode)
         .option("header", "false")
         .option("emptyValue", '""')
-        .option("nullValue", None)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read headerless CSV with a declared schema, keeping NULL and "" apart."""
     return (
         spark.read.schema(schema)
         .option("header", "false")
         .option("escape", '"')
         .option("multiLine", "true")
+        .option("nullValue", _CSV_NULL_MARKER)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "FAILFAST")
         .csv(path)
     )
