@@ -111,14 +111,15 @@ def store_profiles(profiles: DataFrame, path: str) -> None:
 
     The new rows are first staged as their own table, so the replacement reads
     no part of the target and a failure before the swap leaves it untouched;
-    dynamic partition overwrite then replaces exactly the staged days.
+    dynamic partition overwrite then replaces exactly the staged days.  Rows
+    are spread by (day, user) so that one day is written by many tasks.
     """
     spark = profiles.sparkSession
     staged = scratch_path(spark, "profiles-staged")
     profiles.select("day", "user_id", "tag", "weight").write.parquet(staged)
     (
         spark.read.parquet(staged)
-        .repartition("day")
+        .repartition("day", "user_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")

@@ -13,6 +13,7 @@ counts toward its own day, as a day's total is meant to be complete.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -127,31 +128,60 @@ def stream_running_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ranked(batch: DataFrame, order: list[Column], cols: list[str]) -> DataFrame:
-    # The batch holds at most k rows: the stream's own limit.
+    # The input holds at most k rows more than the batch's updated keys.
     return batch.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *cols)
 
 
+def _previous_top(spark: SparkSession, sink: str, batch_id: int, cols: list[str]) -> DataFrame | None:
+    """The table published by the latest batch before ``batch_id``, if any."""
+    try:
+        published = spark.read.parquet(sink)
+    except AnalysisException:
+        # Nothing published yet.
+        return None
+    earlier = published.where(F.col("batch") < batch_id)
+    last = earlier.select(F.max("batch")).scalar()
+    if last is None:
+        return None
+    return earlier.where(F.col("batch") == last).select(*cols)
+
+
+def _publish_top_k(counts: DataFrame, keys: list[str], order: list[Column], k: int, sink: str, checkpoint: str) -> None:
+    """Keep counts in state (update mode) and publish the top k after each batch.
+
+    Counts only grow, so a key can enter the top k only in a batch that
+    updates it: the new top k is the top k of the previous one together with
+    the batch's updated keys.  Each batch therefore touches its own updates
+    and k published rows, never the whole state.  A replayed batch rebuilds
+    the same table from the same previous one.
+    """
+    cols = [*keys, "n"]
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        candidates = batch.select(*cols)
+        previous = _previous_top(spark, sink, batch_id, cols)
+        if previous is not None:
+            candidates = candidates.unionByName(previous).groupBy(*keys).agg(F.max("n").alias("n"))
+        top = candidates.orderBy(*order).limit(k)
+        _ranked(top, order, cols).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+    _run(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+
+
 def write_top_searches(
     records: DataFrame, sink: str, checkpoint: str, k: int = 10, day: str | None = None
 ) -> None:
-    """After each batch, publish the k largest totals (of one day, if given).
-
-    The full counts live in the state store; complete mode with a sort and
-    limit hands only the top k rows to the sink, which ranks them and
-    replaces the published table of that batch.
-    """
+    """After each batch, publish the k largest (day, word) totals, or one day's words."""
     searches = parse_searches(records)
     if day is not None:
         searches = searches.where(F.col("day") == F.lit(day))
     counts = running_counts(searches)
-    order = [F.desc("n"), F.asc("day"), F.asc("word")] if day is None else [F.desc("n"), F.asc("word")]
-    cols = ["day", "word", "n"] if day is None else ["word", "n"]
-    top = counts.orderBy(*order).limit(k)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        _ranked(batch, order, cols).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
-
-    _run(top.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    if day is None:
+        _publish_top_k(counts, ["day", "word"], [F.desc("n"), F.asc("day"), F.asc("word")], k, sink, checkpoint)
+    else:
+        counts = counts.select("word", "n")
+        _publish_top_k(counts, ["word"], [F.desc("n"), F.asc("word")], k, sink, checkpoint)
 
 
 def read_latest_top(spark: SparkSession, sink: str) -> DataFrame:
@@ -216,14 +246,8 @@ def line_records(lines: DataFrame) -> DataFrame:
 def line_stream_top_words(lines: DataFrame, day: str, sink: str, checkpoint: str, k: int = 10) -> None:
     """Top k words of one day over a stream of space-separated text lines."""
     searches = parse_searches(line_records(lines), separator=" ").where(F.col("day") == F.lit(day))
-    counts = running_counts(searches)
-    order = [F.desc("n"), F.asc("word")]
-    top = counts.orderBy(*order).limit(k)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        _ranked(batch, order, ["word", "n"]).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
-
-    _run(top.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    counts = running_counts(searches).select("word", "n")
+    _publish_top_k(counts, ["word"], [F.desc("n"), F.asc("word")], k, sink, checkpoint)
 
 
 def search_log_path(data_dir: str) -> str:
