@@ -1,0 +1,150 @@
+"""Everyday table operations the jobs are written with.
+
+Most are one or two DataFrame calls; they exist so that jobs read the same way
+and so that each has one tested meaning (for example, averages that also give
+the truncated integer mean, or scans that type positional text fields).
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def text_scan(spark: SparkSession, path: str) -> DataFrame:
+    """[value]: one row per line of a file or folder of text files."""
+    return spark.read.text(path)
+
+
+def delimited_scan(
+    lines: DataFrame, separator_regex: str, fields: Sequence[tuple[int, str, str]]
+) -> DataFrame:
+    """Pick fields by position from lines split on a regex, and type them.
+
+    ``fields`` holds (0-based position, name, Spark type).  A missing field
+    or text that does not parse as the type gives NULL.  There is no quoting.
+    """
+    parts = F.split(F.col("value"), separator_regex, -1)
+    cols = []
+    for pos, name, kind in fields:
+        raw = F.try_element_at(parts, F.lit(pos + 1))
+        cols.append((raw if kind == "string" else raw.try_cast(kind)).alias(name))
+    return lines.select(*cols)
+
+
+def inline_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+    """A small table from literal rows (parameters, lookup constants)."""
+    return spark.createDataFrame(list(rows), schema)
+
+
+def key_by(df: DataFrame, key: Column, value: Column) -> DataFrame:
+    """[key, value]: derive a key and rewrite the value in one projection."""
+    return df.select(key.alias("key"), value.alias("value"))
+
+
+def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
+    """Bind a table to a record type by column name, casting and reordering."""
+    return df.to(schema)
+
+
+def sql_over_views(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Run SQL over tables registered as temporary views.
+
+    ``query`` names each table as ``{name}``; views get unique names so that
+    concurrent jobs in one session do not clash.
+    """
+    names = {}
+    for name, df in tables.items():
+        view = f"{name}_{uuid.uuid4().hex[:8]}"
+        df.createOrReplaceTempView(view)
+        names[name] = view
+    return spark.sql(query.format(**names))
+
+
+def change_partitions(df: DataFrame, n: int, shuffle: bool = True) -> DataFrame:
+    """Set the number of partitions (and so of output files); rows unchanged.
+
+    Without a shuffle partitions can only be merged, which avoids moving data.
+    """
+    return df.repartition(n) if shuffle else df.coalesce(n)
+
+
+def partition_profile(df: DataFrame) -> DataFrame:
+    """[partition_id, rows]: rows per partition, to see skew."""
+    return df.groupBy(F.spark_partition_id().alias("partition_id")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+@contextmanager
+def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
+    """Compute a table once for several results, and release it afterwards."""
+    kept = df.persist(level)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
+def count_by_key(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
+def sum_by_key(df: DataFrame, keys: Sequence[str], col: str, name: str = "total") -> DataFrame:
+    return df.groupBy(*keys).agg(F.sum(col).alias(name))
+
+
+def avg_by_key(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
+    """[keys, total, n, avg_int, avg]: sum (64-bit), count, truncated and exact means.
+
+    NULL values are skipped.
+    """
+    agg = df.groupBy(*keys).agg(F.sum(F.col(col).cast("long")).alias("total"), F.count(col).alias("n"))
+    return agg.select(
+        *keys,
+        "total",
+        "n",
+        F.when(F.col("n") > 0, (F.col("total") / F.col("n")).cast("long")).alias("avg_int"),
+        F.when(F.col("n") > 0, F.col("total").cast("double") / F.col("n")).alias("avg"),
+    )
+
+
+def min_max_by_key(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
+    return df.groupBy(*keys).agg(F.min(col).alias("min"), F.max(col).alias("max"))
+
+
+def collect_by_key(df: DataFrame, keys: Sequence[str], col: str, name: str = "values") -> DataFrame:
+    """All values of a key, sorted, repeats kept (one list per key by definition)."""
+    return df.groupBy(*keys).agg(F.sort_array(F.collect_list(col)).alias(name))
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    return df.distinct()
+
+
+def sort_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Global sort (range-partitioned, so it scales)."""
+    return df.orderBy(*order)
+
+
+def limit_rows(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
+    """The first n rows in ``order``; each task keeps its own n best before the merge."""
+    return df.orderBy(*order).limit(n)
+
+
+def top_bottom_k(df: DataFrame, order: Column, k: int) -> tuple[DataFrame, DataFrame]:
+    """The k largest and the k smallest rows by one ordering column."""
+    return df.orderBy(order.desc()).limit(k), df.orderBy(order.asc()).limit(k)
+
+
+def join_using(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on shared key names, emitting each key once.
+
+    ``how`` is any of inner, left, right, full, left_semi, left_anti.  Key
+    NULLs never match, as in SQL.
+    """
+    return left.join(right, list(keys), how)

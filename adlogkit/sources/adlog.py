@@ -104,28 +104,41 @@ LENIENT_CAST_COLUMNS = [
 ]
 
 
+def adlog_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines to the typed ad log, stored as Snappy Parquet and read back."""
+    from adlogkit.session import scratch_path
+
+    target = scratch_path(spark, "ad-log")
+    store_adlog(read_table(spark, data_dir, "ad_log_lines", "value"), target)
+    return spark.read.parquet(target)
+
+
 def lenient_cast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "ad_log_lines", "value")
     typed = ingest_adlog(lines, LENIENT_CAST_COLUMNS)
     return typed.select(*LENIENT_CAST_COLUMNS)
 
 
-def _lenient_cast_sql() -> str:
+def _lenient_cast_sql(names: list[str]) -> str:
     idx = {n: i + 1 for i, (n, _) in enumerate(ADLOG_FIELDS)}
+    kinds = dict(ADLOG_FIELDS)
     cols = []
-    for n in LENIENT_CAST_COLUMNS:
-        kind = dict(ADLOG_FIELDS)[n]
+    for n in names:
+        kind = kinds[n]
         f = f"f[{idx[n]}]"
         if kind == "int":
             cols.append(
                 f"coalesce(CASE WHEN regexp_full_match({f}, '[+-]?[0-9]+') THEN try_cast({f} AS INTEGER) END, 0) AS {n}"
             )
-        else:
+        elif kind == "double":
             cols.append(f"coalesce(try_cast(trim({f}) AS DOUBLE), 0.0) AS {n}")
+        else:
+            cols.append(f"{f} AS \"{n}\"")
     return (
         "SELECT " + ", ".join(cols)
         + " FROM (SELECT string_split(value, ',') AS f FROM ad_log_lines) WHERE len(f) >= 85"
     )
 
 
-LENIENT_CAST_SQL = _lenient_cast_sql()
+LENIENT_CAST_SQL = _lenient_cast_sql(LENIENT_CAST_COLUMNS)
+ADLOG_INGEST_SQL = _lenient_cast_sql([n for n, _ in ADLOG_FIELDS])
