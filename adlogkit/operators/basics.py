@@ -108,7 +108,7 @@ def avg_by_key(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
         *keys,
         "total",
         "n",
-        F.when(F.col("n") > 0, (F.col("total") / F.col("n")).cast("long")).alias("avg_int"),
+        F.when(F.col("n") > 0, F.expr("total div n")).alias("avg_int"),
         F.when(F.col("n") > 0, F.col("total").cast("double") / F.col("n")).alias("avg"),
     )
 

@@ -188,3 +188,22 @@ ALL_USER_IDS_SQL = (
 
 # Ids per event, for the union-find check of identity resolution.
 EVENT_IDS_SQL = ALL_USER_IDS_SQL
+
+
+def _event_ids_and_tags_sql() -> str:
+    from adlogkit.plans.tags import OTHER_APP, _resolved_app_sql, _tag_selects
+
+    ids = "[" + ", ".join(_prefixed_sql(i, n) for i, n in enumerate(ID_COLUMNS)) + "]"
+    return f"""
+WITH {_resolved_app_sql(OTHER_APP)},
+t AS ({" UNION ALL ".join(_tag_selects("ev", "eid", "resolved"))}),
+tl AS (SELECT eid, list(tag) AS tags FROM t GROUP BY eid),
+i AS (SELECT eid, list_filter({ids}, lambda z: z IS NOT NULL) AS l FROM ev)
+SELECT i.eid, list_filter(l, lambda x, k: list_position(l, x) = k) AS ids, coalesce(tl.tags, []) AS tags
+FROM i LEFT JOIN tl ON i.eid = tl.eid
+"""
+
+
+# Per event: its ids in priority order and all its tags, for checking
+# identity resolution and profiles against a plain union-find.
+EVENT_IDS_AND_TAGS_SQL = _event_ids_and_tags_sql()

@@ -186,36 +186,75 @@ def _sql_blank(c: str) -> str:
     return f"({c} IS NULL OR regexp_matches({c}, '^\\s*$'))"
 
 
-TAG_AD_SLOT_SQL = f"""
-SELECT sessionid, 'LC' || lpad(adspacetype::VARCHAR, 2, '0') AS tag, 1 AS weight FROM ad_log
-WHERE adspacetype > 0 AND adspacetype < 100
-UNION ALL SELECT sessionid, 'LC' || adspacetype::VARCHAR, 1 FROM ad_log WHERE adspacetype >= 100
-UNION ALL SELECT sessionid, 'LN' || adspacetypename, 1 FROM ad_log WHERE NOT {_sql_blank('adspacetypename')}
+def _tag_selects(source: str, key: str, app_name: str | None) -> list[str]:
+    """DuckDB selects of (key, tag) for each tagger over ``source``."""
+    blank = _sql_blank
+    selects = [
+        f"""SELECT {key}, CASE WHEN adspacetype < 10 THEN 'LC0' ELSE 'LC' END || adspacetype::VARCHAR AS tag
+            FROM {source} WHERE adspacetype > 0""",
+        f"SELECT {key}, 'LN' || adspacetypename AS tag FROM {source} WHERE NOT {blank('adspacetypename')}",
+        f"""SELECT {key}, CASE client WHEN 1 THEN 'D00010001' WHEN 2 THEN 'D00010002' WHEN 3 THEN 'D00010003'
+            ELSE 'D00010004' END AS tag FROM {source}""",
+        f"""SELECT {key}, CASE WHEN networkmannername = 'Wifi' THEN 'D00020001'
+            WHEN networkmannername = '4G' THEN 'D00020002' WHEN networkmannername = '3G' THEN 'D00020003'
+            WHEN networkmannername = '2G' THEN 'D00020004' ELSE 'D00020005' END AS tag FROM {source}""",
+        f"""SELECT {key}, CASE WHEN ispname = '移动' THEN 'D00030001' WHEN ispname = '联通' THEN 'D00030002'
+            WHEN ispname = '电信' THEN 'D00030003' ELSE 'D00030004' END AS tag FROM {source}""",
+        f"SELECT {key}, 'ZP' || provincename AS tag FROM {source} WHERE NOT {blank('provincename')}",
+        f"SELECT {key}, 'ZC' || cityname AS tag FROM {source} WHERE NOT {blank('cityname')}",
+        f"""SELECT {key}, 'K' || w AS tag FROM (
+            SELECT {key}, unnest(CASE WHEN keywords = '' THEN [''] ELSE
+              string_split(regexp_replace(keywords, '\\|+$', ''), '|') END) AS w
+            FROM {source} WHERE keywords IS NOT NULL AND NOT (keywords <> '' AND regexp_matches(keywords, '^\\|+$')))
+          WHERE length(w) BETWEEN 3 AND 8 AND w NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)""",
+    ]
+    if app_name:
+        selects.append(f"SELECT {key}, 'APP' || {app_name} AS tag FROM {source}")
+    return selects
+
+
+def _resolved_app_sql(fallback: str) -> str:
+    from adlogkit.plans.apps import APP_DICTIONARY_SQL
+
+    return f"""
+d AS ({APP_DICTIONARY_SQL}),
+ev AS (
+  SELECT a.*, row_number() OVER () AS eid,
+         CASE WHEN NOT {_sql_blank('a.appname')} THEN a.appname
+              WHEN d.appname IS NOT NULL THEN d.appname ELSE '{fallback}' END AS resolved
+  FROM ad_log a LEFT JOIN d ON a.appid = d.appid
+)"""
+
+
+def _primary_id_sql() -> str:
+    from adlogkit.functions.ids import ID_COLUMNS, ID_PREFIXES, NO_USER_ID
+
+    parts = [
+        f"CASE WHEN {_sql_blank(c)} THEN NULL ELSE '{ID_PREFIXES[i % 5]}' || {c} END"
+        for i, c in enumerate(ID_COLUMNS)
+    ]
+    return "coalesce(" + ", ".join(parts) + f", '{NO_USER_ID}')"
+
+
+def _only(selects: list[str], start: int, stop: int) -> str:
+    return "\nUNION ALL ".join(selects[start:stop])
+
+
+_SESSION_SELECTS = _tag_selects("ad_log", "sessionid", None)
+
+TAG_AD_SLOT_SQL = "SELECT sessionid, tag, 1 AS weight FROM (" + _only(_SESSION_SELECTS, 0, 2) + ")"
+TAG_DEVICE_SQL = "SELECT sessionid, tag, 1 AS weight FROM (" + _only(_SESSION_SELECTS, 2, 5) + ")"
+TAG_LOCATION_SQL = "SELECT sessionid, tag, 1 AS weight FROM (" + _only(_SESSION_SELECTS, 5, 7) + ")"
+TAG_KEYWORDS_SQL = "SELECT sessionid, tag, 1 AS weight FROM (" + _only(_SESSION_SELECTS, 7, 8) + ")"
+
+TAG_APP_SQL = f"""
+WITH {_resolved_app_sql(OTHER_APP)}
+SELECT sessionid, 'APP' || resolved AS tag, 1 AS weight FROM ev
 """
 
-TAG_DEVICE_SQL = """
-SELECT sessionid, CASE client WHEN 1 THEN 'D00010001' WHEN 2 THEN 'D00010002' WHEN 3 THEN 'D00010003'
-  ELSE 'D00010004' END AS tag, 1 AS weight FROM ad_log
-UNION ALL SELECT sessionid, CASE WHEN networkmannername = 'Wifi' THEN 'D00020001'
-  WHEN networkmannername = '4G' THEN 'D00020002' WHEN networkmannername = '3G' THEN 'D00020003'
-  WHEN networkmannername = '2G' THEN 'D00020004' ELSE 'D00020005' END, 1 FROM ad_log
-UNION ALL SELECT sessionid, CASE WHEN ispname = '移动' THEN 'D00030001' WHEN ispname = '联通' THEN 'D00030002'
-  WHEN ispname = '电信' THEN 'D00030003' ELSE 'D00030004' END, 1 FROM ad_log
-"""
-
-TAG_LOCATION_SQL = f"""
-SELECT sessionid, 'ZP' || provincename AS tag, 1 AS weight FROM ad_log WHERE NOT {_sql_blank('provincename')}
-UNION ALL SELECT sessionid, 'ZC' || cityname, 1 FROM ad_log WHERE NOT {_sql_blank('cityname')}
-"""
-
-# Words of a pipe-joined keyword list, trailing empty words dropped.
-_KEYWORD_WORDS_SQL = """
-SELECT sessionid, unnest(CASE WHEN keywords = '' THEN [''] ELSE
-  string_split(regexp_replace(keywords, '\\|+$', ''), '|') END) AS w
-FROM ad_log WHERE keywords IS NOT NULL AND NOT (keywords <> '' AND regexp_matches(keywords, '^\\|+$'))
-"""
-
-TAG_KEYWORDS_SQL = f"""
-SELECT sessionid, 'K' || w AS tag, 1 AS weight FROM ({_KEYWORD_WORDS_SQL})
-WHERE length(w) BETWEEN 3 AND 8 AND w NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)
+USER_CONTEXT_TAGS_SQL = f"""
+WITH {_resolved_app_sql(OTHER_APP)},
+t AS ({" UNION ALL ".join(_tag_selects("ev", "eid", "resolved"))}),
+u AS (SELECT eid, {_primary_id_sql()} AS user_id FROM ev)
+SELECT u.user_id, t.tag, count(*)::BIGINT AS weight FROM t JOIN u ON t.eid = u.eid GROUP BY 1, 2
 """

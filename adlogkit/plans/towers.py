@@ -76,7 +76,7 @@ def avg_stay_by_station(stays: DataFrame) -> DataFrame:
     )
     return agg.select(
         "station", "total", "n",
-        (F.col("total") / F.col("n")).cast("long").alias("avg_int"),
+        F.expr("total div n").alias("avg_int"),
         (F.col("total").cast("double") / F.col("n")).alias("avg"),
     )
 
