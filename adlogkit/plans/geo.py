@@ -38,12 +38,18 @@ def valid_cells(adlog: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def geohash_cells(adlog: DataFrame) -> DataFrame:
-    """[geohash, lon, lat, n]: the smallest (lon, lat) of each cell and its event count."""
+    """[geohash, lon, lat, n]: the smallest (lon, lat) of each cell and its event count.
+
+    Two hash aggregations with map-side partial results: first the smallest
+    lat and the count per (cell, lon), then per cell the lat of the smallest
+    lon (unique per cell after the first step) and the summed count.  A
+    minimum over a (lon, lat) struct would force a sort-based aggregation.
+    """
     cells = valid_cells(adlog)
-    agg = cells.groupBy("geohash").agg(
-        F.min(F.struct("lon", "lat")).alias("_p"), F.count(F.lit(1)).alias("n")
+    per_lon = cells.groupBy("geohash", "lon").agg(F.min("lat").alias("lat"), F.count(F.lit(1)).alias("n"))
+    return per_lon.groupBy("geohash").agg(
+        F.min("lon").alias("lon"), F.min_by("lat", "lon").alias("lat"), F.sum("n").alias("n")
     )
-    return agg.select("geohash", F.col("_p.lon").alias("lon"), F.col("_p.lat").alias("lat"), "n")
 
 
 def geohash_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,10 +129,12 @@ def refresh_business_cache(cells: DataFrame, cache: DataFrame, replies: DataFram
         "body",
         geohash(lenient_double("lon"), lenient_double("lat"), CELL_PRECISION).alias("geohash"),
     ).join(missing, "geohash", "left_semi")
-    chosen = located.groupBy("geohash").agg(
-        F.max_by("body", F.struct(F.col("fetched_at"), -F.col("reply_id"))).alias("body")
-    )
-    added = chosen.select("geohash", reply_areas(F.col("body")).alias("areas")).where(
+    # Latest reply per cell, ties to the smallest id, with hash aggregations
+    # only: the first step makes (cell, time) unique.
+    per_time = located.groupBy("geohash", "fetched_at").agg(F.min("reply_id").alias("reply_id"))
+    chosen = per_time.groupBy("geohash").agg(F.max_by("reply_id", "fetched_at").alias("reply_id"))
+    bodies = chosen.join(located.select("reply_id", "body"), "reply_id")
+    added = bodies.select("geohash", reply_areas(F.col("body")).alias("areas")).where(
         F.size("areas") > 0
     )
     return old.unionByName(added)
@@ -164,3 +172,30 @@ def row_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROW_INDEX_SQL = "SELECT reply_id, (row_number() OVER (ORDER BY reply_id) - 1)::BIGINT AS idx FROM geo_replies"
+
+
+def _geohash_sql(lon: str, lat: str, precision: int = CELL_PRECISION) -> str:
+    """DuckDB expression of the same geohash, for checking."""
+    from adlogkit.functions.geo import GEOHASH_ALPHABET
+
+    total = precision * 5
+    lon_bits, lat_bits = (total + 1) // 2, total // 2
+    x = f"least(greatest(floor(({lon} + 180.0) / 360.0 * {float(1 << lon_bits)}), 0), {(1 << lon_bits) - 1})::BIGINT"
+    y = f"least(greatest(floor(({lat} + 90.0) / 180.0 * {float(1 << lat_bits)}), 0), {(1 << lat_bits) - 1})::BIGINT"
+    chars = []
+    for ch in range(precision):
+        terms = []
+        for k in range(5):
+            p = ch * 5 + k
+            src, bits = (x, lon_bits) if p % 2 == 0 else (y, lat_bits)
+            terms.append(f"(((({src}) >> {bits - 1 - p // 2}) & 1) << {4 - k})")
+        chars.append(f"substr('{GEOHASH_ALPHABET}', ({' | '.join(terms)})::INT + 1, 1)")
+    return " || ".join(chars)
+
+
+GEOHASH_CELLS_SQL = f"""
+WITH p AS (SELECT coalesce(try_cast(long AS DOUBLE), 0.0) AS lon, coalesce(try_cast(lat AS DOUBLE), 0.0) AS lat FROM ad_log),
+c AS (SELECT {_geohash_sql('lon', 'lat')} AS geohash, lon, lat FROM p
+      WHERE lon BETWEEN {CHINA_LON[0]} AND {CHINA_LON[1]} AND lat BETWEEN {CHINA_LAT[0]} AND {CHINA_LAT[1]})
+SELECT geohash, arg_min(lon, (lon, lat)) AS lon, arg_min(lat, (lon, lat)) AS lat, count(*)::BIGINT AS n FROM c GROUP BY geohash
+"""
