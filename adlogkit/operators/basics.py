@@ -43,6 +43,28 @@ def inline_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType
     return spark.createDataFrame(list(rows), schema)
 
 
+def project_columns(df: DataFrame, columns: Mapping[str, Column | str]) -> DataFrame:
+    """Select, compute and rename columns in one projection: {name: expression}."""
+    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in columns.items()])
+
+
+def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
+    """Keep rows matching a column predicate or SQL condition (pushed to the scan)."""
+    return df.where(predicate)
+
+
+def explode_tokens(df: DataFrame, col: str, separator: str, out: str = "token", drop_empty: bool = False) -> DataFrame:
+    """One row per token of ``col``, other columns kept.
+
+    Splits on a literal separator; empty tokens at the end are dropped, inner
+    ones kept unless ``drop_empty``.
+    """
+    from adlogkit.functions.text import split_drop_trailing
+
+    exploded = df.withColumn(out, F.explode(split_drop_trailing(col, separator)))
+    return exploded.where(F.col(out) != "") if drop_empty else exploded
+
+
 def key_by(df: DataFrame, key: Column, value: Column) -> DataFrame:
     """[key, value]: derive a key and rewrite the value in one projection."""
     return df.select(key.alias("key"), value.alias("value"))

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adlogkit.session import stage
+
 DEFAULT_MAX_ROUNDS = 64
 
 
@@ -47,23 +49,22 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    """True when every edge joins a vertex to its root and each vertex has one."""
-    multi = e.groupBy("hi").count().where(F.col("count") > 1).limit(1).count()
-    if multi:
-        return False
-    chained = (
-        e.select("lo").join(e.select(F.col("hi").alias("lo")), "lo", "left_semi").limit(1).count()
-    )
-    return chained == 0
+    """True when every edge joins a vertex to its root and each vertex has one.
+
+    Both conditions are tested in one job that stops at the first violation.
+    """
+    multi = e.groupBy("hi").count().where(F.col("count") > 1).select(F.col("hi").alias("v"))
+    chained = e.select(F.col("lo").alias("v")).join(e.select(F.col("hi").alias("v")), "v", "left_semi")
+    return multi.unionByName(chained).limit(1).count() == 0
 
 
 def component_edges(
     edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = DEFAULT_MAX_ROUNDS
 ) -> DataFrame:
     """Edges (hi, lo) from every non-root vertex to the smallest vertex it reaches."""
-    e = _canonical(edges, src, dst).checkpoint()
-    for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
+    e = stage(_canonical(edges, src, dst), "cc-edges")
+    for i in range(max_rounds):
+        e = stage(_small_star(_large_star(e)), f"cc-round{i}")
         if _is_star_forest(e):
             return e
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

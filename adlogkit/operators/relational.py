@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlogkit.session import stage
+
 # Largest number of rows a dimension table may have to be broadcast by hint.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -129,8 +131,9 @@ def row_index(
 ) -> DataFrame:
     """Add a gap-free 0-based index in the order of ``order`` (must be unique).
 
-    The rows are range-partitioned and sorted, and the layout is saved with a
-    reliable checkpoint so that it cannot change between evaluations.  Within a
+    The rows are range-partitioned and sorted, and the layout is written as a
+    table under the checkpoint folder so that it cannot change between
+    evaluations.  Within a
     partition, ``monotonically_increasing_id`` holds the partition number in
     its upper bits and the position in the lower 33 bits; each partition's
     offset is the number of rows in the partitions before it, computed over a
@@ -138,11 +141,11 @@ def row_index(
     """
     spark = df.sparkSession
     n = partitions or max(1, spark.sparkContext.defaultParallelism)
-    laid = (
+    laid = stage(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint()
+        .withColumn("_mid", F.monotonically_increasing_id()),
+        "row-index",
     )
     laid = laid.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
         "_pos", F.col("_mid").bitwiseAND((1 << 33) - 1)

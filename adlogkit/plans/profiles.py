@@ -15,7 +15,7 @@ from adlogkit.functions.ids import ID_COLUMNS, ID_PREFIXES, NO_USER_ID, prefixed
 from adlogkit.functions.timefmt import parse_datetime
 from adlogkit.operators.graph import connected_components
 from adlogkit.plans.tags import TAG_INPUT_COLUMNS, event_tags
-from adlogkit.session import scratch_path, use_utc
+from adlogkit.session import scratch_path, stage, use_utc
 from adlogkit.sources.tables import read_table
 
 # Separates the day from the id in per-day vertex names; sorts below any text.
@@ -74,7 +74,7 @@ def user_profiles(
     """
     keys = [scope] if scope else []
     events = with_ids(adlog)
-    identities = resolve_identities(events, scope).checkpoint()
+    identities = stage(resolve_identities(events, scope), "identities")
     tags = event_tags(spark, data_dir, events, [*keys, "first_id"])
     per_first = tags.groupBy(*keys, "first_id", "tag").agg(F.sum("weight").alias("weight"))
     owners = identities.select(*keys, F.col("device_id").alias("first_id"), "user_id")

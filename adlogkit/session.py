@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -90,3 +90,15 @@ def ship_package(spark: SparkSession) -> None:
                         zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
         sc.addPyFile(local)
     _SHIPPED.add(app)
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write a table under the checkpoint root and return it read back.
+
+    This cuts the lineage like a reliable checkpoint, computes the table only
+    once (a plain checkpoint evaluates it a second time to write it), and the
+    files outlive any executor.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

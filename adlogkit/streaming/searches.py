@@ -172,9 +172,15 @@ def _publish_top_k(counts: DataFrame, keys: list[str], order: list[Column], k: i
 def write_top_searches(
     records: DataFrame, sink: str, checkpoint: str, k: int = 10, day: str | None = None
 ) -> None:
-    """After each batch, publish the k largest (day, word) totals, or one day's words."""
+    """After each batch, publish the k largest (day, word) totals, or one day's words.
+
+    ``day`` is an 8-digit day, or "today" for the current UTC date, read
+    again in every batch.
+    """
     searches = parse_searches(records)
-    if day is not None:
+    if day == "today":
+        searches = searches.where(F.col("day") == F.date_format(F.current_date(), "yyyyMMdd"))
+    elif day is not None:
         searches = searches.where(F.col("day") == F.lit(day))
     counts = running_counts(searches)
     if day is None:
