@@ -29,23 +29,27 @@ def price_range_by_adspace(adlog: DataFrame) -> DataFrame:
 
 
 def price_range_by_adspace_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest and highest bid per ad-slot type and name."""
     return price_range_by_adspace(
         read_table(spark, data_dir, "ad_log", "isbid", "adspacetype", "adspacetypename", "bidprice")
     )
 
 
 def winprice_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum, count, mean, extremes and top session of strict win prices."""
     cols = ["iseffective", "isbilling", "isbid", "iswin", "adorderid", "winprice", "sessionid"]
     wins = read_table(spark, data_dir, "ad_log", *cols).where(strict_win())
     return global_stats(wins, "winprice", "sessionid", "top_session")
 
 
 def describe_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample stddev, min and max of the three price columns."""
     cols = ["bidprice", "winprice", "adpayment"]
     return describe_columns(read_table(spark, data_dir, "ad_log", *cols), cols)
 
 
 def approx_mean_bidprice_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sampled mean bid price with a 95% confidence interval."""
     adlog = read_table(spark, data_dir, "ad_log", "isbid", "bidprice")
     return approx_mean(adlog, "bidprice", where=F.col("isbid") == 1, seed=42)
 
@@ -59,6 +63,7 @@ def top2_winprice_by_province_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def top_apps_by_spend_job(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k app ids with the highest strict win spend."""
     cols = ["iseffective", "isbilling", "isbid", "iswin", "adorderid", "winprice", "appid"]
     adlog = read_table(spark, data_dir, "ad_log", *cols)
     spend = adlog.groupBy("appid").agg(
@@ -90,11 +95,13 @@ def region_hour_grid(adlog: DataFrame) -> DataFrame:
 
 
 def region_hour_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per province and hour of day, every hour present."""
     use_utc(spark)
     return region_hour_grid(read_table(spark, data_dir, "ad_log", "provincename", "requestdate"))
 
 
 def explode_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per processing step 0..processnode of each event."""
     adlog = read_table(spark, data_dir, "ad_log", "sessionid", "processnode")
     return explode_range(adlog, "processnode").select("sessionid", F.col("step").cast("int"))
 

@@ -92,28 +92,33 @@ def lookup_app_names(adlog: DataFrame, apps: DataFrame) -> DataFrame:
 
 
 def app_dictionary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The app dictionary parsed to one name per app id."""
     return load_app_dictionary(spark, data_dir)
 
 
 def app_traffic_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apps in the dictionary or the ad log, with names and event counts."""
     return app_traffic_coverage(
         read_table(spark, data_dir, "ad_log", "appid"), load_app_dictionary(spark, data_dir)
     )
 
 
 def active_apps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dictionary apps with at least one ad-log event."""
     return active_apps(
         read_table(spark, data_dir, "ad_log", "appid"), load_app_dictionary(spark, data_dir)
     )
 
 
 def dictionary_app_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dictionary app with its ad-log event count."""
     return dictionary_app_events(
         read_table(spark, data_dir, "ad_log", "appid"), load_app_dictionary(spark, data_dir)
     )
 
 
 def top_bottom_apps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five busiest and five quietest app ids."""
     return top_bottom_apps(read_table(spark, data_dir, "ad_log", "appid"))
 
 

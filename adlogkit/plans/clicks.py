@@ -32,10 +32,12 @@ def with_hour(clicks: DataFrame) -> DataFrame:
 
 
 def top_ads_by_province_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most-clicked ads of each province."""
     return top_ads(read_table(spark, data_dir, "ad_clicks", "province", "ad_id"), ["province"])
 
 
 def top_ads_by_province_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most-clicked ads per province and UTC hour of day."""
     use_utc(spark)
     clicks = with_hour(read_table(spark, data_dir, "ad_clicks", "ts", "province", "ad_id"))
     return top_ads(clicks, ["province", "hour"])
@@ -56,6 +58,7 @@ def all_click_events(adlog: DataFrame, clicks: DataFrame) -> DataFrame:
 
 
 def all_click_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks from the ad log and the click log in one table, repeats kept."""
     use_utc(spark)
     adlog = read_table(spark, data_dir, "ad_log", "requestmode", "requestdate", "provincename", "cityname")
     return all_click_events(adlog, read_table(spark, data_dir, "ad_clicks", "ts", "province", "city"))
@@ -94,19 +97,23 @@ def seeded_fold_global_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_fraction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded sample of about a tenth of the click log."""
     return sample_fraction(read_table(spark, data_dir, "ad_clicks"), 0.1, seed=42)
 
 
 def sample_exact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded sample of exactly 1,000 clicks (all of them if fewer)."""
     return sample_exact(read_table(spark, data_dir, "ad_clicks"), 1000, seed=42)
 
 
 def csv_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click log written as headerless CSV and read back with its schema."""
     clicks = read_table(spark, data_dir, "ad_clicks", "ts", "province", "city", "user_id", "ad_id")
     return writers.csv_roundtrip(clicks, scratch_path(spark, "clicks-csv"), CLICK_SCHEMA)
 
 
 def json_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click log written as JSON Lines and read back with an inferred schema."""
     clicks = read_table(spark, data_dir, "ad_clicks", "ts", "province", "city", "user_id", "ad_id")
     back = writers.json_roundtrip(clicks, scratch_path(spark, "clicks-json"))
     return back.select(*[F.col(c) if c in back.columns else F.lit(None).cast("string").alias(c)

@@ -22,6 +22,7 @@ def nation_cogroup(customer: DataFrame, supplier: DataFrame, nation: DataFrame)
 
 
 def nation_cogroup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every nation key: its customers, suppliers and nation names."""
     return nation_cogroup(
         read_table(spark, data_dir, "customer", "c_nationkey", "c_custkey"),
         read_table(spark, data_dir, "supplier", "s_nationkey", "s_suppkey"),

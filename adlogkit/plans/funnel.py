@@ -129,17 +129,20 @@ def _adlog(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
 
 
 def funnel_by_region_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict funnel per province and city, also written as comma-joined text lines."""
     keys = ["provincename", "cityname"]
     report = funnel_report(_adlog(spark, data_dir, *keys), keys, STRICT)
     return _stage_and_report(spark, report, keys, "funnel-by-region")
 
 
 def funnel_by_region_loose_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loose funnel per province and city."""
     keys = ["provincename", "cityname"]
     return funnel_report(_adlog(spark, data_dir, *keys), keys, LOOSE)
 
 
 def funnel_by_app_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict funnel per resolved app name, also written as comma-joined text lines."""
     adlog = _adlog(spark, data_dir, "appid", "appname")
     report = funnel_by_app(adlog, load_app_dictionary(spark, data_dir))
     return _stage_and_report(spark, report, ["appname"], "funnel-by-app")
@@ -181,6 +184,7 @@ def _region_table() -> str:
 
 
 def region_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per province and city, written to the configured database table."""
     return store_region_counts(spark, data_dir, _region_table())
 
 

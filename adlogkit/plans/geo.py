@@ -53,6 +53,7 @@ def geohash_cells(adlog: DataFrame) -> DataFrame:
 
 
 def geohash_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of the ad log's valid coordinates with a representative point and event count."""
     return geohash_cells(read_table(spark, data_dir, "ad_log", "long", "lat"))
 
 
@@ -82,6 +83,7 @@ def reply_areas(body: Column) -> Column:
 
 
 def business_areas_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business-area names of every stored reverse-geocoder reply."""
     replies = read_table(spark, data_dir, "geo_replies", "reply_id", "body")
     return replies.select("reply_id", reply_areas(F.col("body")).alias("areas"))
 
@@ -98,10 +100,12 @@ def poi_type_tags(replies: DataFrame) -> DataFrame:
 
 
 def tag_poi_types_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point-of-interest type tags of every valid stored reply."""
     return poi_type_tags(read_table(spark, data_dir, "geo_replies", "reply_id", "body"))
 
 
 def poi_type_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each point-of-interest type over all stored replies."""
     tags = poi_type_tags(read_table(spark, data_dir, "geo_replies", "reply_id", "body"))
     return tags.groupBy(F.col("tag").alias("poi_type")).agg(F.count(F.lit(1)).alias("n"))
 
@@ -161,12 +165,14 @@ def tag_business_area(events: DataFrame, cache: DataFrame) -> DataFrame:
 
 
 def tag_business_area_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business-area tags of each event, from the refreshed area cache."""
     cache = business_cache_refresh_job(spark, data_dir)
     events = read_table(spark, data_dir, "ad_log", "sessionid", "long", "lat")
     return tag_business_area(events, cache)
 
 
 def row_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored replies with a gap-free 0-based index in reply id order."""
     replies = read_table(spark, data_dir, "geo_replies", "reply_id")
     return row_index(replies, ["reply_id"]).select("reply_id", "idx")
 

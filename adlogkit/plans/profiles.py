@@ -102,6 +102,7 @@ def all_user_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def identity_resolution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device id with its user: the smallest id of its connected component."""
     events = with_ids(read_table(spark, data_dir, "ad_log", *ID_COLUMNS))
     return resolve_identities(events)
 

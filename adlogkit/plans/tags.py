@@ -169,22 +169,27 @@ def _single_tagger_job(spark: SparkSession, data_dir: str, name: str) -> DataFra
 
 
 def tag_ad_slot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad-slot type and name tags of every event."""
     return _single_tagger_job(spark, data_dir, "ad_slot")
 
 
 def tag_app_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App tag of every event, blank names filled from the dictionary."""
     return _single_tagger_job(spark, data_dir, "app")
 
 
 def tag_device_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client, network and carrier tags of every event."""
     return _single_tagger_job(spark, data_dir, "device")
 
 
 def tag_keywords_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword tags of every event, stop words removed."""
     return _single_tagger_job(spark, data_dir, "keywords")
 
 
 def tag_location_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Province and city tags of every event."""
     return _single_tagger_job(spark, data_dir, "location")
 
 

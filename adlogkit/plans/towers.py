@@ -40,6 +40,7 @@ def dwell_time(signals: DataFrame) -> DataFrame:
 
 
 def dwell_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dwell time per phone and tower, in seconds and as raw digit sums."""
     use_utc(spark)
     return dwell_time(read_table(spark, data_dir, "tower_signals", "phone", "ts", "station", "event_type"))
 
@@ -66,6 +67,7 @@ def top_stations_by_user(stays: DataFrame, towers: DataFrame, n: int = 2) -> Dat
 
 
 def top_stations_by_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each phone's two longest tower stays with coordinates."""
     return top_stations_by_user(_stays(spark, data_dir), read_table(spark, data_dir, "towers"))
 
 
@@ -82,6 +84,7 @@ def avg_stay_by_station(stays: DataFrame) -> DataFrame:
 
 
 def avg_stay_by_station_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total, count and means of completed stays per tower."""
     return avg_stay_by_station(_stays(spark, data_dir))
 
 
@@ -94,6 +97,7 @@ def stations_per_phone_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_tower_signals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signals whose tower is missing from the tower table."""
     signals = read_table(spark, data_dir, "tower_signals", "phone", "ts", "station", "event_type")
     towers = read_table(spark, data_dir, "towers", "station")
     return signals.join(towers, "station", "left_anti").select("phone", "ts", "station", "event_type")
@@ -115,6 +119,7 @@ def conflicting_tower_coords(towers: DataFrame) -> DataFrame:
 
 
 def conflicting_tower_coords_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Towers listed more than once with different coordinates."""
     return conflicting_tower_coords(read_table(spark, data_dir, "towers"))
 
 

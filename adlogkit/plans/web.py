@@ -29,10 +29,12 @@ def top_pages_by_host(access: DataFrame, n: int = 3) -> DataFrame:
 
 
 def top_pages_by_host_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most-visited pages of each host."""
     return top_pages_by_host(read_table(spark, data_dir, "web_access", "url"))
 
 
 def top_pages_list_by_host_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's three most-visited pages and hits as ordered lists."""
     top = top_pages_by_host(read_table(spark, data_dir, "web_access", "url"))
     return ranked_list(top, ["host"], "rank", ["page", "hits"]).select(
         "host", F.col("page").alias("pages"), "hits"
@@ -58,6 +60,7 @@ def ip_province_counts(access: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def ip_province_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web hits per province, by IPv4 range lookup."""
     return ip_province_counts(
         read_table(spark, data_dir, "web_access", "ip"), read_table(spark, data_dir, "ip_rules")
     )
@@ -71,6 +74,7 @@ def common_ips(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def common_ips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client addresses seen in both the web access log and the ad log."""
     return common_ips(
         read_table(spark, data_dir, "web_access", "ip"), read_table(spark, data_dir, "ad_log", "ip")
     )

@@ -46,14 +46,17 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every word over all document text."""
     return word_count(_lines(spark, data_dir))
 
 
 def words_per_line_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of words on each line of each document."""
     return words_per_line(_lines(spark, data_dir))
 
 
 def most_frequent_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words sharing the highest count over all document text."""
     return most_frequent_words(word_count(_lines(spark, data_dir)))
 
 

@@ -114,6 +114,7 @@ def adlog_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lenient_cast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel columns of the raw ad-log lines, typed leniently."""
     lines = read_table(spark, data_dir, "ad_log_lines", "value")
     typed = ingest_adlog(lines, LENIENT_CAST_COLUMNS)
     return typed.select(*LENIENT_CAST_COLUMNS)

@@ -92,6 +92,7 @@ def write_parsed(records: DataFrame, sink: str, checkpoint: str) -> None:
 
 
 def search_log_parse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search records streamed from the stored topic, parsed into a Parquet sink."""
     base = scratch_path(spark, "search-parse")
     write_parsed(_search_source(spark, data_dir), f"{base}/out", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/out").select(*PARSED_COLUMNS)
@@ -122,6 +123,7 @@ def read_running_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def stream_running_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running searches per day and word, kept in streaming state."""
     base = scratch_path(spark, "search-counts")
     write_running_counts(_search_source(spark, data_dir), f"{base}/out", f"{base}/checkpoint")
     return read_running_counts(spark, f"{base}/out")
@@ -198,6 +200,7 @@ def read_latest_top(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def stream_top_searches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest (day, word) search totals, kept over the stream."""
     base = scratch_path(spark, "search-top")
     write_top_searches(_search_source(spark, data_dir), f"{base}/out", f"{base}/checkpoint")
     return read_latest_top(spark, f"{base}/out").select("rank", "day", "word", "n")
@@ -208,6 +211,7 @@ REPORT_DAY = "20260303"
 
 
 def stream_top_searches_for_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most searched words of the report day, kept over the stream."""
     base = scratch_path(spark, "search-top-day")
     write_top_searches(
         _search_source(spark, data_dir), f"{base}/out", f"{base}/checkpoint", day=REPORT_DAY
@@ -234,6 +238,7 @@ def publish_stream(
 
 
 def clean_search_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid search records published as keyed messages; the topic read back."""
     base = scratch_path(spark, "search-publish")
     publish_stream(clean_messages(_search_source(spark, data_dir)), f"{base}/checkpoint", f"{base}/topic")
     return spark.read.schema("topic string, key string, value string").json(f"{base}/topic").distinct()

@@ -180,3 +180,22 @@ def test_save_modes(spark):
     assert spark.read.parquet(target).count() == 4
     writers.save(df.limit(1), target, "overwrite")
     assert spark.read.parquet(target).count() == 1
+
+
+def test_funnel_text_report_reads_back_as_the_funnel(spark):
+    from adlogkit.plans.funnel import FUNNEL_BY_REGION_SQL, funnel_text_report_job
+    from conftest import data_root, duckdb_rows
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    lines = [r["value"] for r in funnel_text_report_job(spark, data_dir).collect()]
+    want = {(r[0], r[1]): r[2:] for r in duckdb_rows(data_dir, FUNNEL_BY_REGION_SQL)}
+    plain = [ln for ln in lines if ln.count(",") == 10]
+    assert len(lines) == len(want)
+    for ln in plain:
+        f = ln.split(",")
+        key = (f[0], f[1])
+        counts = tuple(int(x) for x in f[2:9])
+        assert counts == tuple(want[key][:7])
+        for got, exp in zip(f[9:], want[key][7:]):
+            assert "e" not in got.lower()
+            assert abs(float(got) - exp) <= 1e-9 * max(1.0, abs(exp))
