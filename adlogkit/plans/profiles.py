@@ -199,8 +199,9 @@ def _event_ids_and_tags_sql() -> str:
 WITH {_resolved_app_sql(OTHER_APP)},
 t AS ({" UNION ALL ".join(_tag_selects("ev", "eid", "resolved"))}),
 tl AS (SELECT eid, list(tag) AS tags FROM t GROUP BY eid),
-i AS (SELECT eid, list_filter({ids}, lambda z: z IS NOT NULL) AS l FROM ev)
-SELECT i.eid, list_filter(l, lambda x, k: list_position(l, x) = k) AS ids, coalesce(tl.tags, []) AS tags
+i AS (SELECT eid, list_filter({ids}, lambda z: z IS NOT NULL) AS l,
+             CAST(try_strptime(requestdate, '%Y-%m-%d %H:%M:%S') AS DATE) AS day FROM ev)
+SELECT i.eid, list_filter(l, lambda x, k: list_position(l, x) = k) AS ids, coalesce(tl.tags, []) AS tags, i.day
 FROM i LEFT JOIN tl ON i.eid = tl.eid
 """
 

@@ -7,13 +7,18 @@ from collections import Counter
 
 import pytest
 
-from adlogkit.plans.profiles import EVENT_IDS_AND_TAGS_SQL, identity_resolution_job, user_profiles
+from adlogkit.plans.profiles import (
+    EVENT_IDS_AND_TAGS_SQL,
+    identity_resolution_job,
+    profile_store_day_upsert_job,
+    user_profiles,
+)
 from adlogkit.plans.profiles import _adlog as profile_input
 from conftest import data_root, duckdb_rows
 
 
-def _expected(data_dir):
-    events = duckdb_rows(data_dir, EVENT_IDS_AND_TAGS_SQL)
+def _expected(data_dir, day=None):
+    events = [e[:3] for e in duckdb_rows(data_dir, EVENT_IDS_AND_TAGS_SQL) if day is None or e[3] == day]
     parent: dict[str, str] = {}
 
     def find(x):
@@ -53,3 +58,17 @@ def test_identity_resolution_and_profiles(spark, scale):
     got = {(r["user_id"], r["tag"]): r["weight"] for r in prof}
     assert len(got) == len(prof)
     assert got == dict(weights)
+
+
+def test_profile_store_equals_union_of_daily_profiles(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    days = sorted({e[3] for e in duckdb_rows(data_dir, EVENT_IDS_AND_TAGS_SQL) if e[3] is not None})
+    want = {}
+    for day in days:
+        _, weights = _expected(data_dir, day)
+        for (user, tag), w in weights.items():
+            want[(day, user, tag)] = w
+    rows = profile_store_day_upsert_job(spark, data_dir).collect()
+    got = {(r["day"], r["user_id"], r["tag"]): r["weight"] for r in rows}
+    assert len(got) == len(rows)
+    assert got == want
