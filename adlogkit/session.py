@@ -102,3 +102,31 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def recommended_settings(input_bytes: int, streaming_state: bool = False) -> dict[str, str]:
+    """Session settings for running these jobs over ``input_bytes`` of input.
+
+    Shuffle partitions are sized for about 256 MB each before adaptive
+    execution merges small ones; adaptive execution also splits skewed join
+    partitions and turns joins with a small side (measured at run time) into
+    broadcasts.  With ``streaming_state`` the state store keeps its keys in
+    RocksDB, so large running counts spill to local disk instead of the heap.
+    """
+    target = 256 * 1024 * 1024
+    partitions = max(200, -(-input_bytes // target))
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+    }
+    if streaming_state:
+        settings["spark.sql.streaming.stateStore.providerClass"] = (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        )
+    return settings
