@@ -107,20 +107,20 @@ def identity_resolution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_identities(events)
 
 
-def store_profiles(profiles: DataFrame, path: str) -> None:
+def store_profiles(profiles: DataFrame, path: str, staged: bool = False) -> None:
     """Write profiles into a table partitioned by ``day``, replacing only their days.
 
     The new rows are first staged as their own table, so the replacement reads
     no part of the target and a failure before the swap leaves it untouched;
     dynamic partition overwrite then replaces exactly the staged days.  Rows
     are spread by (day, user) so that one day is written by many tasks.
+    ``staged`` says the input is already such a written table.
     """
-    spark = profiles.sparkSession
-    staged = scratch_path(spark, "profiles-staged")
-    profiles.select("day", "user_id", "tag", "weight").write.parquet(staged)
+    rows = profiles.select("day", "user_id", "tag", "weight")
+    if not staged:
+        rows = stage(rows, "profiles-staged")
     (
-        spark.read.parquet(staged)
-        .repartition("day", "user_id")
+        rows.repartition("day", "user_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
@@ -142,13 +142,11 @@ def user_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles over all events, also stored in the profile table under the latest day."""
     use_utc(spark)
     profiles = user_profiles(spark, data_dir, _adlog(spark, data_dir))
-    stored = scratch_path(spark, "user-profiles")
-    profiles.write.parquet(stored)
-    result = spark.read.parquet(stored)
     latest = _latest_day(read_table(spark, data_dir, "ad_log", "requestdate"))
+    result = stage(profiles.withColumn("day", F.lit(latest).cast("date")), "user-profiles")
     if latest is not None:
-        store_profiles(result.withColumn("day", F.lit(latest)), scratch_path(spark, "profile-store"))
-    return result
+        store_profiles(result, scratch_path(spark, "profile-store"), staged=True)
+    return result.select("user_id", "tag", "weight")
 
 
 def _latest_day(adlog: DataFrame):
