@@ -1,4 +1,4 @@
-"""Each job with a reference SQL constant returns exactly what DuckDB computes."""
+"""Each job with an expected-result SQL constant returns exactly what DuckDB computes."""
 
 from __future__ import annotations
 
@@ -41,6 +41,6 @@ def _pairs():
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", _pairs())
-def test_job_matches_reference_sql(spark, job, sql, scale):
+def test_job_matches_expected_sql(spark, job, sql, scale):
     data_dir = os.path.join(data_root(), scale)
     assert_same_rows(job(spark, data_dir), data_dir, sql)
