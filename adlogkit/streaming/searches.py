@@ -56,6 +56,19 @@ def stored_topic_stream(
     return reader.parquet(folder)
 
 
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """[value]: a stream of text lines read from a socket (for trials, not production)."""
+    return spark.readStream.format("socket").option("host", host).option("port", port).load()
+
+
+def text_line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """[value]: a stream of text lines from files arriving in a folder."""
+    reader = spark.readStream.schema("value string")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.text(folder)
+
+
 def parse_fields(fields: Column) -> list[Column]:
     return [
         parse_compact(F.try_element_at(fields, F.lit(1))).alias("ts"),
@@ -102,14 +115,34 @@ def running_counts(searches: DataFrame) -> DataFrame:
     return searches.groupBy("day", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def write_running_counts(records: DataFrame, sink: str, checkpoint: str) -> None:
+def windowed_running_counts(searches: DataFrame, lateness: str) -> DataFrame:
+    """Counts per UTC day and word whose state is dropped once a day is closed.
+
+    A day closes when the event-time watermark (latest time seen minus
+    ``lateness``) passes its end; records arriving later for a closed day are
+    not counted.  This bounds the state of a job that runs for months.
+    """
+    day_window = F.window("ts", "1 day")
+    counts = (
+        searches.withWatermark("ts", lateness)
+        .groupBy(day_window.alias("w"), "word")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return counts.select(F.date_format("w.start", "yyyyMMdd").alias("day"), "word", "n")
+
+
+def write_running_counts(records: DataFrame, sink: str, checkpoint: str, lateness: str | None = None) -> None:
     """Keep counts per (day, word) in state; after each batch append the changed ones.
 
     Each batch writes its updated counts into a folder named by batch id
     (overwritten if the batch is replayed), so the sink is exactly once.
     Counts only grow, so the current count of a key is its largest update.
+    Without ``lateness`` no record is ever dropped and state keeps every
+    day; with it, days older than the watermark are closed (see
+    ``windowed_running_counts``).
     """
-    counts = running_counts(parse_searches(records))
+    searches = parse_searches(records)
+    counts = running_counts(searches) if lateness is None else windowed_running_counts(searches, lateness)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")

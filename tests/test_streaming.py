@@ -116,3 +116,22 @@ def test_stream_source_reads_a_table_file(spark):
     source = stored_topic_stream(spark, f"{base}/tables", name)
     write_parsed(source, f"{base}/out", f"{base}/ck")
     assert spark.read.parquet(f"{base}/out").where(F.col("word") == "apple").count() == 3
+
+
+def test_watermarked_counts_close_old_days(spark):
+    base = tempfile.mkdtemp(prefix="adlogkit-stream-")
+    landing = f"{base}/in"
+    # Made-up records: day 3, then day 5 (moves the watermark past day 3),
+    # then a late record for day 3 that must no longer count.
+    steps = [
+        ["20260303100000\tu1\tapple\t1\t1\thttp://a/"],
+        ["20260305100000\tu2\tpear\t1\t1\thttp://b/"],
+        ["20260303110000\tu3\tapple\t1\t1\thttp://c/"],
+    ]
+    for i, values in enumerate(steps):
+        rows = [("searches", 0, i, None, v) for v in values]
+        spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.parquet(f"{landing}/part{i}")
+        source = spark.readStream.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true").parquet(landing)
+        write_running_counts(source, f"{base}/out", f"{base}/ck", lateness="1 hour")
+    got = sorted(tuple(r) for r in read_running_counts(spark, f"{base}/out").collect())
+    assert got == [("20260303", "apple", 1), ("20260305", "pear", 1)]
