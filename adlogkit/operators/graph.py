@@ -35,7 +35,9 @@ def _large_star(e: DataFrame) -> DataFrame:
     mins = both.groupBy("u").agg(F.min("v").alias("_mv"))
     mins = mins.select("u", F.least("u", "_mv").alias("m"))
     out = both.join(mins, "u").where(F.col("v") > F.col("u"))
-    return out.select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
+    # At most one row per input edge; repeats are removed by the small-star
+    # step's final distinct, so no shuffle is spent on them here.
+    return out.select(F.col("v").alias("hi"), F.col("m").alias("lo"))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
