@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from adlogkit.functions.text import is_blank
 from adlogkit.functions.timefmt import day_key, parse_compact
 from adlogkit.session import scratch_path, use_utc
-from adlogkit.sources.tables import table_path
 
 TOPIC_SCHEMA = "topic string, kpartition int, offset bigint, kafka_ts timestamp, value string"
 PARSED_COLUMNS = ["topic", "kpartition", "offset", "ts", "user_id", "word", "day"]
@@ -294,9 +293,6 @@ def line_stream_top_words(lines: DataFrame, day: str, sink: str, checkpoint: str
     _publish_top_k(counts, ["word"], [F.desc("n"), F.asc("word")], k, sink, checkpoint)
 
 
-def search_log_path(data_dir: str) -> str:
-    return table_path(data_dir, "search_log")
-
 
 _PARSED_SQL = """
 WITH p AS (SELECT topic, kpartition, "offset", string_split(value, chr(9)) AS f FROM search_log),
