@@ -53,11 +53,16 @@ def _small_star(e: DataFrame) -> DataFrame:
 def _is_star_forest(e: DataFrame) -> bool:
     """True when every edge joins a vertex to its root and each vertex has one.
 
-    Both conditions are tested in one job that stops at the first violation.
+    One aggregation per vertex: how many edges it starts (as the larger end)
+    and whether it is also some edge's root end.  The job stops at the first
+    violation.
     """
-    multi = e.groupBy("hi").count().where(F.col("count") > 1).select(F.col("hi").alias("v"))
-    chained = e.select(F.col("lo").alias("v")).join(e.select(F.col("hi").alias("v")), "v", "left_semi")
-    return multi.unionByName(chained).limit(1).count() == 0
+    ends = e.select(F.col("hi").alias("v"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        e.select(F.col("lo").alias("v"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    per_vertex = ends.groupBy("v").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    bad = per_vertex.where((F.col("up") > 1) | ((F.col("up") >= 1) & (F.col("down") == 1)))
+    return bad.limit(1).count() == 0
 
 
 def component_edges(
