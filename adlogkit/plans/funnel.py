@@ -148,6 +148,16 @@ def funnel_by_app_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stage_and_report(spark, report, ["appname"], "funnel-by-app")
 
 
+def funnel_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict funnel per UTC day of the request and province (NULL day: unparsable time)."""
+    from adlogkit.functions.timefmt import parse_datetime
+
+    use_utc(spark)
+    adlog = _adlog(spark, data_dir, "provincename", "requestdate")
+    dated = adlog.withColumn("day", F.to_date(parse_datetime("requestdate")))
+    return funnel_report(dated, ["day", "provincename"], STRICT)
+
+
 def funnel_text_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the strict province-city funnel as text lines and return those lines."""
     use_utc(spark)
@@ -212,6 +222,11 @@ FROM {source} GROUP BY {keys}
 
 FUNNEL_BY_REGION_SQL = _funnel_sql(STRICT, "provincename, cityname")
 FUNNEL_BY_REGION_LOOSE_SQL = _funnel_sql(LOOSE, "provincename, cityname")
+FUNNEL_BY_DAY_SQL = _funnel_sql(
+    STRICT,
+    "day, provincename",
+    "(SELECT *, CAST(try_strptime(requestdate, '%Y-%m-%d %H:%M:%S') AS DATE) AS day FROM ad_log)",
+)
 REGION_COUNTS_SQL = "SELECT provincename, cityname, count(*)::BIGINT AS ct FROM ad_log GROUP BY 1, 2"
 JDBC_SCAN_SQL = REGION_COUNTS_SQL
 
