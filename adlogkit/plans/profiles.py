@@ -31,19 +31,23 @@ def with_ids(adlog: DataFrame) -> DataFrame:
 def identity_graph(events: DataFrame, scope: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Vertices [id] and edges [src, dst] from events carrying ``ids``.
 
-    With ``scope`` (such as a day column), ids are only linked within the
-    same scope value: the value is prepended to every vertex name.
+    The distinct id lists are stored once (many events share one list, and
+    repeats collapse map-side), and both vertices and edges come from that
+    much smaller table.  With ``scope`` (such as a day column), ids are only
+    linked within the same scope value: the value is prepended to every
+    vertex name.
     """
     def name(c: str):
         return F.col(c) if scope is None else F.concat(F.col(scope), F.lit(_DAY_SEP), F.col(c))
 
     keys = [scope] if scope else []
-    exploded = events.select(*keys, F.explode("ids").alias("_id"))
+    id_sets = stage(events.select(*keys, "ids").distinct(), "id-sets")
+    exploded = id_sets.select(*keys, F.explode("ids").alias("_id"))
     vertices = exploded.select(name("_id").alias("id")).distinct()
-    pairs = events.where(F.size("ids") > 1).select(
+    pairs = id_sets.where(F.size("ids") > 1).select(
         *keys, F.col("ids")[0].alias("_src"), F.explode(F.slice("ids", 2, F.size("ids"))).alias("_dst")
     )
-    edges = pairs.select(name("_src").alias("src"), name("_dst").alias("dst")).distinct()
+    edges = pairs.select(name("_src").alias("src"), name("_dst").alias("dst"))
     return vertices, edges
 
 
