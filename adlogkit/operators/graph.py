@@ -5,8 +5,9 @@ Components in MapReduce and Beyond", SoCC 2014) converge in a number of rounds
 logarithmic in the graph size, where plain label propagation needs as many
 rounds as the graph is wide.  Each step is a grouped minimum and a join, so a
 vertex of very high degree is handled by partial aggregation and adaptive
-skew-join splitting rather than by one task.  Every round is saved with a
-reliable checkpoint, which cuts the lineage and survives lost executors.
+skew-join splitting rather than by one task.  Every round is written as a
+table under the checkpoint folder: computed once, it cuts the lineage and
+survives lost executors.
 """
 
 from __future__ import annotations
