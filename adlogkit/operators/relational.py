@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from adlogkit.session import stage
 
 # Largest number of rows a dimension table may have to be broadcast by hint.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
