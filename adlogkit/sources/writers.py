@@ -8,9 +8,13 @@ from pyspark.sql.types import StructType
 
 
 def decimal_text(c: Column) -> Column:
-    """A double as plain decimal text without exponent or trailing zeros."""
-    fixed = c.cast("decimal(38,12)").cast("string")
-    return F.regexp_replace(F.regexp_replace(fixed, r"0+\z", ""), r"\.\z", "")
+    """A double as decimal text: its shortest form (``64.701``, ``0.0``), with
+    exponent forms (``1.0E-4``) written out in plain digits."""
+    text = c.cast("string")
+    fixed = c.try_cast("decimal(38,18)").cast("string")
+    trimmed = F.regexp_replace(fixed, r"0+\z", "")
+    expanded = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
+    return F.when(text.contains("E") & fixed.isNotNull(), expanded).otherwise(text)
 
 
 def write_text_report(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -81,8 +81,8 @@ def test_time_parsing(spark):
 
 
 def test_decimal_text_has_no_exponent(spark):
-    got = _values(spark, [1205.769, 2.0, 0.0001, 12345678.5, 0.0], decimal_text, "v double")
-    assert got == ["1205.769", "2", "0.0001", "12345678.5", "0"]
+    got = _values(spark, [1205.769, 2.0, 0.0001, 12345678.5, 0.0, -3.5, 1e-10], decimal_text, "v double")
+    assert got == ["1205.769", "2.0", "0.0001", "12345678.5", "0.0", "-3.5", "0.0000000001"]
 
 
 def test_user_ids_priority_prefix_and_dedup(spark):
