@@ -38,6 +38,24 @@ def register_scalar(spark: SparkSession, name: str, fn: Callable[[pd.Series], pd
     return udf
 
 
+def register_aggregate(spark: SparkSession, name: str, fn: Callable[[pd.Series], float], return_type: str = "double"):
+    """Register a Series-to-scalar pandas function as a SQL aggregate ``name``.
+
+    Spark hands each group to it whole, without partial results, so it suits
+    groups of bounded size; for large or skewed groups use ``aggregate`` with
+    a ``UserAggregate``, which merges partial states.
+    """
+    ship_package(spark)
+    udf = pandas_udf(fn, return_type)
+    spark.udf.register(name, udf)
+    return udf
+
+
+def series_mean(values: pd.Series) -> float:
+    """Mean of the non-NULL values, NULL when there are none."""
+    return float(values.mean()) if values.notna().any() else None
+
+
 @dataclass(frozen=True)
 class UserAggregate:
     """A mergeable aggregate written in pandas.

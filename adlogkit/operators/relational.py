@@ -185,15 +185,25 @@ def sample_fraction(df: DataFrame, fraction: float, seed: int, replace: bool = F
     return df.sample(withReplacement=replace, fraction=fraction, seed=seed)
 
 
-def sample_exact(df: DataFrame, n: int, seed: int) -> DataFrame:
-    """Seeded uniform sample of exactly min(n, N) rows without replacement.
-
-    Each row draws a seeded random key and the n smallest keys win; every task
-    keeps only its own n best before the merge.  Reruns over the same stored
-    data give the same rows.
+def sample_exact(df: DataFrame, n: int, seed: int, replace: bool = False) -> DataFrame:
+    """Seeded uniform sample of exactly n rows (min(n, N) without replacement).
+
+    Without replacement each row draws a seeded random key and the n smallest
+    keys win; every task keeps only its own n best before the merge.  With
+    replacement the rows get a gap-free index, n positions are drawn
+    uniformly, and the rows are joined to them, so a row drawn twice appears
+    twice.  Reruns over the same stored data give the same rows.
     """
-    keyed = df.withColumn("_key", F.rand(seed))
-    return keyed.orderBy("_key").limit(n).drop("_key")
+    if not replace:
+        keyed = df.withColumn("_key", F.rand(seed))
+        return keyed.orderBy("_key").limit(n).drop("_key")
+    spark = df.sparkSession
+    indexed = row_index(df.withColumn("_rid", F.monotonically_increasing_id()), ["_rid"], "_idx")
+    total = indexed.count()
+    if total == 0:
+        return df.limit(0)
+    draws = spark.range(n).select(F.floor(F.rand(seed) * F.lit(total)).cast("long").alias("_idx"))
+    return indexed.join(draws, "_idx").drop("_idx", "_rid")
 
 
 def explode_range(df: DataFrame, col: str, out_col: str = "step") -> DataFrame:

@@ -213,3 +213,14 @@ def test_friend_circles(spark):
     labels = connected_components(v, e)
     circles = {r["component"]: r["n"] for r in component_members(labels, v, "id", "name").collect()}
     assert circles == {1: 9, 5: 3}
+
+
+def test_sample_exact_with_replacement(spark):
+    from collections import Counter
+
+    rows = [(i,) for i in range(50)]
+    df = spark.createDataFrame(rows, "x int").repartition(4)
+    s1 = sorted(r[0] for r in sample_exact(df, 200, 7, replace=True).collect())
+    s2 = sorted(r[0] for r in sample_exact(df, 200, 7, replace=True).collect())
+    assert len(s1) == 200 and s1 == s2
+    assert set(s1) <= set(range(50)) and max(Counter(s1).values()) > 1

@@ -45,3 +45,12 @@ def test_registered_scalar_function_in_sql(spark):
         for r in spark.sql("SELECT normalize_text(v), count(*) FROM network_values GROUP BY 1").collect()
     )
     assert got == [(False, "", 1), (False, "WIFI", 2), (True, None, 1)]
+
+
+def test_registered_sql_aggregate(spark):
+    from adlogkit.functions.udfs import register_aggregate, series_mean
+
+    register_aggregate(spark, "mean_value", series_mean)
+    spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", None)], "k string, v double").createOrReplaceTempView("agg_values")
+    got = {r[0]: r[1] for r in spark.sql("SELECT k, mean_value(v) FROM agg_values GROUP BY k").collect()}
+    assert got == {"a": 2.0, "b": None}
