@@ -27,8 +27,14 @@ def top_ads(clicks: DataFrame, keys: list[str], n: int = 3) -> DataFrame:
     return ranked.select(*keys, "ad_id", "clicks", F.col("rank").cast("int").alias("rank"))
 
 
-def with_hour(clicks: DataFrame) -> DataFrame:
-    return clicks.withColumn("hour", F.hour(from_epoch_millis("ts")).cast("int"))
+def with_hour(clicks: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Add ``hour``, the hour of day (0-23) of epoch-millisecond ``ts`` in time zone ``tz``.
+
+    The session time zone must be UTC (the jobs set it), so the shift to
+    ``tz`` is explicit and does not depend on the machine.
+    """
+    local = F.from_utc_timestamp(from_epoch_millis("ts"), tz)
+    return clicks.withColumn("hour", F.hour(local).cast("int"))
 
 
 def top_ads_by_province_job(spark: SparkSession, data_dir: str) -> DataFrame:

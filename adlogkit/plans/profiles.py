@@ -22,9 +22,16 @@ from adlogkit.sources.tables import read_table
 _DAY_SEP = "\u0001"
 
 
-def with_ids(adlog: DataFrame) -> DataFrame:
-    """Add ``ids`` (prefixed, priority order) and ``first_id``; drop events without ids."""
-    out = adlog.withColumn("ids", prefixed_ids())
+def with_ids(adlog: DataFrame, exclude: list[str] | None = None) -> DataFrame:
+    """Add ``ids`` (prefixed, priority order) and ``first_id``; drop events without ids.
+
+    ``exclude`` lists prefixed ids to leave out, such as a placeholder device
+    id shared by unrelated devices, which would otherwise merge them all.
+    """
+    ids = prefixed_ids()
+    if exclude:
+        ids = F.array_except(ids, F.array(*[F.lit(x) for x in exclude]))
+    out = adlog.withColumn("ids", ids)
     return out.where(F.size("ids") > 0).withColumn("first_id", F.col("ids")[0])
 
 

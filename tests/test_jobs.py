@@ -199,3 +199,20 @@ def test_funnel_text_report_reads_back_as_the_funnel(spark):
         for got, exp in zip(f[9:], want[key][7:]):
             assert "e" not in got.lower()
             assert abs(float(got) - exp) <= 1e-9 * max(1.0, abs(exp))
+
+
+def test_excluded_placeholder_ids_do_not_merge_users(spark):
+    # Made-up device ids; "0000" plays a placeholder shared by two devices.
+    df = _events(spark, [{"imei": "0000", "mac": "a"}, {"imei": "0000", "mac": "b"}])
+    merged = {r["user_id"] for r in resolve_identities(with_ids(df)).collect()}
+    assert len(merged) == 1
+    apart = {r["device_id"]: r["user_id"] for r in resolve_identities(with_ids(df, exclude=["IM0000"])).collect()}
+    assert apart == {"MCa": "MCa", "MCb": "MCb"}
+
+
+def test_hour_in_a_time_zone(spark):
+    from adlogkit.plans.clicks import with_hour
+
+    df = spark.createDataFrame([(1772323507785,)], "ts long")
+    assert with_hour(df).first()["hour"] == 0
+    assert with_hour(df, "Asia/Shanghai").first()["hour"] == 8
