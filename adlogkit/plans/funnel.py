@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from adlogkit.functions.text import is_blank
 from adlogkit.plans.apps import APP_DICTIONARY_SQL, load_app_dictionary, lookup_app_names
 from adlogkit.session import scratch_path, use_utc
+from adlogkit.operators.relational import broadcast_if_small
 from adlogkit.sources.tables import read_table
 from adlogkit.sources import jdbc
 from adlogkit.sources.writers import decimal_text, write_text_report
@@ -102,9 +103,25 @@ def resolve_app_name(adlog: DataFrame, apps: DataFrame, fallback: str) -> DataFr
 
 
 def funnel_by_app(adlog: DataFrame, apps: DataFrame) -> DataFrame:
-    resolved = resolve_app_name(adlog, apps, UNKNOWN_APP)
-    report = funnel_report(resolved, ["resolved_appname"], STRICT)
-    return report.withColumnRenamed("resolved_appname", "appname")
+    """Strict funnel per resolved app name.
+
+    The log is first aggregated per (app name when set, app id when the name
+    is blank), so the dictionary lookup touches one row per app rather than
+    one per event; the partial reports of apps that resolve to one name are
+    then added up.
+    """
+    name_key = F.when(~is_blank("appname"), F.col("appname")).alias("_name")
+    id_key = F.when(is_blank("appname"), F.col("appid")).alias("_id")
+    partial = funnel_report(adlog.select(name_key, id_key, *FUNNEL_COLUMNS), ["_name", "_id"], STRICT)
+    d = apps.select(F.col("appid").alias("_id"), F.col("appname").alias("_dict"))
+    looked = partial.join(broadcast_if_small(d), "_id", "left")
+    resolved = looked.withColumn(
+        "appname", F.coalesce(F.col("_name"), F.col("_dict"), F.lit(UNKNOWN_APP))
+    )
+    return resolved.groupBy("appname").agg(
+        *[F.sum(m).cast("long").alias(m) for m in COUNT_METRICS],
+        *[F.sum(m).alias(m) for m in SUM_METRICS],
+    )
 
 
 def funnel_lines(report: DataFrame, keys: Sequence[str]) -> DataFrame:
