@@ -157,11 +157,16 @@ def business_cache_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def tag_business_area(events: DataFrame, cache: DataFrame) -> DataFrame:
-    """One tag per business area of each event's cell, in order, repeats kept."""
-    cells = valid_cells(events, ["sessionid"])
+def tag_business_area(events: DataFrame, cache: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One tag per business area of each event's cell, in order, repeats kept.
+
+    ``keep`` names the event columns carried to the output (the session id by
+    default).
+    """
+    keep = keep or ["sessionid"]
+    cells = valid_cells(events, keep)
     joined = cells.join(cache, "geohash")
-    return joined.select("sessionid", F.explode("areas").alias("tag"), F.lit(1).alias("weight"))
+    return joined.select(*keep, F.explode("areas").alias("tag"), F.lit(1).alias("weight"))
 
 
 def tag_business_area_job(spark: SparkSession, data_dir: str) -> DataFrame:

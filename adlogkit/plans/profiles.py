@@ -76,17 +76,27 @@ def resolve_identities(events: DataFrame, scope: str | None = None) -> DataFrame
 
 
 def user_profiles(
-    spark: SparkSession, data_dir: str, adlog: DataFrame, scope: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    adlog: DataFrame,
+    scope: str | None = None,
+    area_cache: DataFrame | None = None,
 ) -> DataFrame:
     """[scope?, user_id, tag, weight]: event tags summed per resolved user.
 
     Each event with an id counts once, through its first id; every id of a
-    user is also a tag of weight 0.
+    user is also a tag of weight 0.  With ``area_cache`` (geohash, areas) the
+    business areas of each event's cell are added as tags too; ``adlog`` must
+    then carry ``long`` and ``lat``.
     """
     keys = [scope] if scope else []
     events = with_ids(adlog)
     identities = stage(resolve_identities(events, scope), "identities")
     tags = event_tags(spark, data_dir, events, [*keys, "first_id"])
+    if area_cache is not None:
+        from adlogkit.plans.geo import tag_business_area
+
+        tags = tags.unionByName(tag_business_area(events, area_cache, [*keys, "first_id"]))
     per_first = tags.groupBy(*keys, "first_id", "tag").agg(F.sum("weight").alias("weight"))
     owners = identities.select(*keys, F.col("device_id").alias("first_id"), "user_id")
     tagged = per_first.join(owners, [*keys, "first_id"]).select(*keys, "user_id", "tag", "weight")

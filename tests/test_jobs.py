@@ -216,3 +216,14 @@ def test_hour_in_a_time_zone(spark):
     df = spark.createDataFrame([(1772323507785,)], "ts long")
     assert with_hour(df).first()["hour"] == 0
     assert with_hour(df, "Asia/Shanghai").first()["hour"] == 8
+
+
+def test_profiles_can_include_business_areas(spark, tiny_dims):
+    df = _tag_columns(_events(spark, [{"imei": "a"}, {"imei": "a"}, {"imei": "b"}]))
+    df = df.withColumn("long", F.lit("116.310003")).withColumn("lat", F.lit("39.991957"))
+    # Made-up area names for the test's cell.
+    cache = spark.createDataFrame([("wx4ew8", ["Zhongguancun", "Haidian"])], "geohash string, areas array<string>")
+    prof = {(r["user_id"], r["tag"]): r["weight"] for r in user_profiles(spark, tiny_dims, df, area_cache=cache).collect()}
+    assert prof[("IMa", "Zhongguancun")] == 2 and prof[("IMb", "Haidian")] == 1
+    plain = {(r["user_id"], r["tag"]) for r in user_profiles(spark, tiny_dims, df).collect()}
+    assert ("IMa", "Zhongguancun") not in plain
