@@ -94,6 +94,7 @@ def test_identity_resolution_links_shared_ids(spark):
 @pytest.fixture()
 def tiny_dims(spark):
     folder = tempfile.mkdtemp(prefix="adlogkit-dims-")
+    # A made-up one-app dictionary and stop-word list.
     spark.createDataFrame([("1\tName\tc\tpkg\tA1\tu",)], "value string").write.parquet(os.path.join(folder, "app_dict.parquet"))
     spark.createDataFrame([("stop",)], "word string").write.parquet(os.path.join(folder, "stop_words.parquet"))
     return folder
@@ -130,6 +131,7 @@ def test_profile_store_replaces_only_rerun_day(spark):
 
 
 def test_reply_parsing(spark):
+    # Made-up geocoder replies: valid, failed status, truncated, empty regeocode.
     bodies = [
         (1, '{"status":"1","regeocode":{"addressComponent":{"businessAreas":[[],{"name":"x"},{"id":2}]},"pois":[{"type":"a;b;"},"s",{"type":"c"}]}}'),
         (2, '{"status":0,"regeocode":{"addressComponent":{"businessAreas":[{"name":"y"}]}}}'),
