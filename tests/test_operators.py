@@ -87,7 +87,8 @@ def test_describe_matches_python(spark):
 def test_approx_mean_interval_covers_exact_mean(spark):
     rnd = random.Random(7)
     data = [(rnd.lognormvariate(0, 1), rnd.randint(0, 1)) for _ in range(20000)]
-    df = spark.createDataFrame(data, "x double, flag int")
+    # One partition, so each seed draws the same sample on any machine.
+    df = spark.createDataFrame(data, "x double, flag int").coalesce(1)
     exact = sum(x for x, f in data if f == 1) / sum(1 for _, f in data if f == 1)
     hits = 0
     for seed in range(20):
