@@ -1,8 +1,8 @@
 """Bringing user Python into jobs: scalar functions, aggregates, batch maps.
 
-These are the only places where Python code runs inside tasks.  All of them
-exchange Arrow batches with the JVM (pandas UDFs, ``mapInPandas``,
-``applyInPandas``); none works a row at a time.
+Together with ``plans.tags.python_tagger`` these are the only places where
+Python code runs inside tasks.  All of them exchange Arrow batches with the
+JVM (pandas UDFs, ``mapInPandas``); none works a row at a time.
 
 A user aggregate is mergeable: ``reduce`` folds a batch of rows into partial
 states per key, ``merge`` combines partial states of equal keys and
