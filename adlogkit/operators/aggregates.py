@@ -9,6 +9,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+_FOLD_OPS = {
+    "sum": lambda seed, v: F.lit(seed) + F.coalesce(F.sum(v), F.lit(0)),
+    "count": lambda seed, v: F.lit(seed) + F.count(v),
+    "min": lambda seed, v: F.least(F.lit(seed), F.min(v)),
+    "max": lambda seed, v: F.greatest(F.lit(seed), F.max(v)),
+}
+
+
+def seeded_fold(
+    df: DataFrame, keys: Sequence[str], bucket: str, value: str, seed: int, op: str, name: str
+) -> DataFrame:
+    """Fold each (key, bucket) from a start value with ``op``, then add the buckets.
+
+    ``op`` is "sum", "count", "min" or "max": the bucket's fold is the seed
+    combined with the bucket's values.  The outer fold adds the bucket results
+    per key, as merging partial folds of a keyed fold does.
+    """
+    inner = df.groupBy(*keys, bucket).agg(_FOLD_OPS[op](seed, F.col(value)).alias("_fold"))
+    return inner.groupBy(*keys).agg(F.sum("_fold").cast("long").alias(name))
+
+
 def seeded_fold_by_key(
     df: DataFrame, keys: Sequence[str], bucket: str, value: str, seed: int
 ) -> DataFrame:

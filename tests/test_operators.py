@@ -225,3 +225,14 @@ def test_sample_exact_with_replacement(spark):
     s2 = sorted(r[0] for r in sample_exact(df, 200, 7, replace=True).collect())
     assert len(s1) == 200 and s1 == s2
     assert set(s1) <= set(range(50)) and max(Counter(s1).values()) > 1
+
+
+def test_general_seeded_fold(spark):
+    from adlogkit.operators.aggregates import seeded_fold
+
+    df = spark.createDataFrame([("k", 0, 5), ("k", 0, 7), ("k", 1, 200), ("j", 0, 1)], "k string, b int, v int")
+    got = {op: {r["k"]: r["out"] for r in seeded_fold(df, ["k"], "b", "v", 100, op, "out").collect()} for op in ["sum", "count", "min", "max"]}
+    assert got["sum"] == {"k": (100 + 12) + (100 + 200), "j": 101}
+    assert got["count"] == {"k": 102 + 101, "j": 101}
+    assert got["min"] == {"k": 5 + 100, "j": 1}
+    assert got["max"] == {"k": 100 + 200, "j": 100}
