@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlogkit.session import stage
+from adlogkit.session import scratch_path, stage
 
 DEFAULT_MAX_ROUNDS = 64
 
@@ -69,10 +69,17 @@ def _is_star_forest(e: DataFrame) -> bool:
 def component_edges(
     edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = DEFAULT_MAX_ROUNDS
 ) -> DataFrame:
-    """Edges (hi, lo) from every non-root vertex to the smallest vertex it reaches."""
-    e = stage(_canonical(edges, src, dst), "cc-edges")
+    """Edges (hi, lo) from every non-root vertex to the smallest vertex it reaches.
+
+    Rounds are written to two folders in turn: a round reads only the other
+    folder, so each write replaces a table nothing reads any more, and the
+    storage used stays at two edge tables however many rounds run.
+    """
+    spark = edges.sparkSession
+    folders = [scratch_path(spark, "cc-edges-a"), scratch_path(spark, "cc-edges-b")]
+    e = stage(_canonical(edges, src, dst), "cc-edges", folders[0])
     for i in range(max_rounds):
-        e = stage(_small_star(_large_star(e)), f"cc-round{i}")
+        e = stage(_small_star(_large_star(e)), "cc-edges", folders[(i + 1) % 2])
         if _is_star_forest(e):
             return e
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -92,15 +92,19 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+def stage(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Write a table under the checkpoint root and return it read back.
 
     This cuts the lineage like a reliable checkpoint, computes the table only
     once (a plain checkpoint evaluates it a second time to write it), and the
-    files outlive any executor.
+    files outlive any executor.  With ``path`` the table replaces what that
+    folder held, which lets iterations reuse two folders in turn.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    if path is None:
+        path = scratch_path(df.sparkSession, name)
+        df.write.parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
