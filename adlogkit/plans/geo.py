@@ -52,6 +52,14 @@ def geohash_cells(adlog: DataFrame) -> DataFrame:
     )
 
 
+def geohash_cell_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict funnel per 6-character geohash cell of events inside the coordinate box."""
+    from adlogkit.plans.funnel import FUNNEL_COLUMNS, STRICT, funnel_report
+
+    adlog = read_table(spark, data_dir, "ad_log", "long", "lat", *FUNNEL_COLUMNS)
+    return funnel_report(valid_cells(adlog, FUNNEL_COLUMNS), ["geohash"], STRICT)
+
+
 def geohash_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells of the ad log's valid coordinates with a representative point and event count."""
     return geohash_cells(read_table(spark, data_dir, "ad_log", "long", "lat"))
@@ -210,3 +218,15 @@ c AS (SELECT {_geohash_sql('lon', 'lat')} AS geohash, lon, lat FROM p
       WHERE lon BETWEEN {CHINA_LON[0]} AND {CHINA_LON[1]} AND lat BETWEEN {CHINA_LAT[0]} AND {CHINA_LAT[1]})
 SELECT geohash, arg_min(lon, (lon, lat)) AS lon, arg_min(lat, (lon, lat)) AS lat, count(*)::BIGINT AS n FROM c GROUP BY geohash
 """
+
+
+def _cell_funnel_sql() -> str:
+    from adlogkit.plans.funnel import STRICT, _funnel_sql
+
+    cells = f"""(SELECT *, {_geohash_sql('x', 'y')} AS geohash FROM (
+        SELECT *, coalesce(try_cast(long AS DOUBLE), 0.0) AS x, coalesce(try_cast(lat AS DOUBLE), 0.0) AS y FROM ad_log)
+      WHERE x BETWEEN {CHINA_LON[0]} AND {CHINA_LON[1]} AND y BETWEEN {CHINA_LAT[0]} AND {CHINA_LAT[1]})"""
+    return _funnel_sql(STRICT, "geohash", cells)
+
+
+GEOHASH_CELL_FUNNEL_SQL = _cell_funnel_sql()
