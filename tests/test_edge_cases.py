@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from adlogkit.operators.aggregates import approx_mean, describe_columns, seeded_fold_global
 from adlogkit.operators.graph import connected_components

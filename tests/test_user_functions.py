@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
 
 from adlogkit.functions.udfs import aggregate, mean_bid_aggregator, mean_of, normalize_text, register_scalar
 
