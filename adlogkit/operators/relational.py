@@ -140,7 +140,9 @@ def row_index(
     table with one row per partition.
     """
     spark = df.sparkSession
-    n = partitions or max(1, spark.sparkContext.defaultParallelism)
+    # Range partitions as many as shuffle partitions: that setting is sized
+    # for the data (see session.recommended_settings), the core count is not.
+    n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     laid = stage(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
