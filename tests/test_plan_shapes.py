@@ -36,6 +36,8 @@ def tiny(spark):
     "job",
     [
         funnel.funnel_by_region_loose_job,
+        funnel.funnel_by_day_job,
+        geo.geohash_cell_funnel_job,
         apps.app_traffic_coverage_job,
         adlog_reports.region_hour_grid_job,
         adlog_reports.top2_winprice_by_province_job,
