@@ -1,20 +1,14 @@
-"""Shared fixtures: one local Spark session and a DuckDB comparison helper."""
+"""Shared fixtures: one local Spark session and the test tables' folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+from table_compare import data_root
 
 
 @pytest.fixture(scope="session")
@@ -43,41 +37,3 @@ def sf_dir():
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(data_root(), "sf0.001")
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.12g}")
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "isoformat"):
-        return v.replace(tzinfo=None).isoformat() if hasattr(v, "tzinfo") and v.tzinfo else v.isoformat()
-    return v
-
-
-def normalize_rows(rows):
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
-
-
-def duckdb_rows(data_dir: str, sql: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for f in os.listdir(data_dir):
-        if f.endswith(".parquet"):
-            name = f[: -len(".parquet")]
-            con.execute(
-                f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(data_dir, f)}')"
-            )
-    return con.execute(sql).fetchall()
-
-
-def assert_same_rows(df, data_dir: str, sql: str):
-    got = normalize_rows([tuple(r) for r in df.collect()])
-    want = normalize_rows(duckdb_rows(data_dir, sql))
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"

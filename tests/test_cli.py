@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from adlogkit.__main__ import available_jobs, main
-from conftest import data_root
+from table_compare import data_root
 
 
 def test_every_job_is_listed_with_a_description(capsys):

@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 
 from adlogkit.plans import geo
-from conftest import data_root, duckdb_rows
+from table_compare import data_root, duckdb_rows
 
 
 def _reply(body):

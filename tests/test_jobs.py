@@ -186,7 +186,7 @@ def test_save_modes(spark):
 
 def test_funnel_text_report_reads_back_as_the_funnel(spark):
     from adlogkit.plans.funnel import FUNNEL_BY_REGION_SQL, funnel_text_report_job
-    from conftest import data_root, duckdb_rows
+    from table_compare import data_root, duckdb_rows
 
     data_dir = os.path.join(data_root(), "sf0.01")
     lines = [r["value"] for r in funnel_text_report_job(spark, data_dir).collect()]

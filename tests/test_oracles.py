@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, data_root
+from table_compare import assert_same_rows, data_root
 
 MODULES = [
     "adlogkit.plans.funnel",

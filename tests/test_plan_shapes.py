@@ -18,7 +18,7 @@ from adlogkit.plans import (
     words,
 )
 from adlogkit.sources.tables import read_table
-from conftest import data_root
+from table_compare import data_root
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 

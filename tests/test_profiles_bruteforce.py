@@ -14,7 +14,7 @@ from adlogkit.plans.profiles import (
     user_profiles,
 )
 from adlogkit.plans.profiles import _adlog as profile_input
-from conftest import data_root, duckdb_rows
+from table_compare import data_root, duckdb_rows
 
 
 def _expected(data_dir, day=None):
