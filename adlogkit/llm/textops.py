@@ -16,8 +16,7 @@ SLICE_BYTES = 4 << 20
 
 _rng = np.random.default_rng(20240229)
 _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTE_FOLDED = _BYTE.copy()
-_BYTE_FOLDED[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
+_BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
 _PLACE = _rng.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
@@ -26,6 +25,9 @@ _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
+#: Everything in ASCII but letters and digits: words compared without punctuation.
+NOT_ALNUM = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
@@ -72,13 +74,15 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np
         row = stop
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(
+    data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and the index of each text's first word."""
     n = data.size
     if not n:
         none = np.zeros(0, np.int64)
         return none, none, np.zeros(len(offsets), np.int64)
-    solid = ~SPACE[data]
+    solid = ~between[data]
     cut = np.zeros(n + 1, bool)
     cut[offsets] = True
     cut[1:n] |= ~solid[1:] | ~solid[:-1]
@@ -87,14 +91,16 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for every word, and the index of each text's first word."""
-    starts, ends, first = word_spans(data, offsets)
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE
+) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for every word, A-Z as a-z, and the index of each text's first word."""
+    starts, ends, first = word_spans(data, offsets, between)
     if not starts.size:
         return np.zeros(0, np.uint64), first
     up, down = powers(data.size + 1)
     sums = np.zeros(data.size + 1, np.uint64)
-    np.cumsum((_BYTE_FOLDED if fold_case else _BYTE)[data] * up[:-1], out=sums[1:])
+    np.cumsum(_BYTE[data] * up[:-1], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts]), first
 
 
