@@ -356,13 +356,14 @@ def similar_groups(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """[doc_id, n_shingles, component_id, text_key]: one row per input row.
+    """[doc_id, n_shingles, component_id, group_id, text_key]: one row per input row.
 
     ``component_id`` is the smallest id reachable over links.  Letters A-Z are
     lower-cased; a text with fewer than ``words`` words is one n-gram, and a
     null, empty or blank text has none and is alone.  Rows with equal texts
     link whatever their ids, so a repeated row simply repeats its result.  A
     null id never names a component unless all its ids are null.
+    ``group_id`` names the group by content, null without words, and
     ``text_key`` is the text's ``xxhash64``.  Other columns are ignored.
     """
     spark = docs.sparkSession
@@ -409,15 +410,34 @@ def similar_groups(
         "root", F.coalesce("root", "class_id")
     )
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(smallest, "root").select("class_id", "component_id")
+    named = grouped.join(smallest, "root").select("class_id", "component_id", F.col("root").alias("group_id"))
     return rows.join(named, "class_id", "left").select(
         "doc_id",
         F.col("n_shingles").cast("long").alias("n_shingles"),
         F.when(F.col("class_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        "group_id",
         "text_key",
     )
 
 
+def keep_representatives(
+    docs: DataFrame, words: int = WORDS, similarity: Fraction = SIMILARITY, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """One row of each group of near duplicates, all columns unchanged.
+
+    The row with the smallest id stays (one with a null id only where no other
+    is left).  A text without words is in no group and stays.  Rows with equal
+    ids and texts count as one document.
+    """
+    groups = similar_groups(docs, words, similarity, id_col, text_col)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("row")
+    of_groups = groups.where("group_id is not null").groupBy("group_id").agg(first).select("row.doc_id", "row.text_key")
+    alone = groups.where("group_id is null").select("doc_id", "text_key").distinct()
+    stays = of_groups.union(alone).select(F.xxhash64("doc_id", "text_key").alias("_row_key"))
+    rows = docs.withColumn("_row_key", F.xxhash64(F.col(id_col), F.xxhash64(F.col(text_col))))
+    return rows.join(stays, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """[doc_id, n_shingles, component_id]: near-duplicate groups of all documents."""
-    return similar_groups(read_table(spark, data_dir, "documents", "doc_id", "text")).drop("text_key")
+    return similar_groups(read_table(spark, data_dir, "documents", "doc_id", "text")).drop("group_id", "text_key")
