@@ -35,7 +35,7 @@ MIN_BYTES = 400
 #: Symbols that a window of the minimum length is made of.
 SYMBOLS = 4
 #: Text in one merge, and in one shard of it.
-PART_BYTES, SHARD_BYTES = 4 << 20, 1 << 20
+PART_BYTES, SHARD_BYTES = 1 << 20, 1 << 18
 #: Texts whose segments a task remembers having sent, so that copies are sent once.
 _SEEN = 1_000_000
 
