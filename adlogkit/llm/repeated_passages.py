@@ -35,7 +35,7 @@ MIN_BYTES = 400
 #: Symbols that a window of the minimum length is made of.
 SYMBOLS = 4
 #: Text in one merge, and in one shard of it.
-PART_BYTES, SHARD_BYTES = 1 << 20, 1 << 18
+PART_BYTES, SHARD_BYTES = 1 << 19, 1 << 17
 #: Texts whose segments a task remembers having sent, so that copies are sent once.
 _SEEN = 1_000_000
 
@@ -98,7 +98,7 @@ def _find_segments(size: int):
                 if len(seen) < _SEEN:
                     seen.add(key)
             keys, column = keys[fresh], batch.column(1).filter(pa.array(fresh))
-            for row, data, offsets in textops.slices(column, 2 << 20):
+            for row, data, offsets in textops.slices(column, 1 << 20):
                 anchor, text, start, length, content = segments(data, offsets, size)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x) for x in (anchor, content, keys[row + text], start, length)],
