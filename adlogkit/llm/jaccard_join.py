@@ -294,7 +294,8 @@ def _linked(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int,
         "jaccard-pairs",
     )
     ends = pairs.select(F.col("src").alias("class_id")).union(pairs.select("dst")).distinct()
-    wanted = classes.join(ends, "class_id", "left_semi").select("text_key")
+    # Stored first, so that Spark knows how few they are before it moves any text.
+    wanted = stage(classes.join(ends, "class_id", "left_semi").select("text_key"), "jaccard-wanted")
     sets = stage(
         texts.join(wanted, "text_key", "left_semi")
         .select("text")
