@@ -222,6 +222,24 @@ def _shared_only(table: pa.Table) -> pa.Table:
     )
 
 
+def _share_enough(pairs: DataFrame, t: Fraction) -> DataFrame:
+    """Distinct (src, dst) of pairs whose prefixes share enough n-grams.
+
+    Beyond its prefix a set of n has at most the rest of its n-grams in common
+    with another, so the prefixes must share what is still missing.
+    """
+    up, down = t.numerator, t.denominator
+    rest = F.greatest(*(F.ceil(F.col(n) * up / down) - 1 for n in ("n_src", "n_dst")))
+    counted = pairs.groupBy("src", "dst", "n_src", "n_dst").agg(F.count(F.lit(1)).alias("shared"))
+    return counted.where((up + down) * (F.col("shared") + rest) >= up * (F.col("n_src") + F.col("n_dst"))).select("src", "dst")
+
+
+def _ordered(a: str, b: str) -> list:
+    """The two classes of a pair, smaller name first, with their sizes."""
+    low, high = F.least(F.struct(f"{a}.class_id", f"{a}.n"), F.struct(f"{b}.class_id", f"{b}.n")), F.greatest(F.struct(f"{a}.class_id", f"{a}.n"), F.struct(f"{b}.class_id", f"{b}.n"))
+    return [low["class_id"].alias("src"), high["class_id"].alias("dst"), low["n"].alias("n_src"), high["n"].alias("n_dst")]
+
+
 def _may_reach(t: Fraction, a: str, b: str):
     """Length and positional filter for entries a and b of one n-gram, as a condition."""
     n_a, n_b, p_a, p_b = (F.col(f"{x}.{c}") for c in ("n", "pos") for x in (a, b))
@@ -321,16 +339,22 @@ def _labelled(entries: DataFrame, links: DataFrame | None) -> DataFrame:
     )
 
 
-def _star_pairs(entries: DataFrame) -> DataFrame:
-    """For each n-gram, one member of every group with one member of the first group."""
-    members = entries.groupBy("token", "grp").agg(F.min("class_id").alias("member"))
-    first = members.groupBy("token").agg(F.min(F.struct("grp", "member")).alias("_first"))
-    return (
-        members.join(first, "token")
-        .where(F.col("grp") != F.col("_first.grp"))
-        .select(F.least("member", "_first.member").alias("src"), F.greatest("member", "_first.member").alias("dst"))
-        .distinct()
+def _star_pairs(entries: DataFrame, t: Fraction) -> DataFrame:
+    """At most one pair per class, to merge large groups before pairs are listed.
+
+    For each n-gram, one member of every group meets one member of the first
+    group; each keeps the partner that it meets most often, if that is at least
+    a quarter as often as a link would need.
+    """
+    members = entries.groupBy("token", "grp").agg(F.min(F.struct("class_id", "n", "pos")).alias("b"))
+    first = members.groupBy("token").agg(F.min(F.struct("grp", "b")).alias("_first")).select(
+        "token", F.col("_first.grp").alias("_grp"), F.col("_first.b").alias("a")
     )
+    met = members.join(first, "token").where((F.col("grp") != F.col("_grp")) & _may_reach(t, "a", "b"))
+    met = met.groupBy(F.struct("a.class_id", "a.n").alias("a"), F.struct("b.class_id", "b.n").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
+    best = met.groupBy("b").agg(F.max(F.struct("shared", "a")).alias("_best")).select("b", "_best.a", "_best.shared")
+    needed = float(2 * t / (1 + t) - t) / 4
+    return best.where(F.col("shared") >= needed * F.least("a.n", "b.n")).select(*_ordered("a", "b")).select("src", "dst").distinct()
 
 
 def _cross_pairs(entries: DataFrame, t: Fraction) -> DataFrame:
@@ -342,12 +366,11 @@ def _cross_pairs(entries: DataFrame, t: Fraction) -> DataFrame:
     )
     a = entries.select("token", F.col("grp").alias("grp_a"), F.struct("class_id", "n", "pos").alias("a"))
     b = entries.select("token", F.col("grp").alias("grp_b"), F.struct("class_id", "n", "pos").alias("b"))
-    return (
+    pairs = (
         meeting.join(a, ["token", "grp_a"]).join(b, ["token", "grp_b"])
         .where(_may_reach(t, "a", "b"))
-        .select(F.least("a.class_id", "b.class_id").alias("src"), F.greatest("a.class_id", "b.class_id").alias("dst"))
-        .distinct()
     )
+    return _share_enough(pairs.select(*_ordered("a", "b")), t)
 
 
 def similar_groups(
@@ -398,7 +421,7 @@ def similar_groups(
 
     tried = links = None
     for _ in range(2):
-        pairs = _star_pairs(_labelled(entries, links))
+        pairs = _star_pairs(_labelled(entries, links), t)
         pairs = stage(pairs if tried is None else pairs.join(tried, ["src", "dst"], "left_anti"), "jaccard-stars")
         tried = pairs if tried is None else tried.union(pairs)
         found = _linked(pairs, classes, texts, words, t)

@@ -145,13 +145,13 @@ def _sorted_places(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     both = np.sort((key.astype(np.uint64) << np.uint64(24)) | np.arange(key.size, dtype=np.uint64))
     change = np.ones(key.size, bool)
     change[1:] = (both[1:] >> np.uint64(24)) != (both[:-1] >> np.uint64(24))
-    return (both & np.uint64((1 << 24) - 1)).astype(np.int64), change
+    return (both & np.uint64((1 << 24) - 1)).astype(np.int32), change
 
 
 def _ranks(key: np.ndarray) -> np.ndarray:
     place, change = _sorted_places(key)
-    rank = np.empty(key.size, np.int64)
-    rank[place] = np.cumsum(change) - 1
+    rank = np.empty(key.size, np.int32)
+    rank[place] = np.cumsum(change, dtype=np.int32) - 1
     return rank
 
 
@@ -166,7 +166,7 @@ def shard_transform(symbol: np.ndarray, following: np.ndarray, first: np.ndarray
     kinds = 0
     while kinds <= int(rank.max()):  # until twice the length tells no more suffixes apart
         kinds = int(rank.max()) + 1
-        rank = _ranks((rank << 20) | rank[ahead])
+        rank = _ranks((rank.astype(np.int64) << 20) | rank[ahead])
         ahead = ahead[ahead]
         if int(rank.max()) + 1 == kinds:
             break
@@ -174,7 +174,7 @@ def shard_transform(symbol: np.ndarray, following: np.ndarray, first: np.ndarray
         order = np.empty_like(rank)
         order[rank] = np.arange(rank.size)
         return order
-    return _sorted_places((rank << 20) | first)[0]
+    return _sorted_places((rank.astype(np.int64) << 20) | first)[0]
 
 
 def repeated_windows(text: np.ndarray, offsets: np.ndarray, copies: np.ndarray, size: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES) -> np.ndarray:
@@ -186,20 +186,23 @@ def repeated_windows(text: np.ndarray, offsets: np.ndarray, copies: np.ndarray,
     n, step = text.size, size // SYMBOLS
     if not n:
         return np.zeros(0, bool)
+    small = np.int32  # a part is far below 2 GB; half the memory of the default
+    offsets = offsets.astype(small)
     sums, down = _prefix_sums(text)
-    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    place = np.arange(n)
+    owner = np.repeat(np.arange(len(offsets) - 1, dtype=small), np.diff(offsets))
+    place = np.arange(n, dtype=small)
     left = offsets[owner + 1] - place
     last = left <= step  # from here the circle goes back to its beginning
-    full = np.minimum(place + step, n)
-    symbol = (textops.mix((sums[full] - sums[:-1]) * down[:n]) >> np.uint64(24)) | np.uint64(1)
+    symbol = (textops.mix((sums[np.minimum(place + step, n)] - sums[:-1]) * down[:n]) >> np.uint64(24)) | np.uint64(1)
+    del sums, down
     symbol[left < step] = 0  # too short for a symbol
     symbol = _ranks(symbol)
     first = offsets[owner] + (place - offsets[owner]) % step
-    following = np.where(last, first, place + step)
+    following = np.where(last, first, place + small(step))
+    del place, last
 
     # Each shard's suffix order, and its transform: the symbol before each suffix.
-    before = np.empty(n, np.int64)
+    before = np.empty(n, small)
     before[following] = symbol
     cuts = [0]
     while cuts[-1] < n:
@@ -207,13 +210,13 @@ def repeated_windows(text: np.ndarray, offsets: np.ndarray, copies: np.ndarray,
         cuts.append(max(int(offsets[stop]), int(offsets[np.searchsorted(offsets, cuts[-1], "right")])))
     suffixes = []
     for a, b in zip(cuts, cuts[1:], strict=False):
-        suffixes.append(a + shard_transform(symbol[a:b], following[a:b] - a, first[a:b] - a))
+        suffixes.append(small(a) + shard_transform(symbol[a:b], following[a:b] - a, first[a:b] - a))
     transforms = [before[s] for s in suffixes]
 
     # Interleave refinement: which shard the next suffix comes from, in merged order.
     source = np.repeat(np.arange(len(suffixes), dtype=np.int16), [s.size for s in suffixes])
-    interval = np.zeros(n, np.int64)
-    merged = np.empty(n, np.int64)
+    interval = np.zeros(n, small)
+    merged = np.empty(n, small)
     for _ in range(SYMBOLS):
         for k, transform in enumerate(transforms):
             merged[source == k] = transform
@@ -221,8 +224,8 @@ def repeated_windows(text: np.ndarray, offsets: np.ndarray, copies: np.ndarray,
         source = source[order]
         above = interval[order]
         change[1:] |= above[1:] != above[:-1]
-        interval = np.cumsum(change) - 1
-    at = np.empty(n, np.int64)
+        interval = np.cumsum(change, dtype=small) - small(1)
+    at = np.empty(n, small)
     for k, suffix in enumerate(suffixes):
         at[source == k] = suffix
     valid = left[at] >= size
@@ -235,6 +238,7 @@ def repeated_windows(text: np.ndarray, offsets: np.ndarray, copies: np.ndarray,
 def _merge_part(size: int):
     """(segment, first and last repeated window) for one part of the segments."""
     def run(table: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         unpack = zstandard.ZstdDecompressor().decompress
         meta = np.concatenate([np.frombuffer(m, "<i8").reshape(-1, 3) for m in table.column("segments").to_pylist()])
         text = np.frombuffer(b"".join(unpack(b) for b in table.column("bytes").to_pylist()), np.uint8)

@@ -34,7 +34,7 @@ _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the hash base and of its inverse, modulo 2**64."""
     if _powers["up"].size < n:
-        size = max(n, SLICE_BYTES + 1)
+        size = n + (1 << 18)
         for name, base in (("up", _BASE), ("down", _BASE_INVERSE)):
             p = np.full(size, base, np.uint64)
             p[0] = 1
