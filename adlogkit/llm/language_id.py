@@ -160,7 +160,8 @@ def build(languages: list[str], lang: np.ndarray, code: np.ndarray, n: np.ndarra
             p = np.where(total > 0, np.where(counts > 0, counts / np.maximum(total + kinds, 1), unseen * escape), shorter)
             probability[k][first_state[order] : first_state[order] + kept[order].size] = p
     bits = -np.log2(np.maximum(probability / weight, 1e-12))
-    return LanguageModels(languages, symbol, state, np.ascontiguousarray(bits.reshape(len(languages), -1).T.astype(np.float32)), size)
+    by_place = np.moveaxis(bits, 0, -1).reshape(n_states * size, len(languages))
+    return LanguageModels(languages, symbol, state, np.ascontiguousarray(by_place, np.float32), size)
 
 
 def code_lengths(models: LanguageModels, column: pa.Array) -> np.ndarray:

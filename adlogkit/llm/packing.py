@@ -17,7 +17,7 @@ import base64
 import math
 import os
 import zlib
-from bisect import bisect_left, bisect_right, insort
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -131,20 +131,17 @@ def improve(bins: list[list[int]], lengths: list[int], size: int) -> list[list[i
             break
         if not bins[source]:
             continue
-        # Bins with room, and where each length lies in them.
+        # Bins with room, the fullest first.
         open_bins = [b for b in order if b != source and bins[b] and fills[b] < size]
-        held = sorted((lengths[i], b, i) for b in open_bins for i in bins[b])
         rooms = sorted((size - fills[b], b) for b in open_bins)
 
         def replace(b: int, out: list[int], new: int) -> None:
             rooms.remove((size - fills[b], b))
             for i in out:
                 bins[b].remove(i)
-                held.remove((lengths[i], b, i))
                 bins[source].append(i)
             bins[source].remove(new)
             bins[b].append(new)
-            insort(held, (lengths[new], b, new))
             gain = lengths[new] - sum(lengths[i] for i in out)
             fills[b] += gain
             fills[source] -= gain
@@ -160,7 +157,7 @@ def improve(bins: list[list[int]], lengths: list[int], size: int) -> list[list[i
                     replace(rooms[at][1], [], new)
                     moved = True
                     break
-                step = _exchange(n, rooms, held, bins, lengths)
+                step = _exchange(n, rooms, bins, lengths)
                 if step:
                     replace(*step, new)
                     moved = True
@@ -170,22 +167,26 @@ def improve(bins: list[list[int]], lengths: list[int], size: int) -> list[list[i
     return [b for b in bins if b]
 
 
-def _exchange(n: int, rooms: list, held: list, bins: list[list[int]], lengths: list[int]) -> tuple[int, list[int]] | None:
-    """One or two pieces of one bin, together shorter than n, that n can replace."""
-    for room, b in reversed(rooms):
-        if not room:
-            break
+def _exchange(n: int, rooms: list, bins: list[list[int]], lengths: list[int]) -> tuple[int, list[int]] | None:
+    """One or two pieces of one bin, together shorter than n, that n can replace.
+
+    Of all bins, the exchange that leaves the least room is taken.
+    """
+    best, least = None, 1 << 62
+    for room, b in rooms:
         own = sorted((lengths[i], i) for i in bins[b])
         sizes = [x for x, _ in own]
-        # The shortest piece that makes enough room gives the largest gain.
+        # The shortest piece that makes enough room fills the bin furthest.
         k = bisect_left(sizes, n - room)
-        if k < len(own) and sizes[k] < n:
-            return b, [own[k][1]]
+        if k < len(own) and sizes[k] < n and room + sizes[k] - n < least:
+            best, least = (b, [own[k][1]]), room + sizes[k] - n
         for j, (x, i) in enumerate(own):
             k = bisect_left(sizes, n - room - x, j + 1)
-            if k < bisect_right(sizes, n - x - 1) and k < len(own):
-                return b, [i, own[k][1]]
-    return None
+            if k < len(own) and x + sizes[k] < n and room + x + sizes[k] - n < least:
+                best, least = (b, [i, own[k][1]]), room + x + sizes[k] - n
+        if not least:
+            break
+    return best
 
 
 def _pack_group(size: int):

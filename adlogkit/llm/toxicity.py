@@ -143,7 +143,7 @@ def fit_chain(labels: list[str], y: np.ndarray, owner: np.ndarray, bucket: np.nd
     """Fit the models in the order of ``labels``; ``y`` has one column for each."""
     centre, scale = shape.mean(0), shape.std(0) + 1e-9
     dense = (shape - centre) / scale
-    fold = np.arange(len(y)) % FOLDS
+    fold = np.random.default_rng(1).permutation(len(y)) % FOLDS
     links = []
     for k, label in enumerate(labels):
         everything = np.arange(len(y))
