@@ -7,8 +7,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A text is blank when it is NULL, empty or made only of whitespace.
-BLANK_PATTERN = r"^\s*\z"
+# A text is blank when it is NULL, empty or made only of whitespace, Unicode's included.
+BLANK_PATTERN = r"^\p{javaWhitespace}*\z"
 
 
 def col_of(c: Column | str) -> Column:
@@ -20,17 +20,6 @@ def is_blank(c: Column | str) -> Column:
     return c.isNull() | c.rlike(BLANK_PATTERN)
 
 
-def non_blank(c: Column | str) -> Column:
-    """The value itself, or NULL when it is blank."""
-    c = col_of(c)
-    return F.when(~is_blank(c), c)
-
-
-def split_keep_all(c: Column | str, separator: str) -> Column:
-    """Split on a literal separator, keeping every empty field."""
-    return F.split(col_of(c), re.escape(separator), -1)
-
-
 def split_drop_trailing(c: Column | str, separator: str) -> Column:
     """Split on a literal separator the way line-oriented log tools do.
 

@@ -18,6 +18,8 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import pandas_udf
 
@@ -147,11 +149,24 @@ def mean_bid_aggregator(name: str = "mean_bid") -> UserAggregate:
     )
 
 
-# Whitespace as the JVM regex \s sees it, so both parsers agree on blank words.
-_BLANK = re.compile(r"^[ \t\n\x0b\f\r]*$")
+# Whitespace as the JVM counts it, so both parsers agree on blank words.
+_BLANK = re.compile("[\t-\r\x1c-\x20\u1680\u2000-\u2006\u2008-\u200a\u2028\u2029\u205f\u3000]*\\Z")
 _DIGITS14 = re.compile(r"^[0-9]{14}$")
 
 
+def _compact_times(text: pd.Series) -> pd.Series:
+    """yyyyMMddHHmmss as UTC times of any year; missing where no such time exists."""
+    given = pa.array(text, pa.string(), from_pandas=True)
+    times = pc.strptime(given, format="%Y%m%d%H%M%S", unit="us", error_is_null=True)
+    # Dates and seconds past their end roll over, so only exact round trips count.
+    y, m, d, h, mi, s = (f(times) for f in (pc.year, pc.month, pc.day, pc.hour, pc.minute, pc.second))
+    number = y
+    for part in (m, d, h, mi, s):
+        number = pc.add(pc.multiply(number, 100), part)
+    same = pc.equal(number, pc.cast(given, pa.int64()))
+    return pd.Series(pc.if_else(same, times, None).to_pandas().to_numpy(), index=text.index).dt.tz_localize("UTC")
+
+
 def parse_search_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Parse tab-separated search records a batch at a time.
 
@@ -163,7 +178,7 @@ def parse_search_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
         n = fields.str.len()
         ts_text = fields.str[0]
         ok_ts = ts_text.str.match(_DIGITS14).fillna(False).astype(bool)
-        ts = pd.to_datetime(ts_text.where(ok_ts), format="%Y%m%d%H%M%S", errors="coerce", utc=True)
+        ts = _compact_times(ts_text.where(ok_ts))
         word = fields.str[2]
         blank = word.isna() | word.fillna("").str.match(_BLANK).astype(bool)
         keep = (n >= 3) & ts.notna() & ~blank
@@ -175,7 +190,7 @@ def parse_search_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
                 "ts": ts[keep],
                 "user_id": fields.str[1][keep],
                 "word": word[keep],
-                "day": ts[keep].dt.strftime("%Y%m%d"),
+                "day": ts_text[keep].str[:8],
             }
         )
         yield out

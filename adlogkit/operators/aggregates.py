@@ -115,23 +115,23 @@ def approx_mean(
     seed: int = 42,
     confidence: float = 0.95,
     sample_rows: int = 200_000,
+    draw: Column | None = None,
 ) -> DataFrame:
     """[mean, low, high]: mean of ``value`` estimated from a seeded sample.
 
-    The sampling fraction targets about ``sample_rows`` rows of ``df`` (all
-    rows for a small table); ``where`` then keeps the rows the mean is over.
-    Sampling before filtering keeps the sample uniform, and counting the
-    unfiltered table needs only file metadata.  The interval is mean ± z·s/√n with the finite-population
-    correction, widened by a relative 1e-12 so that an exact answer computed
-    in another summation order still lies inside it.  Same data and seed give
-    the same output.
+    Of N rows that pass ``where`` the share ``sample_rows / (sample_rows + N)``
+    is drawn: most of a small table, and never more than ``sample_rows`` rows on
+    average.  200,000 rows put the mean within about half a percent of a
+    standard deviation.  ``draw`` gives each row its number in [0, 1); with
+    ``stored_draw`` the sample does not depend on how the scan is split.  The
+    interval is mean ± z·s/√n with the finite-population correction, widened by
+    a relative 1e-12 for sums made in another order.
     """
     z = Z_SCORES[confidence]
-    total = df.count()
-    fraction = 1.0 if total <= sample_rows else sample_rows / total
-    sample = df if fraction >= 1.0 else df.sample(False, fraction, seed)
     if where is not None:
-        sample = sample.where(where)
+        df = df.where(where)
+    fraction = sample_rows / (sample_rows + df.count())
+    sample = df.where((F.rand(seed) if draw is None else draw) < fraction)
     stats = sample.agg(
         F.avg(value).alias("m"), F.stddev_samp(value).alias("s"), F.count(value).alias("n")
     )

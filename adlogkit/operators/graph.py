@@ -5,20 +5,21 @@ Components in MapReduce and Beyond", SoCC 2014) converge in a number of rounds
 logarithmic in the graph size, where plain label propagation needs as many
 rounds as the graph is wide.  Each step is a grouped minimum and a join, so a
 vertex of very high degree is handled by partial aggregation and adaptive
-skew-join splitting rather than by one task.  Every round is written as a
+skew-join splitting rather than by one task.  Spark can only split a join whose
+sides it shuffles for the join alone, so the minima are stored before it.  Every round is written as a
 table under the checkpoint folder: computed once, it cuts the lineage and
 survives lost executors.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlogkit.session import scratch_path, stage
 
-DEFAULT_MAX_ROUNDS = 64
-
 
 def _canonical(edges: DataFrame, src: str, dst: str) -> DataFrame:
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
@@ -29,20 +30,20 @@ def _canonical(edges: DataFrame, src: str, dst: str) -> DataFrame:
     ).distinct()
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _large_star(e: DataFrame, minima: str) -> DataFrame:
     both = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
     )
     mins = both.groupBy("u").agg(F.min("v").alias("_mv"))
-    mins = mins.select("u", F.least("u", "_mv").alias("m"))
+    mins = stage(mins.select("u", F.least("u", "_mv").alias("m")), "cc-minima", minima)
     out = both.join(mins, "u").where(F.col("v") > F.col("u"))
     # At most one row per input edge; repeats are removed by the small-star
     # step's final distinct, so no shuffle is spent on them here.
     return out.select(F.col("v").alias("hi"), F.col("m").alias("lo"))
 
 
-def _small_star(e: DataFrame) -> DataFrame:
-    mins = e.groupBy("hi").agg(F.min("lo").alias("m"))
+def _small_star(e: DataFrame, minima: str) -> DataFrame:
+    mins = stage(e.groupBy("hi").agg(F.min("lo").alias("m")), "cc-minima", minima)
     joined = e.join(mins, "hi")
     to_min = joined.select("hi", F.col("m").alias("lo"))
     neighbours = joined.where(F.col("lo") != F.col("m")).select(
@@ -66,9 +67,7 @@ def _is_star_forest(e: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def component_edges(
-    edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = DEFAULT_MAX_ROUNDS
-) -> DataFrame:
+def component_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Edges (hi, lo) from every non-root vertex to the smallest vertex it reaches.
 
     Rounds are written to two folders in turn: a round reads only the other
@@ -78,11 +77,13 @@ def component_edges(
     spark = edges.sparkSession
     folders = [scratch_path(spark, "cc-edges-a"), scratch_path(spark, "cc-edges-b")]
     e = stage(_canonical(edges, src, dst), "cc-edges", folders[0])
-    for i in range(max_rounds):
-        e = stage(_small_star(_large_star(e)), "cc-edges", folders[(i + 1) % 2])
+    # Small star reads the large star's edges twice, so they are stored in between.
+    large, minima = scratch_path(spark, "cc-large"), scratch_path(spark, "cc-minima")
+    for i in count(1):
+        grown = stage(_large_star(e, minima), "cc-large", large)
+        e = stage(_small_star(grown, minima), "cc-edges", folders[i % 2])
         if _is_star_forest(e):
             return e
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def connected_components(
@@ -91,7 +92,6 @@ def connected_components(
     id_col: str = "id",
     src: str = "src",
     dst: str = "dst",
-    max_rounds: int = DEFAULT_MAX_ROUNDS,
 ) -> DataFrame:
     """[id, component]: each vertex with the smallest id it can reach.
 
@@ -99,7 +99,7 @@ def connected_components(
     vertex is its own component.  Ids may be numbers or strings (compared in
     binary order).
     """
-    stars = component_edges(edges, src, dst, max_rounds)
+    stars = component_edges(edges, src, dst)
     v = vertices.select(F.col(id_col).alias("id")).where(F.col("id").isNotNull()).distinct()
     labelled = v.join(stars, v["id"] == stars["hi"], "left")
     return labelled.select("id", F.coalesce(F.col("lo"), F.col("id")).alias("component"))

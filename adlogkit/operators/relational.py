@@ -13,21 +13,6 @@ from pyspark.sql import functions as F
 
 from adlogkit.session import stage
 
-# Largest number of rows a dimension table may have to be broadcast by hint.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the table's size.
-
-    Meant for fixed-size dimension tables.  The count is one cheap pass over the
-    small side; beyond the bound the join is left to the planner (a shuffled
-    join, which adaptive execution may still turn into a broadcast).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def top_n_per_group(
     df: DataFrame,
     keys: Sequence[str],
@@ -60,21 +45,6 @@ def ranked_list(
     return out.select(*keys, *[F.col(f"_items.{v}").alias(v) for v in values])
 
 
-def lookup_fill(
-    facts: DataFrame,
-    dim: DataFrame,
-    fact_key: str,
-    dim_key: str,
-    dim_value: str,
-    out_col: str,
-) -> DataFrame:
-    """Left-join a dictionary and add its value as ``out_col`` (NULL if absent)."""
-    d = dim.select(F.col(dim_key).alias("_lk_key"), F.col(dim_value).alias(out_col))
-    return facts.join(broadcast_if_small(d), facts[fact_key] == F.col("_lk_key"), "left").drop(
-        "_lk_key"
-    )
-
-
 def cogroup(
     tables: Sequence[tuple[DataFrame, str, str, str]], key_name: str
 ) -> DataFrame:
@@ -120,7 +90,7 @@ def range_join(
         F.explode(F.sequence(F.shiftright(F.col(lo), shift), F.shiftright(F.col(hi), shift))),
     )
     p = points.withColumn("_bucket", F.shiftright(F.col(x), shift))
-    joined = p.join(broadcast_if_small(r), "_bucket").where(
+    joined = p.join(r, "_bucket").where(
         (F.col(x) >= F.col(lo)) & (F.col(x) <= F.col(hi))
     )
     return joined.drop("_bucket")
@@ -182,22 +152,41 @@ def zip_by_position(
     return li.join(ri, k_col)
 
 
-def sample_fraction(df: DataFrame, fraction: float, seed: int, replace: bool = False) -> DataFrame:
-    """Seeded Bernoulli (or Poisson with replacement) sample of a share of rows."""
+def stored_draw(seed: int) -> Column:
+    """A number in [0, 1) for each row of a stored table, from its file and place there.
+
+    The same rows get the same numbers however the scan is split into tasks.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return F.pmod(place, F.lit(1 << 52)) / float(1 << 52)
+
+
+def sample_fraction(
+    df: DataFrame, fraction: float, seed: int, replace: bool = False, draw: Column | None = None
+) -> DataFrame:
+    """Seeded Bernoulli (or Poisson with replacement) sample of a share of rows.
+
+    With ``draw``, such as ``stored_draw(seed)``, the rows drawing less than the
+    fraction are taken, whatever the layout of the scan.
+    """
+    if draw is not None and not replace:
+        return df.where(draw < fraction)
     return df.sample(withReplacement=replace, fraction=fraction, seed=seed)
 
 
-def sample_exact(df: DataFrame, n: int, seed: int, replace: bool = False) -> DataFrame:
+def sample_exact(
+    df: DataFrame, n: int, seed: int, replace: bool = False, draw: Column | None = None
+) -> DataFrame:
     """Seeded uniform sample of exactly n rows (min(n, N) without replacement).
 
-    Without replacement each row draws a seeded random key and the n smallest
-    keys win; every task keeps only its own n best before the merge.  With
-    replacement the rows get a gap-free index, n positions are drawn
-    uniformly, and the rows are joined to them, so a row drawn twice appears
-    twice.  Reruns over the same stored data give the same rows.
+    Without replacement each row draws a seeded random key (``draw``, if given)
+    and the n smallest keys win; every task keeps only its own n best before
+    the merge.  With replacement the rows get a gap-free index, n positions are
+    drawn uniformly, and the rows are joined to them, so a row drawn twice
+    appears twice.
     """
     if not replace:
-        keyed = df.withColumn("_key", F.rand(seed))
+        keyed = df.withColumn("_key", F.rand(seed) if draw is None else draw)
         return keyed.orderBy("_key").limit(n).drop("_key")
     spark = df.sparkSession
     indexed = row_index(df.withColumn("_rid", F.monotonically_increasing_id()), ["_rid"], "_idx")
@@ -212,8 +201,3 @@ def explode_range(df: DataFrame, col: str, out_col: str = "step") -> DataFrame:
     """One row per value 0..x of column x; negative or NULL x gives no rows."""
     x = F.col(col)
     return df.where(x >= 0).withColumn(out_col, F.explode(F.sequence(F.lit(0), x.cast("int"))))
-
-
-def last_value_by_key(df: DataFrame, key: str, value: str, order: str) -> DataFrame:
-    """One value per key, the row latest in ``order`` winning."""
-    return df.groupBy(key).agg(F.max_by(value, order).alias(value))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlogkit.operators.relational import broadcast_if_small
 from adlogkit.sources.tables import read_in_file_order, read_table, table_path
 from adlogkit.functions.text import split_on_whitespace_chars
 
@@ -50,7 +49,7 @@ def app_traffic_coverage(adlog: DataFrame, apps: DataFrame) -> DataFrame:
 
 def active_apps(adlog: DataFrame, apps: DataFrame) -> DataFrame:
     """Dictionary apps with at least one event."""
-    return apps.join(adlog.select("appid"), "appid", "left_semi").select("appid", "appname")
+    return apps.join(adlog.select("appid").distinct(), "appid", "left_semi").select("appid", "appname")
 
 
 def dictionary_app_events(adlog: DataFrame, apps: DataFrame) -> DataFrame:
@@ -87,7 +86,7 @@ def lookup_app_names(adlog: DataFrame, apps: DataFrame) -> DataFrame:
     """Add ``dict_appname``, the dictionary name of each row's app id."""
     d = apps.select(F.col("appid").alias("_dict_appid"), F.col("appname").alias("dict_appname"))
     return adlog.join(
-        broadcast_if_small(d), adlog["appid"] == F.col("_dict_appid"), "left"
+        d, adlog["appid"] == F.col("_dict_appid"), "left"
     ).drop("_dict_appid")
 
 

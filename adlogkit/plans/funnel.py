@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from adlogkit.functions.text import is_blank
 from adlogkit.plans.apps import APP_DICTIONARY_SQL, load_app_dictionary, lookup_app_names
 from adlogkit.session import scratch_path, use_utc
-from adlogkit.operators.relational import broadcast_if_small
 from adlogkit.sources.tables import read_table
 from adlogkit.sources import jdbc
 from adlogkit.sources.writers import decimal_text, write_text_report
@@ -114,7 +113,7 @@ def funnel_by_app(adlog: DataFrame, apps: DataFrame) -> DataFrame:
     id_key = F.when(is_blank("appname"), F.col("appid")).alias("_id")
     partial = funnel_report(adlog.select(name_key, id_key, *FUNNEL_COLUMNS), ["_name", "_id"], STRICT)
     d = apps.select(F.col("appid").alias("_id"), F.col("appname").alias("_dict"))
-    looked = partial.join(broadcast_if_small(d), "_id", "left")
+    looked = partial.join(d, "_id", "left")
     resolved = looked.withColumn(
         "appname", F.coalesce(F.col("_name"), F.col("_dict"), F.lit(UNKNOWN_APP))
     )

@@ -19,7 +19,6 @@ from pyspark.sql.functions import pandas_udf
 
 from adlogkit.functions.ids import primary_user_id
 from adlogkit.functions.text import is_blank, split_drop_trailing
-from adlogkit.operators.relational import broadcast_if_small
 from adlogkit.plans.apps import load_app_dictionary
 from adlogkit.plans.funnel import resolve_app_name
 from adlogkit.sources.tables import read_table
@@ -141,7 +140,7 @@ def apply_taggers(
     long = df.select(*keep, F.inline(combined))
     if stop_words is not None:
         stops = stop_words.select(F.col("word").alias("kw")).where(F.col("kw").isNotNull()).distinct()
-        long = long.join(broadcast_if_small(stops), "kw", "left_anti")
+        long = long.join(stops, "kw", "left_anti")
     return long.select(*keep, "tag", F.lit(1).alias("weight"))
 
 

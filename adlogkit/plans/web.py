@@ -68,8 +68,9 @@ def ip_province_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def common_ips(a: DataFrame, b: DataFrame) -> DataFrame:
     """Distinct non-blank ip texts present in both tables."""
-    left = a.select("ip").where(~is_blank("ip"))
-    right = b.select("ip").where(~is_blank("ip"))
+    # Distinct first, so that a busy address is one row per task when it moves.
+    left = a.select("ip").where(~is_blank("ip")).distinct()
+    right = b.select("ip").where(~is_blank("ip")).distinct()
     return left.intersect(right)
 
 

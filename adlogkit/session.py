@@ -108,17 +108,19 @@ def stage(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def recommended_settings(input_bytes: int, streaming_state: bool = False) -> dict[str, str]:
-    """Session settings for running these jobs over ``input_bytes`` of input.
+def recommended_settings(shuffled_bytes: int, streaming_state: bool = False) -> dict[str, str]:
+    """Session settings for jobs whose largest shuffle moves ``shuffled_bytes``.
 
     Shuffle partitions are sized for about 256 MB each before adaptive
-    execution merges small ones; adaptive execution also splits skewed join
+    execution merges small ones.  The reports shuffle partial aggregates, a small
+    part of their input, so size this by what is shuffled and not by the input; adaptive execution also splits skewed join
     partitions and turns joins with a small side (measured at run time) into
     broadcasts.  With ``streaming_state`` the state store keeps its keys in
     RocksDB, so large running counts spill to local disk instead of the heap.
     """
     target = 256 * 1024 * 1024
-    partitions = max(200, -(-input_bytes // target))
+    # A stream keeps one state store per partition for ever, so it gets a fixed, modest number.
+    partitions = 200 if streaming_state else max(200, -(-shuffled_bytes // target))
     settings = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -46,20 +46,17 @@ def kafka_stream(spark: SparkSession, servers: str, topics: str, starting: str =
 
 
 def stored_topic_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int | None = None
+    spark: SparkSession, folder: str, file_glob: str | None = "*.parquet", files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream stored topic files of a folder (each file read once, in arrival order)."""
-    reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
-def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """[value]: a stream of text lines read from a socket (for trials, not production)."""
-    return spark.readStream.format("socket").option("host", host).option("port", port).load()
-
-
 def text_line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """[value]: a stream of text lines from files arriving in a folder."""
     reader = spark.readStream.schema("value string")
@@ -95,7 +92,8 @@ def _run(query_builder, checkpoint: str) -> None:
 
 def _search_source(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return stored_topic_stream(spark, data_dir.rstrip("/"), "search_log.parquet")
+    # A pattern lets the stream start from a single file as well as from a folder of part files.
+    return stored_topic_stream(spark, f"{data_dir.rstrip('/')}/[s]earch_log.parquet", None)
 
 
 def write_parsed(records: DataFrame, sink: str, checkpoint: str) -> None:

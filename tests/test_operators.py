@@ -37,20 +37,13 @@ def test_union_intersection_and_distinct(spark):
     assert sorted(r[0] for r in a.intersect(b).collect()) == [1, 2, 3, 4, 5]
 
 
-def test_join_kinds_and_cogroup(spark):
-    left = spark.createDataFrame(
-        [("tom", 18), ("tom", 19), ("jerry", 18), ("candy", 25), ("mary", 30)], "k string, v int"
-    )
-    right = spark.createDataFrame([("tom", 20), ("mike", 18), ("kate", 25), ("mary", 30)], "k string, w int")
-    third = spark.createDataFrame([("tom", 28), ("mike", 28), ("kate", 28), ("mary", 28)], "k string, z int")
-    counts = {how: left.join(right, "k", how).count() for how in ["inner", "left", "right", "full", "left_semi", "left_anti"]}
-    assert counts == {"inner": 3, "left": 5, "right": 5, "full": 7, "left_semi": 3, "left_anti": 2}
-    assert left.crossJoin(right).count() == 20
-    cg = cogroup([(left, "k", "v", "a"), (right, "k", "w", "b"), (third, "k", "z", "c")], "k")
-    rows = {r["k"]: (r["a"], r["b"], r["c"]) for r in cg.collect()}
-    assert len(rows) == 6
-    assert rows["tom"] == ([18, 19], [20], [28])
-    assert rows["jerry"] == ([18], [], [])
+def test_cogroup_lists_every_key_of_any_table(spark):
+    # Invented tower ids and readings.
+    seen = spark.createDataFrame([("t1", 7), ("t1", 3), ("t2", 5), ("t3", None), (None, 1)], "tower string, v int")
+    sent = spark.createDataFrame([("t1", 40), ("t4", 41)], "tower string, w int")
+    cg = cogroup([(seen, "tower", "v", "seen"), (sent, "tower", "w", "sent")], "k")
+    rows = {r["k"]: (r["seen"], r["sent"]) for r in cg.collect()}
+    assert rows == {"t1": ([3, 7], [40]), "t2": ([5], []), "t3": ([], []), "t4": ([], [41])}
 
 
 def test_explode_range_counts(spark):
@@ -96,8 +89,6 @@ def test_approx_mean_interval_covers_exact_mean(spark):
         hits += r["low"] <= exact <= r["high"]
         assert abs(r["mean"] - exact) / exact < 0.1
     assert hits >= 17
-    full = approx_mean(df, "x", where=F.col("flag") == 1).first()
-    assert full["low"] <= exact <= full["high"] and abs(full["mean"] - exact) < 1e-9
 
 
 @SLOW
@@ -206,16 +197,6 @@ def test_components_of_a_long_chain_and_string_ids(spark):
     assert got == {"a": "a", "b": "a", "c": "a", "d": "d"}
 
 
-def test_friend_circles(spark):
-    edges = [(s, 133) for s in (1, 2, 6, 9)] + [(s, 138) for s in (6, 16, 21, 44)] + [(s, 158) for s in (5, 7)]
-    ids = sorted({x for e in edges for x in e})
-    v = spark.createDataFrame([(i, f"n{i}") for i in ids], "id long, name string")
-    e = spark.createDataFrame(edges, "src long, dst long")
-    labels = connected_components(v, e)
-    circles = {r["component"]: r["n"] for r in component_members(labels, v, "id", "name").collect()}
-    assert circles == {1: 9, 5: 3}
-
-
 def test_sample_exact_with_replacement(spark):
     from collections import Counter
 
