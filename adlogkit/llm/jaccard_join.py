@@ -9,8 +9,9 @@ similarity.  The join follows the prefix-filtering family (Chaudhuri et al.
 2. N-grams are ordered rare first.  Two sets can only reach the threshold if
    their prefixes in that order share an n-gram, so only prefixes are joined.
 3. Pairs must also pass the length filter (sizes within the threshold), the
-   positional filter (enough n-grams left after the shared one) and the suffix
-   filter (n-grams counted by hash range bound the possible overlap).
+   positional filter (enough n-grams left after the shared one, and enough that
+   others have too before it) and the suffix filter (n-grams counted by hash
+   range bound the possible overlap).
 4. What is left is verified once per pair on the whole sets.
 
 Pairs inside a large group of near copies are not listed.  Each class is first
@@ -32,7 +33,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlogkit.llm import textops
@@ -45,8 +46,8 @@ SIMILARITY = Fraction(3, 4)
 
 #: The count sketch: 2**20 counters, summed in pieces of 2**14.
 _SKETCH_BITS, _PIECE_BITS = 20, 14
-#: Hash ranges whose n-gram counts make up a set's profile (the suffix filter).
-_RANGES = 16
+#: Hash ranges whose n-gram counts, up to 255 each, make up a set's profile (the suffix filter).
+_RANGE_BITS = 8
 #: Prefix n-grams handled together by one task.
 _PART_ROWS = 1_000_000
 #: Sets seen by a task, remembered so that copies are sent on once per task.
@@ -93,9 +94,9 @@ def _describe(words: int):
             for _, s in textops.shingle_sets(batch.column(2), words):
                 sizes.append(s.size)
                 classes.append(_class_id(s) if s.size else None)
-                edges = np.searchsorted(s, np.arange(1, _RANGES, dtype=np.uint64) << np.uint64(60))
+                edges = np.searchsorted(s, np.arange(1, 1 << _RANGE_BITS, dtype=np.uint64) << np.uint64(64 - _RANGE_BITS))
                 per_range = np.diff(np.concatenate(([0], edges, [s.size])))
-                profiles.append(per_range.astype("<u4").tobytes() if s.size else None)
+                profiles.append(per_range.clip(max=255).astype(np.uint8).tobytes() if s.size else None)
                 seen.append(s)
                 if len(seen) == 1000:
                     counts += np.bincount((np.concatenate(seen) >> shift).astype(np.int64), minlength=counts.size)
@@ -241,9 +242,13 @@ def _ordered(a: str, b: str) -> list:
 
 
 def _may_reach(t: Fraction, a: str, b: str):
-    """Length and positional filter for entries a and b of one n-gram, as a condition."""
-    n_a, n_b, p_a, p_b = (F.col(f"{x}.{c}") for c in ("n", "pos") for x in (a, b))
-    best = F.least(p_a, p_b) + 1 + F.least(n_a - p_a, n_b - p_b) - 1
+    """Length and positional filter for entries a and b of one n-gram, as a condition.
+
+    Of the n-grams before this one only those that any other class has too can
+    be in common, so ``before`` counts these alone.
+    """
+    n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
+    best = F.least(f"{a}.before", f"{b}.before") + F.least(n_a - F.col(f"{a}.pos"), n_b - F.col(f"{b}.pos"))
     up, down = t.numerator, t.denominator
     return (
         (down * F.least(n_a, n_b) >= up * F.greatest(n_a, n_b))
@@ -287,15 +292,18 @@ def _verify(t: Fraction):
 
 
 def _profile_passes(t: Fraction):
-    """Suffix filter: the overlap is at most the sum over hash ranges of the smaller count."""
+    """Suffix filter: two sets differ at least by the differences of their counts per hash range."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), "<u4").reshape(-1, _RANGES).astype(np.int64) for k in (2, 3))
-            best, total = np.minimum(x, y).sum(1), x.sum(1) + y.sum(1)
-            keep = (t.numerator + t.denominator) * best >= t.numerator * total
+            x, y = (
+                np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, 1 << _RANGE_BITS).astype(np.int16)
+                for k in (2, 3)
+            )
+            apart = np.abs(x - y).sum(1, dtype=np.int64)
+            keep = (t.denominator + t.numerator) * apart <= (t.denominator - t.numerator) * batch.column(4).to_numpy()
             yield batch.select([0, 1]).filter(pa.array(keep))
 
     return run
@@ -303,11 +311,11 @@ def _profile_passes(t: Fraction):
 
 def _linked(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int, t: Fraction) -> DataFrame:
     """Those of the distinct pairs (src, dst) of classes that reach the similarity."""
-    profile = classes.select("class_id", "profile")
+    profile = classes.select("class_id", "profile", F.col("n_shingles").cast("long"))
     pairs = stage(
-        pairs.join(profile.toDF("src", "_a"), "src")
-        .join(profile.toDF("dst", "_b"), "dst")
-        .select("src", "dst", "_a", "_b")
+        pairs.join(profile.toDF("src", "_a", "_n_a"), "src")
+        .join(profile.toDF("dst", "_b", "_n_b"), "dst")
+        .select("src", "dst", "_a", "_b", F.col("_n_a") + F.col("_n_b"))
         .mapInArrow(_profile_passes(t), "src long, dst long"),
         "jaccard-pairs",
     )
@@ -346,7 +354,7 @@ def _star_pairs(entries: DataFrame, t: Fraction) -> DataFrame:
     group; each keeps the partner that it meets most often, if that is at least
     a quarter as often as a link would need.
     """
-    members = entries.groupBy("token", "grp").agg(F.min(F.struct("class_id", "n", "pos")).alias("b"))
+    members = entries.groupBy("token", "grp").agg(F.min(F.struct("class_id", "n", "pos", "before")).alias("b"))
     first = members.groupBy("token").agg(F.min(F.struct("grp", "b")).alias("_first")).select(
         "token", F.col("_first.grp").alias("_grp"), F.col("_first.b").alias("a")
     )
@@ -359,13 +367,24 @@ def _star_pairs(entries: DataFrame, t: Fraction) -> DataFrame:
 
 def _cross_pairs(entries: DataFrame, t: Fraction) -> DataFrame:
     """Every pair of classes of different groups that shares a prefix n-gram and passes the filters."""
-    groups = entries.select("token", "grp").distinct()
+    up, down = t.numerator, t.denominator
+    groups = entries.groupBy("token", "grp").agg(
+        F.min("n").alias("least"),
+        F.max("n").alias("most"),
+        F.max("before").alias("before"),
+        F.max(F.col("n") - F.col("pos")).alias("after"),
+    )
+    best = F.least("a.before", "b.before") + F.least("a.after", "b.after")
+    # The filters of single classes, with the most favourable member of each group.
     meeting = (
-        groups.alias("a").join(groups.alias("b"), "token").where("a.grp < b.grp")
+        groups.alias("a").join(groups.alias("b"), "token")
+        .where(F.col("a.grp") < F.col("b.grp"))
+        .where(down * F.least("a.most", "b.most") >= up * F.greatest("a.least", "b.least"))
+        .where((up + down) * best >= up * (F.col("a.least") + F.col("b.least")))
         .select("token", F.col("a.grp").alias("grp_a"), F.col("b.grp").alias("grp_b"))
     )
-    a = entries.select("token", F.col("grp").alias("grp_a"), F.struct("class_id", "n", "pos").alias("a"))
-    b = entries.select("token", F.col("grp").alias("grp_b"), F.struct("class_id", "n", "pos").alias("b"))
+    a = entries.select("token", F.col("grp").alias("grp_a"), F.struct("class_id", "n", "pos", "before").alias("a"))
+    b = entries.select("token", F.col("grp").alias("grp_b"), F.struct("class_id", "n", "pos", "before").alias("b"))
     pairs = (
         meeting.join(a, ["token", "grp_a"]).join(b, ["token", "grp_b"])
         .where(_may_reach(t, "a", "b"))
@@ -406,7 +425,7 @@ def similar_groups(
     )
     rows = described.where("piece is null")
     classes = rows.where("class_id is not null").groupBy("class_id").agg(
-        F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"), F.first("profile").alias("profile")
+        F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"), F.first("profile").alias("profile"), F.first("n_shingles").alias("n_shingles")
     )
     total = rows.agg(F.sum("n_shingles")).first()[0] or 0
     parts = max(1, math.ceil(total * float(1 - t) / _PART_ROWS))
@@ -415,7 +434,8 @@ def similar_groups(
         texts.select("text")
         .mapInArrow(_prefixes(words, t, sketch, parts), "part long, postings binary")
         .groupBy("part")
-        .applyInArrow(_shared_only, "token long, class_id long, n int, pos int"),
+        .applyInArrow(_shared_only, "token long, class_id long, n int, pos int")
+        .withColumn("before", F.row_number().over(Window.partitionBy("class_id").orderBy("pos")) - 1),
         "jaccard-prefixes",
     )
 
