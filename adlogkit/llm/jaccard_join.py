@@ -350,12 +350,14 @@ def _labelled(entries: DataFrame, links: DataFrame | None) -> DataFrame:
 def _star_pairs(entries: DataFrame, t: Fraction) -> DataFrame:
     """At most one pair per class, to merge large groups before pairs are listed.
 
-    For each n-gram, one member of every group meets one member of the first
-    group; each keeps the partner that it meets most often, if that is at least
-    a quarter as often as a link would need.
+    For each n-gram, one member of every group meets the hub: the class with
+    the fewest n-grams of its own before it, which among edited copies is the
+    text they were made from.  Each keeps the partner that it meets most often,
+    if that is at least a quarter as often as a link would need.
     """
-    members = entries.groupBy("token", "grp").agg(F.min(F.struct("class_id", "n", "pos", "before")).alias("b"))
-    first = members.groupBy("token").agg(F.min(F.struct("grp", "b")).alias("_first")).select(
+    own = (F.col("pos") - F.col("before")).alias("own")
+    members = entries.groupBy("token", "grp").agg(F.min(F.struct(own, "class_id", "n", "pos", "before")).alias("b"))
+    first = members.groupBy("token").agg(F.min(F.struct("b", "grp")).alias("_first")).select(
         "token", F.col("_first.grp").alias("_grp"), F.col("_first.b").alias("a")
     )
     met = members.join(first, "token").where((F.col("grp") != F.col("_grp")) & _may_reach(t, "a", "b"))
