@@ -241,18 +241,29 @@ def _ordered(a: str, b: str) -> list:
     return [low["class_id"].alias("src"), high["class_id"].alias("dst"), low["n"].alias("n_src"), high["n"].alias("n_dst")]
 
 
-def _may_reach(t: Fraction, a: str, b: str):
-    """Length and positional filter for entries a and b of one n-gram, as a condition.
+def _one(entry: str) -> tuple:
+    """(smallest size, largest size, n-grams before, n-grams from here on) of one class."""
+    n = F.col(f"{entry}.n")
+    return n, n, F.col(f"{entry}.before"), n - F.col(f"{entry}.pos")
+
+
+def _group(bounds: str) -> tuple:
+    """The same of a whole group, each from the most favourable member."""
+    return tuple(F.col(f"{bounds}.{c}") for c in ("least", "most", "before", "after"))
+
+
+def _may_reach(t: Fraction, a: tuple, b: tuple):
+    """Length and positional filter for two sides that share an n-gram, as a condition.
 
     Of the n-grams before this one only those that any other class has too can
     be in common, so ``before`` counts these alone.
     """
-    n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
-    best = F.least(f"{a}.before", f"{b}.before") + F.least(n_a - F.col(f"{a}.pos"), n_b - F.col(f"{b}.pos"))
+    (least_a, most_a, before_a, after_a), (least_b, most_b, before_b, after_b) = a, b
     up, down = t.numerator, t.denominator
+    best = F.least(before_a, before_b) + F.least(after_a, after_b)
     return (
-        (down * F.least(n_a, n_b) >= up * F.greatest(n_a, n_b))
-        & ((up + down) * best >= up * (n_a + n_b))
+        (down * F.least(most_a, most_b) >= up * F.greatest(least_a, least_b))
+        & ((up + down) * best >= up * (least_a + least_b))
     )
 
 
@@ -360,7 +371,7 @@ def _star_pairs(entries: DataFrame, t: Fraction) -> DataFrame:
     first = members.groupBy("token").agg(F.min(F.struct("b", "grp")).alias("_first")).select(
         "token", F.col("_first.grp").alias("_grp"), F.col("_first.b").alias("a")
     )
-    met = members.join(first, "token").where((F.col("grp") != F.col("_grp")) & _may_reach(t, "a", "b"))
+    met = members.join(first, "token").where((F.col("grp") != F.col("_grp")) & _may_reach(t, _one("a"), _one("b")))
     met = met.groupBy(F.struct("a.class_id", "a.n").alias("a"), F.struct("b.class_id", "b.n").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
     best = met.groupBy("b").agg(F.max(F.struct("shared", "a")).alias("_best")).select("b", "_best.a", "_best.shared")
     needed = float(2 * t / (1 + t) - t) / 4
@@ -369,27 +380,24 @@ def _star_pairs(entries: DataFrame, t: Fraction) -> DataFrame:
 
 def _cross_pairs(entries: DataFrame, t: Fraction) -> DataFrame:
     """Every pair of classes of different groups that shares a prefix n-gram and passes the filters."""
-    up, down = t.numerator, t.denominator
     groups = entries.groupBy("token", "grp").agg(
-        F.min("n").alias("least"),
-        F.max("n").alias("most"),
-        F.max("before").alias("before"),
-        F.max(F.col("n") - F.col("pos")).alias("after"),
+        F.struct(
+            F.min("n").alias("least"),
+            F.max("n").alias("most"),
+            F.max("before").alias("before"),
+            F.max(F.col("n") - F.col("pos")).alias("after"),
+        ).alias("all")
     )
-    best = F.least("a.before", "b.before") + F.least("a.after", "b.after")
-    # The filters of single classes, with the most favourable member of each group.
-    meeting = (
-        groups.alias("a").join(groups.alias("b"), "token")
-        .where(F.col("a.grp") < F.col("b.grp"))
-        .where(down * F.least("a.most", "b.most") >= up * F.greatest("a.least", "b.least"))
-        .where((up + down) * best >= up * (F.col("a.least") + F.col("b.least")))
-        .select("token", F.col("a.grp").alias("grp_a"), F.col("b.grp").alias("grp_b"))
+    a, b = (groups.select("token", F.col("grp").alias(f"grp_{x}"), F.col("all").alias(f"all_{x}")) for x in "ab")
+    meeting = a.join(b, "token").where((F.col("grp_a") < F.col("grp_b")) & _may_reach(t, _group("all_a"), _group("all_b")))
+    a, b = (
+        entries.select("token", F.col("grp").alias(f"grp_{x}"), F.struct("class_id", "n", "pos", "before").alias(x))
+        for x in "ab"
     )
-    a = entries.select("token", F.col("grp").alias("grp_a"), F.struct("class_id", "n", "pos", "before").alias("a"))
-    b = entries.select("token", F.col("grp").alias("grp_b"), F.struct("class_id", "n", "pos", "before").alias("b"))
+    # Only members that may reach the other group come along.
     pairs = (
-        meeting.join(a, ["token", "grp_a"]).join(b, ["token", "grp_b"])
-        .where(_may_reach(t, "a", "b"))
+        meeting.join(a, ["token", "grp_a"]).where(_may_reach(t, _one("a"), _group("all_b")))
+        .join(b, ["token", "grp_b"]).where(_may_reach(t, _one("a"), _one("b")))
     )
     return _share_enough(pairs.select(*_ordered("a", "b")), t)
 
