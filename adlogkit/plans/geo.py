@@ -1,9 +1,8 @@
 """Geohash cells of ad events, business areas from stored geocoder replies.
 
-Reverse-geocoder replies are JSON text.  They are parsed natively with
-``from_json``: ``status`` as text (it arrives as "1" or 1) and the arrays as
-``array<string>``, so an item that is not an object stays visible as text and
-is skipped, instead of turning the whole array NULL.
+Reverse-geocoder replies are JSON text.  ``status`` is read as text (it arrives
+as "1" or 1) and everything else as a variant, which keeps each item's own type:
+items that are not objects, or whose field is not a string, are skipped.
 """
 
 from __future__ import annotations
@@ -17,10 +16,6 @@ from adlogkit.operators.relational import row_index
 from adlogkit.session import scratch_path
 from adlogkit.sources.tables import read_table
 
-REPLY_SCHEMA = (
-    "struct<status:string,regeocode:struct<"
-    "addressComponent:struct<businessAreas:array<string>>,pois:array<string>>>"
-)
 CELL_PRECISION = 6
 
 
@@ -65,27 +60,34 @@ def geohash_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return geohash_cells(read_table(spark, data_dir, "ad_log", "long", "lat"))
 
 
-def _valid_status(reply: Column) -> Column:
-    status = reply["status"]
+def _parsed(body: Column) -> Column:
+    """The reply as a variant, NULL unless the whole text is one JSON value.
+
+    The parser ignores text after the first value, so the body is parsed as the
+    first of two array items: the second one is only found where the body ends.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
+    whole = (F.try_variant_get(pair, "$[1]", "int") == 0) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+
+def _valid_status(body: Column) -> Column:
+    status = F.from_json(body, "struct<status:string>")["status"]
     return status.rlike(r"^-?[0-9]+\z") & (status.try_cast("decimal(38,0)") != 0)
 
 
-def _object_field(items: Column, field: str) -> Column:
-    """The string ``field`` of every item that is a JSON object having it as a string."""
-    objects = F.filter(
-        items,
-        lambda s: s.rlike(r"^\s*\{") & s.rlike(f'"{field}"\\s*:\\s*"'),
-    )
-    values = F.transform(objects, lambda s: F.from_json(s, f"struct<{field}:string>")[field])
-    return F.filter(values, lambda v: v.isNotNull())
+def _object_field(body: Column, path: str, field: str) -> Column:
+    """The string ``field`` of every item at ``path`` that is a JSON object having it as a string."""
+    items = F.try_variant_get(_parsed(body), path, "array<variant>")
+    values = F.transform(items, lambda item: F.try_variant_get(item, f"$.{field}", "variant"))
+    texts = F.filter(values, lambda v: F.schema_of_variant(v) == "STRING")
+    return F.transform(texts, lambda v: F.try_variant_get(v, "$", "string"))
 
 
 def reply_areas(body: Column) -> Column:
     """array<string> of business-area names of one reply; empty when invalid."""
-    reply = F.from_json(body, REPLY_SCHEMA)
-    items = reply["regeocode"]["addressComponent"]["businessAreas"]
-    names = _object_field(items, "name")
-    return F.when(_valid_status(reply) & items.isNotNull(), names).otherwise(
+    names = _object_field(body, "$.regeocode.addressComponent.businessAreas", "name")
+    return F.when(_valid_status(body) & names.isNotNull(), names).otherwise(
         F.array().cast("array<string>")
     )
 
@@ -98,10 +100,10 @@ def business_areas_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poi_type_tags(replies: DataFrame) -> DataFrame:
     """[reply_id, tag, weight]: one row per ';'-separated part of every POI type."""
-    reply = F.from_json(F.col("body"), REPLY_SCHEMA)
-    types = _object_field(reply["regeocode"]["pois"], "type")
-    valid = replies.where(_valid_status(reply)).select("reply_id", types.alias("_types"))
-    parts = valid.select("reply_id", F.explode("_types").alias("_type")).select(
+    types = _object_field(F.col("body"), "$.regeocode.pois", "type")
+    valid = replies.where(_valid_status(F.col("body"))).select("reply_id", types.alias("_types"))
+    # An empty type has only an empty part, which is dropped like any at the end.
+    parts = valid.select("reply_id", F.explode("_types").alias("_type")).where("_type <> ''").select(
         "reply_id", F.explode(split_drop_trailing("_type", ";")).alias("tag")
     )
     return parts.withColumn("weight", F.lit(1))

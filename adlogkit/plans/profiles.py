@@ -8,12 +8,16 @@ summed per first id before they meet the (much smaller) id-to-user table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlogkit.functions.ids import ID_COLUMNS, ID_PREFIXES, NO_USER_ID, prefixed_ids, primary_user_id
 from adlogkit.functions.timefmt import parse_datetime
 from adlogkit.operators.graph import connected_components
+from adlogkit.plans.geo import business_cache_refresh_job, tag_business_area
 from adlogkit.plans.tags import TAG_INPUT_COLUMNS, event_tags
 from adlogkit.session import scratch_path, stage, use_utc
 from adlogkit.sources.tables import read_table
@@ -94,8 +98,6 @@ def user_profiles(
     identities = stage(resolve_identities(events, scope), "identities")
     tags = event_tags(spark, data_dir, events, [*keys, "first_id"])
     if area_cache is not None:
-        from adlogkit.plans.geo import tag_business_area
-
         tags = tags.unionByName(tag_business_area(events, area_cache, [*keys, "first_id"]))
     per_first = tags.groupBy(*keys, "first_id", "tag").agg(F.sum("weight").alias("weight"))
     owners = identities.select(*keys, F.col("device_id").alias("first_id"), "user_id")
@@ -128,14 +130,15 @@ def identity_resolution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_identities(events)
 
 
-def store_profiles(profiles: DataFrame, path: str, staged: bool = False) -> None:
+def store_profiles(profiles: DataFrame, path: str, staged: bool = False, days: Sequence[date] = ()) -> None:
     """Write profiles into a table partitioned by ``day``, replacing only their days.
 
     The new rows are first staged as their own table, so the replacement reads
     no part of the target and a failure before the swap leaves it untouched;
     dynamic partition overwrite then replaces exactly the staged days.  Rows
     are spread by (day, user) so that one day is written by many tasks.
-    ``staged`` says the input is already such a written table.
+    ``staged`` says the input is already such a written table.  ``days`` names
+    days that are replaced even where the profiles have no row for them.
     """
     rows = profiles.select("day", "user_id", "tag", "weight")
     if not staged:
@@ -147,6 +150,10 @@ def store_profiles(profiles: DataFrame, path: str, staged: bool = False) -> None
         .partitionBy("day")
         .parquet(path)
     )
+    if days:
+        filled = {r.day for r in rows.where(F.col("day").isin(*days)).select("day").distinct().collect()}
+        for day in sorted(set(days) - filled):
+            rows.drop("day").limit(0).write.mode("overwrite").parquet(f"{path}/day={day.isoformat()}")
 
 
 def daily_profiles(spark: SparkSession, data_dir: str, adlog: DataFrame) -> DataFrame:
@@ -162,7 +169,18 @@ def daily_profiles(spark: SparkSession, data_dir: str, adlog: DataFrame) -> Data
 def user_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles over all events, also stored in the profile table under the latest day."""
     use_utc(spark)
-    profiles = user_profiles(spark, data_dir, _adlog(spark, data_dir))
+    return _stored_under_latest_day(spark, data_dir, user_profiles(spark, data_dir, _adlog(spark, data_dir)))
+
+
+def user_profiles_with_business_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles over all events with the business areas they took place in, stored likewise."""
+    use_utc(spark)
+    areas = business_cache_refresh_job(spark, data_dir)
+    adlog = _adlog(spark, data_dir, "long", "lat")
+    return _stored_under_latest_day(spark, data_dir, user_profiles(spark, data_dir, adlog, area_cache=areas))
+
+
+def _stored_under_latest_day(spark: SparkSession, data_dir: str, profiles: DataFrame) -> DataFrame:
     latest = _latest_day(read_table(spark, data_dir, "ad_log", "requestdate"))
     result = stage(profiles.withColumn("day", F.lit(latest).cast("date")), "user-profiles")
     if latest is not None:
@@ -184,7 +202,7 @@ def profile_store_day_upsert_job(spark: SparkSession, data_dir: str) -> DataFram
     last_day = _latest_day(adlog)
     if last_day is not None:
         one_day = adlog.where(F.to_date(parse_datetime("requestdate")) == F.lit(last_day))
-        store_profiles(daily_profiles(spark, data_dir, one_day), target)
+        store_profiles(daily_profiles(spark, data_dir, one_day), target, days=[last_day])
     return spark.read.parquet(target).select("day", "user_id", "tag", "weight")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,11 +24,6 @@ def write_text_report(lines: DataFrame, path: str, mode: str = "errorifexists")
     lines.select(F.col(lines.columns[0]).alias("value")).write.mode(mode).text(path)
 
 
-# Read-side NULL marker: an unquoted empty field is NULL, a quoted one ("")
-# is the empty string.  Only a field holding exactly this text would be misread.
-_CSV_NULL_MARKER = "\u0000"
-
-
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Headerless CSV: NULL is an empty field, the empty string is quoted ("")."""
     (
@@ -41,13 +38,19 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read headerless CSV with a declared schema, keeping NULL and "" apart."""
+    """Read headerless CSV with a declared schema, keeping NULL and "" apart.
+
+    An unquoted empty field is NULL and a quoted one is the empty string.  The
+    reader needs some text that stands for NULL, so each read draws its own,
+    which no field holds.
+    """
     return (
         spark.read.schema(schema)
         .option("header", "false")
         .option("escape", '"')
         .option("multiLine", "true")
-        .option("nullValue", _CSV_NULL_MARKER)
+        .option("lineSep", "\n")
+        .option("nullValue", uuid.uuid4().hex)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "FAILFAST")

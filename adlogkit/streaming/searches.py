@@ -73,14 +73,15 @@ def parse_fields(fields: Column) -> list[Column]:
     ]
 
 
-def parse_searches(records: DataFrame, separator: str = "\t") -> DataFrame:
+def parse_searches(records: DataFrame, separator: str = "\t", fields: int = -1) -> DataFrame:
     """[topic, kpartition, offset, ts, user_id, word, day] of well-formed records.
 
     Values split on each separator keeping empty fields; records with fewer
     than three fields, a time that does not parse or a blank word are dropped.
+    With a number of ``fields``, the last one is the rest of the value.
     """
-    fields = F.split(F.col("value"), separator, -1)
-    parsed = records.select("topic", "kpartition", "offset", F.size(fields).alias("_n"), *parse_fields(fields))
+    parts = F.split(F.col("value"), separator, fields)
+    parsed = records.select("topic", "kpartition", "offset", F.size(parts).alias("_n"), *parse_fields(parts))
     good = parsed.where((F.col("_n") >= 3) & F.col("ts").isNotNull() & ~is_blank("word"))
     return good.select(*PARSED_COLUMNS[:-1], day_key("ts").alias("day"))
 
@@ -159,6 +160,17 @@ def stream_running_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_running_counts(spark, f"{base}/out")
 
 
+#: How long after its end a day still takes searches in the bounded running counts.
+DAY_LATENESS = "2 days"
+
+
+def stream_running_counts_watermarked_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running searches per day and word whose state forgets a day once it is closed."""
+    base = scratch_path(spark, "search-counts-closing")
+    write_running_counts(_search_source(spark, data_dir), f"{base}/out", f"{base}/checkpoint", DAY_LATENESS)
+    return read_running_counts(spark, f"{base}/out")
+
+
 def _ranked(batch: DataFrame, order: list[Column], cols: list[str]) -> DataFrame:
     # The input holds at most k rows more than the batch's updated keys.
     return batch.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *cols)
@@ -178,15 +190,19 @@ def _previous_top(spark: SparkSession, sink: str, batch_id: int, cols: list[str]
     return earlier.where(F.col("batch") == last).select(*cols)
 
 
-def _publish_top_k(counts: DataFrame, keys: list[str], order: list[Column], k: int, sink: str, checkpoint: str) -> None:
+def _publish_top_k(
+    counts: DataFrame, order: list[Column], k: int, sink: str, checkpoint: str, current: Column | None = None
+) -> None:
     """Keep counts in state (update mode) and publish the top k after each batch.
 
     Counts only grow, so a key can enter the top k only in a batch that
     updates it: the new top k is the top k of the previous one together with
     the batch's updated keys.  Each batch therefore touches its own updates
     and k published rows, never the whole state.  A replayed batch rebuilds
-    the same table from the same previous one.
+    the same table from the same previous one.  Of the previous table only rows
+    that meet ``current`` stay, so that a report on today starts anew at midnight.
     """
+    keys = ["day", "word"]
     cols = [*keys, "n"]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -194,6 +210,8 @@ def _publish_top_k(counts: DataFrame, keys: list[str], order: list[Column], k: i
         candidates = batch.select(*cols)
         previous = _previous_top(spark, sink, batch_id, cols)
         if previous is not None:
+            if current is not None:
+                previous = previous.where(current)
             candidates = candidates.unionByName(previous).groupBy(*keys).agg(F.max("n").alias("n"))
         top = candidates.orderBy(*order).limit(k)
         _ranked(top, order, cols).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
@@ -210,16 +228,12 @@ def write_top_searches(
     again in every batch.
     """
     searches = parse_searches(records)
-    if day == "today":
-        searches = searches.where(F.col("day") == F.date_format(F.current_date(), "yyyyMMdd"))
-    elif day is not None:
-        searches = searches.where(F.col("day") == F.lit(day))
-    counts = running_counts(searches)
-    if day is None:
-        _publish_top_k(counts, ["day", "word"], [F.desc("n"), F.asc("day"), F.asc("word")], k, sink, checkpoint)
-    else:
-        counts = counts.select("word", "n")
-        _publish_top_k(counts, ["word"], [F.desc("n"), F.asc("word")], k, sink, checkpoint)
+    current = None
+    if day is not None:
+        current = F.col("day") == (F.date_format(F.current_date(), "yyyyMMdd") if day == "today" else F.lit(day))
+        searches = searches.where(current)
+    order = [F.desc("n"), F.asc("day"), F.asc("word")]
+    _publish_top_k(running_counts(searches), order, k, sink, checkpoint, current)
 
 
 def read_latest_top(spark: SparkSession, sink: str) -> DataFrame:
@@ -285,12 +299,12 @@ def line_records(lines: DataFrame) -> DataFrame:
 
 
 def line_stream_top_words(lines: DataFrame, day: str, sink: str, checkpoint: str, k: int = 10) -> None:
-    """Top k words of one day over a stream of space-separated text lines."""
-    searches = parse_searches(line_records(lines), separator=" ").where(F.col("day") == F.lit(day))
-    counts = running_counts(searches).select("word", "n")
-    _publish_top_k(counts, ["word"], [F.desc("n"), F.asc("word")], k, sink, checkpoint)
-
+    """Top k words of one day over a stream of text lines: time, user and query, a space apart.
 
+    The query is the rest of its line, so it may hold spaces itself.
+    """
+    searches = parse_searches(line_records(lines), separator=" ", fields=3).where(F.col("day") == F.lit(day))
+    _publish_top_k(running_counts(searches), [F.desc("n"), F.asc("word")], k, sink, checkpoint)
 
 _PARSED_SQL = """
 WITH p AS (SELECT topic, kpartition, "offset", string_split(value, chr(9)) AS f FROM search_log),

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+from datetime import date
 
+from pyspark.sql import functions as F
 
 from adlogkit.operators.aggregates import approx_mean, describe_columns, seeded_fold_global
 from adlogkit.operators.graph import connected_components
 from adlogkit.operators.relational import row_index, sample_exact
 from adlogkit.plans.clicks import top_ads
 from adlogkit.plans.funnel import STRICT, funnel_report
+from adlogkit.plans.geo import poi_type_tags, reply_areas
 from adlogkit.plans.payments import weekly_avg_close
+from adlogkit.plans.profiles import store_profiles
 from adlogkit.plans.tags import apply_taggers, keyword_tags
 from adlogkit.plans.towers import dwell_time
 from adlogkit.plans.words import document_lines, word_count
+from adlogkit.sources.writers import csv_roundtrip
 from test_jobs import FUNNEL_SCHEMA
 
 
@@ -51,3 +56,46 @@ def test_keyword_length_counts_characters_not_code_units(spark):
     df = spark.createDataFrame([("e", "\U0001F600\U0001F600\U0001F600|ab|\U0001F600\U0001F600")], "sessionid string, keywords string")
     got = [r["tag"] for r in apply_taggers(df, [keyword_tags()], ["sessionid"], None).collect()]
     assert got == ["K\U0001F600\U0001F600\U0001F600"]
+
+
+def test_geocoder_replies_are_read_by_type(spark):
+    # Made-up replies.
+    def area(item, status='"1"', tail=""):
+        return f'{{"status":{status},"regeocode":{{"addressComponent":{{"businessAreas":[{item}]}}}}}}{tail}'
+
+    cases = [
+        (area('{"name":"a"},{"name":"b"}'), ["a", "b"]),
+        (area('{"name":5,"x":{"name":"inner"}}'), []),
+        (area('"{\\"name\\":\\"text\\"}",{"name":"a"},null,[]'), ["a"]),
+        (area('{"name":"a"}', tail=" more"), []),
+        (area('{"name":"a"}', tail="}"), []),
+        (area('{"name":"a"}', tail="]"), []),
+        (area('{"name":"a"}', tail=" \n"), ["a"]),
+        (area('{"name":"a"}', status="0"), []),
+        (area('{"name":"a"}', status="1"), ["a"]),
+        (None, []),
+        ("", []),
+    ]
+    rows = spark.createDataFrame([(i, body) for i, (body, _) in enumerate(cases)], "reply_id long, body string")
+    got = rows.select("reply_id", reply_areas(F.col("body"))).orderBy("reply_id").collect()
+    assert [r[1] for r in got] == [want for _, want in cases]
+    pois = '{"status":1,"regeocode":{"pois":[{"type":""},{"type":"x;;y;;"},{"type":7}]}}'
+    tags = poi_type_tags(spark.createDataFrame([(1, pois)], "reply_id long, body string"))
+    assert [r.tag for r in tags.collect()] == ["x", "", "y"]
+
+
+def test_csv_keeps_control_characters(spark, tmp_path):
+    texts = ["a\rb", "a\nb", "a\r\nb", "\u0000", "", None, ' "q", ']
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(texts)], "i int, x string")
+    got = csv_roundtrip(df, str(tmp_path / "csv"), df.schema).orderBy("i").collect()
+    assert [r.x for r in got] == texts
+
+
+def test_a_rerun_without_rows_empties_its_day(spark, tmp_path):
+    first, second = date(2026, 3, 3), date(2026, 3, 4)
+    rows = [(first, "u", "t", 1), (second, "u", "t", 1)]
+    df = spark.createDataFrame(rows, "day date, user_id string, tag string, weight long")
+    path = str(tmp_path / "profiles")
+    store_profiles(df, path)
+    store_profiles(df.limit(0), path, days=[second])
+    assert [r.day for r in spark.read.parquet(path).collect()] == [first]

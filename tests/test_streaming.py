@@ -82,7 +82,18 @@ def test_top_searches_for_a_day_and_overall(spark):
     assert top == [(1, "20260303", "apple", 2), (2, "20260303", "pear", 2)]
     source = spark.readStream.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true").parquet(landing)
     write_top_searches(source, f"{base}/day", f"{base}/ck2", k=10, day="20260304")
-    assert [tuple(r) for r in read_latest_top(spark, f"{base}/day").collect()] == [(1, "apple", 1)]
+    assert [tuple(r) for r in read_latest_top(spark, f"{base}/day").collect()] == [(1, "20260304", "apple", 1)]
+
+
+def test_top_searches_of_today_start_anew_at_midnight(spark):
+    base = tempfile.mkdtemp(prefix="adlogkit-stream-")
+    # Made-up table published before midnight, then one search of today.
+    spark.createDataFrame([(1, "20200101", "old", 9)], "rank int, day string, word string, n long").write.parquet(f"{base}/top/batch=-1")
+    today = spark.range(1).select(F.date_format(F.current_date(), "yyyyMMdd")).first()[0]
+    row = ("searches", 0, 0, None, f"{today}000000\tu1\tnew")
+    spark.createDataFrame([row], TOPIC_SCHEMA).write.parquet(f"{base}/in")
+    write_top_searches(stored_topic_stream(spark, f"{base}/in"), f"{base}/top", f"{base}/ck", day="today")
+    assert [tuple(r) for r in read_latest_top(spark, f"{base}/top").collect()] == [(1, today, "new", 1)]
 
 
 def test_parsed_sink_is_exactly_once_and_matches_batch_parsers(spark):
