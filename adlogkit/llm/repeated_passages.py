@@ -14,6 +14,11 @@ an anchor, the place in it whose hash is smallest; equal windows have equal
 anchors.  Neighbouring windows with one anchor form a segment.  Segments whose
 anchor occurs once in the corpus are done with; equal segments are one; the
 rest is dealt out by anchor, so no suffix leaves its task.
+
+A passage in very many texts gives one anchor more segments than a task should
+hold.  Those are split: windows that are equal have the anchor at the same place,
+so windows are grouped by that place, in ever narrower ranges, and by all the text
+that the windows of a range share.  A range of one place leaves equal windows only.
 """
 
 from __future__ import annotations
@@ -36,6 +41,11 @@ MIN_BYTES = 400
 SYMBOLS = 4
 #: Text in one merge, and in one shard of it.
 PART_BYTES, SHARD_BYTES = 1 << 19, 1 << 17
+#: Different segments of one anchor, in bytes, from which they are split.
+ANCHOR_BYTES = 1 << 20
+#: Places in one merge, as many as 24 bits can number.
+MAX_PLACES = 1 << 24
+_SEGMENT = ["anchor", "content", "text_key", "start", "length", "ahead"]
 #: Texts whose segments a task remembers having sent, so that copies are sent once.
 _SEEN = 1_000_000
 
@@ -63,7 +73,7 @@ def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def segments(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-    """(anchor, text number, start in the text, bytes, content hash) of all segments.
+    """(anchor, text number, start in the text, bytes, content hash, bytes before the anchor) of all segments.
 
     Anchors are strings of a third of the window: long enough to be rare, short
     enough to be shared by many neighbouring windows.
@@ -71,7 +81,7 @@ def segments(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarr
     gram = max(1, size // 3)
     none = np.zeros(0, np.int64)
     if data.size < size:
-        return none, none, none, none, none
+        return none, none, none, none, none, none
     sums, down = _prefix_sums(data)
     grams = textops.mix((sums[gram:] - sums[:-gram]) * down[: data.size - gram + 1])
     order = (grams & ~_PLACE_BITS) | np.arange(grams.size, dtype=np.uint64)
@@ -83,8 +93,30 @@ def segments(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarr
     start = np.flatnonzero(begins)
     length = np.diff(np.append(start, anchor.size)) - 1 + size
     start, length = start[inside[start]], length[inside[start]]
-    content = textops.mix((sums[start + length] - sums[start]) * down[start] + length.astype(np.uint64))
-    return grams[anchor[start]].view(np.int64), text[start], start - offsets[text[start]], length, content.view(np.int64)
+    content = _content(sums, down, start, length)
+    return grams[anchor[start]].view(np.int64), text[start], start - offsets[text[start]], length, content, anchor[start] - start
+
+
+def _content(sums: np.ndarray, down: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    return textops.mix((sums[start + length] - sums[start]) * down[start] + length.astype(np.uint64)).view(np.int64)
+
+
+def split_segments(data: np.ndarray, start: np.ndarray, length: np.ndarray, ahead: np.ndarray, size: int, width: int) -> tuple[np.ndarray, ...]:
+    """(key, content hash, start, bytes, bytes before the anchor) of the parts of a text's segments.
+
+    A part has the windows that begin ``width * k`` to ``width * (k + 1) - 1``
+    bytes before the anchor; its key is the text that such windows share.
+    """
+    sums, down = _prefix_sums(data)
+    least = ahead - (length - size)  # bytes before the anchor in the last window
+    parts = ahead // width - least // width + 1
+    row = np.repeat(np.arange(start.size), parts)
+    cell = (ahead // width)[row] - (np.arange(row.size) - np.repeat(np.cumsum(parts) - parts, parts))
+    place = (start + ahead)[row]
+    most = np.minimum(ahead[row], cell * width + width - 1)
+    begin, span = place - most, most - np.maximum(least[row], cell * width) + size
+    key = _content(sums, down, place - cell * width, np.full(row.size, size - width + 1))
+    return key, _content(sums, down, begin, span), begin, span, most
 
 
 def _find_segments(size: int):
@@ -99,11 +131,22 @@ def _find_segments(size: int):
                     seen.add(key)
             keys, column = keys[fresh], batch.column(1).filter(pa.array(fresh))
             for row, data, offsets in textops.slices(column, 1 << 20):
-                anchor, text, start, length, content = segments(data, offsets, size)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (anchor, content, keys[row + text], start, length)],
-                    ["anchor", "content", "text_key", "start", "length"],
-                )
+                anchor, text, start, length, content, ahead = segments(data, offsets, size)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor, content, keys[row + text], start, length, ahead)], _SEGMENT)
+
+    return run
+
+
+def _split_crowded(size: int, width: int):
+    """Parts of the wanted segments of each text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            for key, packed, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
+                data = np.frombuffer(unpack(packed.as_buffer()), np.uint8)
+                start, length, ahead = (wanted.values.field(k).to_numpy() for k in range(3))
+                anchor, content, start, length, ahead = split_segments(data, start, length, ahead, size, width)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor, content, np.full(start.size, key), start, length, ahead)], _SEGMENT)
 
     return run
 
@@ -142,6 +185,8 @@ def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _sorted_places(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places in the order of their keys (of at most 40 bits), and where keys change."""
+    if key.size > MAX_PLACES:
+        raise ValueError(f"{key.size} places in one merge; at most {MAX_PLACES} can be told apart")
     both = np.sort((key.astype(np.uint64) << np.uint64(24)) | np.arange(key.size, dtype=np.uint64))
     change = np.ones(key.size, bool)
     change[1:] = (both[1:] >> np.uint64(24)) != (both[:-1] >> np.uint64(24))
@@ -283,6 +328,16 @@ def _remove(size: int):
     return run
 
 
+def _kinds(found: DataFrame) -> DataFrame:
+    """The different segments of every anchor that occurs more than once."""
+    common = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    return stage(
+        found.join(common, "anchor", "left_semi").groupBy("anchor", "content")
+        .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("text_key", "start", "length")).alias("at")),
+        "passage-kinds",
+    )
+
+
 def remove_repeats(docs: DataFrame, size: int = MIN_BYTES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """[doc_id, n_bytes, n_removed, n_spans, kept]: one row per input row.
 
@@ -297,25 +352,37 @@ def remove_repeats(docs: DataFrame, size: int = MIN_BYTES, id_col: str = "doc_id
     d = docs.select(
         F.col(id_col).alias("doc_id"), F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("text_key"), F.col(text_col).alias("text")
     )
-    found = stage(
-        d.where(F.octet_length("text") >= size).select("text_key", "text")
-        .mapInArrow(_find_segments(size), "anchor long, content long, text_key long, start long, length long"),
-        "passage-segments",
-    )
-    common = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    kinds = stage(
-        found.join(common, "anchor", "left_semi").groupBy("anchor", "content")
-        .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("text_key", "start", "length")).alias("at")),
-        "passage-kinds",
+    id_type = d.schema["doc_id"].dataType.simpleString()
+    packed = d.select("doc_id", "text_key", "text").mapInArrow(_packed_texts, f"doc_id {id_type}, text_key long, text binary")
+    columns = ", ".join(f"{c} long" for c in _SEGMENT)
+    found = latest = stage(
+        d.where(F.octet_length("text") >= size).select("text_key", "text").mapInArrow(_find_segments(size), columns), "passage-segments"
     )
+    kinds = fresh = _kinds(found)
+    width = max(1, size // 8)
+    while True:
+        crowded = stage(
+            fresh.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.sum("at.length").alias("bytes"))
+            .where((F.col("n") > 1) & (F.col("bytes") > ANCHOR_BYTES)).select("anchor"),
+            "passage-crowded",
+        )
+        if crowded.isEmpty():
+            break
+        split = latest.join(crowded, "anchor", "left_semi").groupBy("text_key").agg(F.collect_set(F.struct("start", "length", "ahead")).alias("wanted"))
+        latest = stage(
+            packed.select("text_key", "text").join(split, "text_key").dropDuplicates(["text_key"]).select("text_key", "text", "wanted")
+            .mapInArrow(_split_crowded(size, width), columns),
+            "passage-segments",
+        )
+        fresh = _kinds(latest)
+        kinds, found = kinds.join(crowded, "anchor", "left_anti").unionByName(fresh), found.unionByName(latest)
+        width = max(1, width // 4)
     mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     compared = kinds.join(mixed, "anchor", "left_semi")
     parts = max(1, (compared.agg(F.sum("at.length")).first()[0] or 0) // PART_BYTES)
     wanted = compared.groupBy("at.text_key").agg(F.collect_list(F.struct(
         F.pmod(F.xxhash64("anchor"), F.lit(parts)).alias("part"), "content", "copies", "at.start", "at.length"
     )).alias("wanted"))
-    id_type = d.schema["doc_id"].dataType.simpleString()
-    packed = d.select("doc_id", "text_key", "text").mapInArrow(_packed_texts, f"doc_id {id_type}, text_key long, text binary")
     windows = (
         packed.select("text_key", "text").join(wanted, "text_key").dropDuplicates(["text_key"]).select("text", "wanted")
         .mapInArrow(_cut_segments, "part long, segments binary, bytes binary")

@@ -137,6 +137,35 @@ def test_repeats_are_removed_byte_by_byte(spark, seed):
     assert sorted((*r[:4], bytes(r[4])) for r in got) == want
 
 
+def test_a_passage_in_very_many_texts_is_dealt_to_many_merges(spark, monkeypatch):
+    rng, size = random.Random(9), 40
+    shared = "".join(rng.choice("abcdefgh") for _ in range(39))
+    # The shared text alone is too short; with "x" behind it, it is a repeat.
+    texts = [f"{''.join(rng.choice('ijklmnop') for _ in range(45))}{shared}{'x' if k % 10 == 0 else chr(0x4E00 + k)}{k:050d}" for k in range(400)]
+    data = [t.encode() for t in texts]
+    times = {}
+    for d in data:
+        for i in range(len(d) - size + 1):
+            times[d[i : i + size]] = times.get(d[i : i + size], 0) + 1
+    want = []
+    for k, d in enumerate(data):
+        gone = {j for i in range(len(d) - size + 1) if times[d[i : i + size]] > 1 for j in range(i, i + size)}
+        want.append((k, bytes(b for i, b in enumerate(d) if i not in gone)))
+    monkeypatch.setattr(repeated_passages, "ANCHOR_BYTES", 2000, raising=False)
+    monkeypatch.setattr(repeated_passages, "PART_BYTES", 2000)
+
+    def small_merges(size, make=repeated_passages._merge_part):
+        def run(table):
+            assert sum(np.frombuffer(m, "<i8").reshape(-1, 3)[:, 2].sum() for m in table.column("segments").to_pylist()) < 12000
+            return make(size)(table)
+
+        return run
+
+    monkeypatch.setattr(repeated_passages, "_merge_part", small_merges)
+    got = repeated_passages.remove_repeats(docs_of(spark, texts), size).collect()
+    assert sorted((r.doc_id, bytes(r.kept)) for r in got) == want
+
+
 def test_archives_round_trip(spark):
     same = "<p>é</p>" * 200
     pages = [(1, "http://www.b.org/x?q=1", same), (2, None, None), (5, "https://a.com/", same), (3, "http://a.com/\r\nevil: 1", "WARC/1.1\r\n\r\n"), (None, "http://a.com", same), (5, "https://a.com/", same)]
