@@ -4,8 +4,9 @@ Assignments of passwords and tokens, cloud access keys and long hexadecimal
 strings are found by pattern.  Further strings are found by a battery of
 randomness tests on every unbroken string of 20 or more key characters:
 
-* the encoding is inferred from the characters (hexadecimal, base32, letters
-  and digits, base64) and its alphabet tested for uniform use (chi-squared);
+* the encoding is inferred from the characters (hexadecimal, also in groups with
+  hyphens, base32, or the classes of characters that occur) and its alphabet
+  tested for uniform use (chi-squared);
 * neighbouring characters must be uncorrelated (lag-one serial correlation);
 * the number of runs of one character class must be far above that of words,
   names and paths, where classes seldom change; this test gives the p-value.
@@ -65,8 +66,12 @@ def _located(text: str, pattern: str, found: str) -> str:
 
 
 #: Size of the alphabet that the string s seems to be written in.
-_ALPHABET = """CASE WHEN s RLIKE '^([0-9a-f]+|[0-9A-F]+)$' THEN 16 WHEN s RLIKE '^[A-Z2-7]+$' THEN 32
-  WHEN s RLIKE '^[A-Za-z0-9]+$' THEN 62 ELSE 64 END"""
+_ALPHABET = """CASE WHEN s RLIKE '^([0-9a-f]+|[0-9A-F]+)$' THEN 16 WHEN s RLIKE '^([a-z]+|[A-Z]+)$' THEN 26
+  WHEN s RLIKE '^([a-z2-7]+|[A-Z2-7]+)$' THEN 32 ELSE IF(s RLIKE '[a-z]', 26, 0) + IF(s RLIKE '[A-Z]', 26, 0)
+  + IF(s RLIKE '[0-9]', 10, 0) + IF(s RLIKE '[^A-Za-z0-9]', 2, 0) END"""
+
+#: Hexadecimal digits in groups, such as a UUID; tested without the hyphens.
+_GROUPED = "^([0-9a-f]{4}[0-9a-f-]*|[0-9A-F]{4}[0-9A-F-]*)$"
 
 #: Share of neighbours in s whose class (small, capital, digit, sign) differs.
 _CHANGES = "(char_length(regexp_replace(s, '[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+', '.')) - 1.0) / (char_length(s) - 1)"
@@ -97,7 +102,7 @@ def _evidence(hit: str) -> str:
     centred = _bind("w", codes, "transform(w, x -> x - aggregate(w, 0D, (a, y) -> a + y) / size(w))")
     random = f"{_bind('k', _ALPHABET, _UNEVEN)} < {MAX_DEVIATION} AND {_bind('v', centred, _SERIAL)} < {MAX_DEVIATION}"
     body = _bind("f", f"CAST({_CHANGES} AS DOUBLE)", f"CASE WHEN f > {q} AND {random} THEN (char_length(s) - 1) * ({tail}) / ln(10D) ELSE 0D END")
-    return _bind("s", hit, body)
+    return _bind("s", f"IF({hit} RLIKE '{_GROUPED}', replace({hit}, '-', ''), {hit})", body)
 
 
 def _length_class(length: Column) -> Column:

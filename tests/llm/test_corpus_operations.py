@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+import uuid
 import zlib
 
 import numpy as np
@@ -243,6 +244,23 @@ def test_secrets_and_masks(spark):
     assert masked[0].text == "é [secret]' x" and masked[0].n_chars == len(masked[0].text) and masked[4].text is None
 
 
+def test_random_keys_of_every_encoding_are_found(spark):
+    # Invented keys.
+    rng = random.Random(12)
+    small, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    alphabets = {"base36": small + digits, "base32": small + "234567", "capitals": small.upper() + digits, "base62": small + small.upper() + digits, "base64": small + small.upper() + digits + "+/"}
+    keys = [(f"{name} {n}", "".join(rng.choices(letters, k=n))) for name, letters in alphabets.items() for n in (64, 128) for _ in range(30)]
+    keys += [("uuid", str(uuid.UUID(int=rng.getrandbits(128), version=4))) for _ in range(30)]
+    found = {}
+    for r in secret_scan.find_secrets(docs_of(spark, [f"see {k} end" for _, k in keys] + ["-" * 40, "abcd" + "-" * 40])).collect():
+        if r.doc_id < len(keys):
+            name, key = keys[r.doc_id]
+            found[name] = found.get(name, 0) + (r.spans == f"random:4:{4 + len(key)}")
+        else:
+            assert r.spans == ""
+    assert min(found.values()) >= 21, found
+
+
 def test_main_text_of_pages(spark):
     article = "<article><header><h1>T &amp; t</h1></header><p>One<br>two <b>three</b></p><p>four<aside>no</aside><div class='ad-box'>no</div><ul><li>five<li>six</ul><section class=comments><p>no</p></section></article>"
     page = f"<html><head><title>no</title><script>var a='</p>';</script></head><body><nav>no</nav><!-- no -->{article}<footer>no</footer>"
