@@ -5,9 +5,13 @@ and id shows which branches carry content and which repeat: a branch's content
 importance is the entropy of its text over the host's different pages (1 where
 every page differs, 0 where all agree), after Yi, Liu and Li, "Eliminating noisy
 information in web pages for data mining", 2003.  Low-importance branches are
-cut from each page.  Branches whose elements say what they are, such as menus,
-adverts, forms and reader comments, have no presentation importance and are cut
-on every page, also where a host has too few pages to tell.
+cut from each page.  Menus, footers and controls are cut on every page.
+
+Forms, and names such as "ad" or "comments", only make a branch doubtful.  Inside
+an article, or around a page's main text, a doubtful branch is cut if the style tree
+finds it unimportant and stays if the tree finds it important.  Where a host has too
+few pages to tell, the class or role decides inside an article, but never an id or a
+form, because ids are often made from headings.  Elsewhere doubtful branches are cut.
 
 The main text is what is left of the page's ``article`` or ``main`` elements or,
 without any, of its body.
@@ -35,10 +39,12 @@ MIN_PAGES = 5
 
 #: Elements that never hold main text.
 CUT_TAGS = frozenset(
-    "head title nav footer aside form button select option textarea label fieldset menu dialog"
+    "head title nav footer aside button select option textarea menu dialog"
     " noscript template iframe object svg canvas audio video map".split()
 )
-#: Words in class, id or role that name a part other than the article.
+#: Elements that mostly hold something else, but can be around a whole page.
+FORM_TAGS = frozenset("form fieldset label".split())
+#: Words in class, id or role that often name a part other than the article.
 CUT_WORDS = frozenset(
     "ad ads adbox advert adverts advertisement advertising sponsor sponsored promo promotion banner"
     " cookie cookies consent gdpr notice alert popup modal overlay sidebar menu nav navbar navigation"
@@ -66,15 +72,24 @@ _WORDS = re.compile(r"[a-z]+")
 
 
 class _Element:
-    __slots__ = ("cut", "inside", "path", "tag")
+    __slots__ = ("cut", "doubts", "inside", "path", "tag")
+
+    def __init__(self, tag: str, path: int, cut: bool, inside: bool, doubts: tuple[_Doubt, ...]) -> None:
+        self.tag, self.path, self.cut, self.inside, self.doubts = tag, path, cut, inside, doubts
+
 
-    def __init__(self, tag: str, path: int, cut: bool, inside: bool) -> None:
-        self.tag, self.path, self.cut, self.inside = tag, path, cut, inside
+class _Doubt:
+    """An element whose tag or name speaks against it; ``named`` if its class or role does."""
 
+    __slots__ = ("inside", "named", "path")
 
-def blocks(html: str, unimportant: frozenset[int] = frozenset()) -> list[tuple[int, bool, str]]:
-    """(branch, lies in an article, text) of every block that is not cut, in page order."""
-    root = _Element("", 0, False, False)
+    def __init__(self, path: int, inside: bool, named: bool) -> None:
+        self.path, self.inside, self.named = path, inside, named
+
+
+def blocks(html: str, unimportant: frozenset[int] = frozenset()) -> list[tuple[int, bool, str, tuple[_Doubt, ...]]]:
+    """(branch, lies in an article, text, doubtful elements around it) of every block that is not cut, in page order."""
+    root = _Element("", 0, False, False, ())
     stack, out, held = [root], [], []
 
     def end_block() -> None:
@@ -82,10 +97,10 @@ def blocks(html: str, unimportant: frozenset[int] = frozenset()) -> list[tuple[i
             text = " ".join("".join(held).split())
             held.clear()
             if text and not stack[-1].cut:
-                out.append((stack[-1].path, stack[-1].inside, text))
+                out.append((stack[-1].path, stack[-1].inside, text, stack[-1].doubts))
 
     def close_to(depth: int) -> None:
-        if any(e.tag in BLOCK_TAGS or e.cut for e in stack[depth:]):
+        if any(e.tag in BLOCK_TAGS or e.cut or e.doubts != stack[depth - 1].doubts for e in stack[depth:]):
             end_block()
         del stack[depth:]
 
@@ -121,45 +136,76 @@ def blocks(html: str, unimportant: frozenset[int] = frozenset()) -> list[tuple[i
                 held.append(" ")
             continue
         above = stack[-1]
-        named = " ".join(sorted((x[1] or x[2] or x[3]).lower() for x in _NAMES.findall(m[4]))) if m[4] else ""
+        names = [(x[0].lower(), (x[1] or x[2] or x[3]).lower()) for x in _NAMES.findall(m[4])] if m[4] else []
+        named = " ".join(sorted(x for _, x in names))
         inside = above.inside or tag in ("article", "main")
         path = above.path
         if tag in BLOCK_TAGS or named:
             path = xxhash.xxh64_intdigest(f"{above.path} {tag} {re.sub('[0-9]+', '0', named)}") >> 1
-        cut = (
-            above.cut or tag in CUT_TAGS or (tag == "header" and not inside) or path in unimportant
-            or (bool(named) and tag not in ("html", "body", "article", "main") and not CUT_WORDS.isdisjoint(_WORDS.findall(named)))
-        )
-        if cut and not above.cut:
+        cut = above.cut or tag in CUT_TAGS or (tag == "header" and not inside) or path in unimportant
+        doubts = above.doubts
+        against = {kind for kind, name in names if not CUT_WORDS.isdisjoint(_WORDS.findall(name))}
+        # Inside an article, an id or a label amid a sentence says nothing.
+        tells = against - {"id"} or ((against or tag in FORM_TAGS) and (tag in BLOCK_TAGS or not inside))
+        if not cut and tells and tag not in ("html", "body", "article", "main"):
+            if path == above.path:
+                path = xxhash.xxh64_intdigest(f"{above.path} {tag}") >> 1
+            doubts = (*doubts, _Doubt(path, inside, bool(against - {"id"})))
+            cut = path in unimportant
+        if (cut and not above.cut) or doubts != above.doubts:
             end_block()
-        stack.append(_Element(tag, path, cut, inside))
+        stack.append(_Element(tag, path, cut, inside, doubts))
     end_block()
     return out
 
 
-def main_text(html: str, unimportant: frozenset[int] = frozenset()) -> str:
+def certain(found: list[tuple[int, bool, str, tuple[_Doubt, ...]]], important: frozenset[int] = frozenset()) -> list[tuple[int, bool, str]]:
+    """(branch, lies in an article, text) of the blocks whose doubtful elements stay."""
+    total = sum(len(text) for _, _, text, _ in found)
+    within: dict[_Doubt, int] = {}
+    for _, _, text, doubts in found:
+        for d in doubts:
+            within[d] = within.get(d, 0) + len(text)
+    articles = [doubts for _, inner, _, doubts in found if inner]
+
+    def stays(d: _Doubt) -> bool:
+        if d.inside:
+            return d.path in important or not d.named
+        # Around the main text: most of the page, and no article lies elsewhere.
+        return 2 * within[d] > total and all(d in doubts for doubts in articles)
+
+    kept = {d for d in within if stays(d)}
+    return [(branch, inner, text) for branch, inner, text, doubts in found if kept.issuperset(doubts)]
+
+
+def main_text(html: str, unimportant: frozenset[int] = frozenset(), important: frozenset[int] = frozenset()) -> str:
     """The page's main blocks, joined by an empty line."""
-    found = blocks(html, unimportant)
+    found = certain(blocks(html, unimportant), important)
     inside = [text for _, inner, text in found if inner]
     return "\n\n".join(inside or [text for _, _, text in found])
 
 
 def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(host, branch, hash of its text, hash of the page's text) for every branch of a page."""
+    """(host, branch, hash of its text, hash of the page's text, is doubtful) for every branch of a page."""
     for batch in batches:
         hosts, rows = [], []
         for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             texts: dict[int, xxhash.xxh64] = {}
-            page = xxhash.xxh64()
-            for branch, _, text in blocks(html):
-                texts.setdefault(branch, xxhash.xxh64()).update(text + "\n")
+            page, doubtful = xxhash.xxh64(), set()
+            found = blocks(html)
+            for branch, _, text, doubts in found:
+                around = {d.path for d in doubts}
+                doubtful |= around
+                for b in around | {branch}:
+                    texts.setdefault(b, xxhash.xxh64()).update(text + "\n")
+            for _, _, text in certain(found):
                 page.update(text + "\n")
             hosts.extend([host] * len(texts))
-            rows.extend((b, t.intdigest(), page.intdigest()) for b, t in texts.items())
-        table = np.array(rows, np.uint64).reshape(-1, 3).view(np.int64)
+            rows.extend((b, t.intdigest(), page.intdigest(), b in doubtful) for b, t in texts.items())
+        table = np.array(rows, np.uint64).reshape(-1, 4).view(np.int64)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(hosts, pa.string()), *(pa.array(np.ascontiguousarray(table[:, k])) for k in range(3))],
-            ["host", "branch", "content", "page"],
+            [pa.array(hosts, pa.string()), *(pa.array(np.ascontiguousarray(table[:, k])) for k in range(4))],
+            ["host", "branch", "content", "page", "doubtful"],
         )
 
 
@@ -170,29 +216,32 @@ def host_of(url: Column) -> Column:
 
 
 def unimportant_branches(pages: DataFrame, min_importance: float = MIN_IMPORTANCE, min_pages: int = MIN_PAGES) -> DataFrame:
-    """[host, branches]: the low-importance branches of each host's style tree.
+    """[host, branches, important]: the low-importance branches of each host's style tree, and the doubtful ones that are not.
 
     ``pages`` has ``host`` and ``html``.  Copies of a page count once, so a host
     full of copies gives no reason to cut their text.
     """
     seen = (
         pages.where("host is not null and html is not null").select("host", "html")
-        .mapInArrow(_branches, "host string, branch long, content long, page long").distinct()
+        .mapInArrow(_branches, "host string, branch long, content long, page long, doubtful long").distinct()
     )
-    per_text = seen.groupBy("host", "branch", "content").agg(F.count(F.lit(1)).alias("n"))
+    per_text = seen.groupBy("host", "branch", "content").agg(F.count(F.lit(1)).alias("n"), F.max("doubtful").alias("doubtful"))
     total, spread = F.sum("n"), F.sum(F.col("n") * F.log("n"))
     entropy = (F.log(total) - spread / total) / F.log(total)
-    low = per_text.groupBy("host", "branch").agg(total.alias("pages"), entropy.alias("importance")).where(
-        (F.col("pages") >= min_pages) & (F.col("importance") < min_importance)
+    low = F.col("importance") < min_importance
+    judged = per_text.groupBy("host", "branch").agg(total.alias("pages"), entropy.alias("importance"), F.max("doubtful").alias("doubtful")).where(
+        (F.col("pages") >= min_pages) & (low | (F.col("doubtful") == 1))
+    )
+    return judged.groupBy("host").agg(
+        F.collect_list(F.when(low, F.col("branch"))).alias("branches"), F.collect_list(F.when(~low, F.col("branch"))).alias("important")
     )
-    return low.groupBy("host").agg(F.collect_list("branch").alias("branches"))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [
-            main_text(html or "", frozenset(cut or ()))
-            for html, cut in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)
+            main_text(html or "", frozenset(cut or ()), frozenset(important or ()))
+            for html, cut, important in zip(*(batch.column(k).to_pylist() for k in (2, 3, 4)), strict=True)
         ]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
@@ -211,7 +260,7 @@ def extract_main_text(
     p = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host_of(F.col(url_col)).alias("host"))
     cut = stage(unimportant_branches(p, min_importance, min_pages), "site-branches")
     kinds = {f.name: f.dataType.simpleString() for f in p.schema}
-    return p.join(cut, "host", "left").select("page_id", "url", "html", "branches").mapInArrow(
+    return p.join(cut, "host", "left").select("page_id", "url", "html", "branches", "important").mapInArrow(
         _extract, f"page_id {kinds['page_id']}, url {kinds['url']}, text string"
     )
 

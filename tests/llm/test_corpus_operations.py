@@ -272,6 +272,19 @@ def test_main_text_of_pages(spark):
     assert got == {i: f"text {i}" for i in range(8)} | {8: "", 9: "", 10: "Read us daily"}
 
 
+def test_names_and_forms_do_not_cut_an_article(spark):
+    paper = "<article><h2 id='related-work'>Work</h2><p>a</p><section id='discussion'><p>long talk</p></section></article>"
+    assert site_style.main_text(paper) == "Work\n\na\n\nlong talk"
+    assert site_style.main_text(f"<body><form id=f><nav>no</nav><div class=search>no</div>{paper}</form>") == "Work\n\na\n\nlong talk"
+    assert site_style.main_text("<body><form><p>A whole page of text</p></form><div class=ad>no</div>") == "A whole page of text"
+    assert site_style.main_text("<article><p>one <span id=search>two</span> three</p></article>") == "one two three"
+    # The host's pages tell a chapter from a box that repeats.
+    html = "<article><p>text {0}</p><div class=discussion><p>points {0}</p></div><form><p>Join us</p></form></article>"
+    rows = [(i, "http://h.example/a", html.format("abcdefgh"[i])) for i in range(8)]
+    got = site_style.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"text {c}\n\npoints {c}" for i, c in enumerate("abcdefgh")}
+
+
 def test_pipeline_stages_return_documents(spark, small_dir):
     import corpus_pipeline
 
