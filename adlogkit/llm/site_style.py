@@ -13,8 +13,9 @@ finds it unimportant and stays if the tree finds it important.  Where a host has
 few pages to tell, the class or role decides inside an article, but never an id or a
 form, because ids are often made from headings.  Elsewhere doubtful branches are cut.
 
-The main text is what is left of the page's ``article`` or ``main`` elements or,
-without any, of its body.
+The main text is what is left of the page's ``article`` or ``main`` elements, unless
+more is left outside them than in the largest: then the text outside belongs to it,
+and several short articles beside a longer text are teasers and do not.
 """
 
 from __future__ import annotations
@@ -74,7 +75,7 @@ _WORDS = re.compile(r"[a-z]+")
 class _Element:
     __slots__ = ("cut", "doubts", "inside", "path", "tag")
 
-    def __init__(self, tag: str, path: int, cut: bool, inside: bool, doubts: tuple[_Doubt, ...]) -> None:
+    def __init__(self, tag: str, path: int, cut: bool, inside: int, doubts: tuple[_Doubt, ...]) -> None:
         self.tag, self.path, self.cut, self.inside, self.doubts = tag, path, cut, inside, doubts
 
 
@@ -87,10 +88,10 @@ class _Doubt:
         self.path, self.inside, self.named = path, inside, named
 
 
-def blocks(html: str, unimportant: frozenset[int] = frozenset()) -> list[tuple[int, bool, str, tuple[_Doubt, ...]]]:
-    """(branch, lies in an article, text, doubtful elements around it) of every block that is not cut, in page order."""
-    root = _Element("", 0, False, False, ())
-    stack, out, held = [root], [], []
+def blocks(html: str, unimportant: frozenset[int] = frozenset()) -> list[tuple[int, int, str, tuple[_Doubt, ...]]]:
+    """(branch, number of its article or 0, text, doubtful elements around it) of every block that is not cut, in page order."""
+    root = _Element("", 0, False, 0, ())
+    stack, out, held, articles = [root], [], [], 0
 
     def end_block() -> None:
         if held:
@@ -138,7 +139,10 @@ def blocks(html: str, unimportant: frozenset[int] = frozenset()) -> list[tuple[i
         above = stack[-1]
         names = [(x[0].lower(), (x[1] or x[2] or x[3]).lower()) for x in _NAMES.findall(m[4])] if m[4] else []
         named = " ".join(sorted(x for _, x in names))
-        inside = above.inside or tag in ("article", "main")
+        inside = above.inside
+        if not inside and tag in ("article", "main"):
+            articles += 1
+            inside = articles
         path = above.path
         if tag in BLOCK_TAGS or named:
             path = xxhash.xxh64_intdigest(f"{above.path} {tag} {re.sub('[0-9]+', '0', named)}") >> 1
@@ -150,7 +154,7 @@ def blocks(html: str, unimportant: frozenset[int] = frozenset()) -> list[tuple[i
         if not cut and tells and tag not in ("html", "body", "article", "main"):
             if path == above.path:
                 path = xxhash.xxh64_intdigest(f"{above.path} {tag}") >> 1
-            doubts = (*doubts, _Doubt(path, inside, bool(against - {"id"})))
+            doubts = (*doubts, _Doubt(path, inside > 0, bool(against - {"id"})))
             cut = path in unimportant
         if (cut and not above.cut) or doubts != above.doubts:
             end_block()
@@ -159,8 +163,8 @@ def blocks(html: str, unimportant: frozenset[int] = frozenset()) -> list[tuple[i
     return out
 
 
-def certain(found: list[tuple[int, bool, str, tuple[_Doubt, ...]]], important: frozenset[int] = frozenset()) -> list[tuple[int, bool, str]]:
-    """(branch, lies in an article, text) of the blocks whose doubtful elements stay."""
+def certain(found: list[tuple[int, int, str, tuple[_Doubt, ...]]], important: frozenset[int] = frozenset()) -> list[tuple[int, int, str]]:
+    """(branch, number of its article or 0, text) of the blocks whose doubtful elements stay."""
     total = sum(len(text) for _, _, text, _ in found)
     within: dict[_Doubt, int] = {}
     for _, _, text, doubts in found:
@@ -181,8 +185,13 @@ def certain(found: list[tuple[int, bool, str, tuple[_Doubt, ...]]], important: f
 def main_text(html: str, unimportant: frozenset[int] = frozenset(), important: frozenset[int] = frozenset()) -> str:
     """The page's main blocks, joined by an empty line."""
     found = certain(blocks(html, unimportant), important)
-    inside = [text for _, inner, text in found if inner]
-    return "\n\n".join(inside or [text for _, _, text in found])
+    amount: dict[int, int] = {}
+    for _, article, text in found:
+        amount[article] = amount.get(article, 0) + len(text)
+    outside = amount.pop(0, 0)
+    largest = max(amount.values(), default=0)
+    teasers = len(amount) > 1 and outside > max(4 * largest, sum(amount.values()))
+    return "\n\n".join(text for _, article, text in found if (not teasers if article else outside > largest))
 
 
 def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

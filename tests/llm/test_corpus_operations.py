@@ -285,6 +285,14 @@ def test_names_and_forms_do_not_cut_an_article(spark):
     assert {r.page_id: r.text for r in got} == {i: f"text {c}\n\npoints {c}" for i, c in enumerate("abcdefgh")}
 
 
+def test_a_story_outside_of_articles_stays():
+    story = "<div><p>" + "A long story. " * 20 + "</p></div>"
+    told = ("A long story. " * 20).strip()
+    assert site_style.main_text(f"<body>{story}<article>Next one</article><article>Another</article>") == told
+    assert site_style.main_text(f"<body><article>{'Told here. ' * 10}</article>{story}").endswith("Told here.\n\n" + told)
+    assert site_style.main_text(f"<body><p>Welcome</p><article>{story}</article>") == told
+
+
 def test_pipeline_stages_return_documents(spark, small_dir):
     import corpus_pipeline
 
