@@ -132,7 +132,8 @@ def manifest(
     leaves = rows.select(
         F.col(group_col).alias("part"), F.col(id_col).alias("id"), F.unhex(leaf_col).alias("digest"), F.struct("*").alias("row")
     )
-    placed = row_index(leaves, ["part", "id", "digest"], "place")
+    # Ordering samples its input first; stored leaves keep it from reading and hashing all texts twice.
+    placed = row_index(stage(leaves, "manifest-leaves"), ["part", "id", "digest"], "place")
     # A tree is named by the place of its first leaf, which keeps the order of groups.
     trees = stage(placed.groupBy("part").agg(F.min("place").alias("tree"), F.count(F.lit(1)).alias("size")), "manifest-trees")
     n, largest = trees.agg(F.count(F.lit(1)), F.coalesce(F.max("size"), F.lit(0))).first()
