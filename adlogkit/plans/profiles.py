@@ -21,6 +21,7 @@ from adlogkit.plans.geo import business_cache_refresh_job, tag_business_area
 from adlogkit.plans.tags import TAG_INPUT_COLUMNS, event_tags
 from adlogkit.session import scratch_path, stage, use_utc
 from adlogkit.sources.tables import read_table
+from adlogkit.sources.versions import VersionedTable
 
 # Separates the day from the id in per-day vertex names; sorts below any text.
 _DAY_SEP = "\u0001"
@@ -130,30 +131,63 @@ def identity_resolution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_identities(events)
 
 
-def store_profiles(profiles: DataFrame, path: str, staged: bool = False, days: Sequence[date] = ()) -> None:
+PROFILE_SCHEMA = "day date, user_id string, tag string, weight long"
+PERSON_SCHEMA = "user_id string, tag string, weight long, last_day date"
+
+
+def store_profiles(profiles: DataFrame, path: str, days: Sequence[date] = ()) -> None:
     """Write profiles into a table partitioned by ``day``, replacing only their days.
 
-    The new rows are first staged as their own table, so the replacement reads
-    no part of the target and a failure before the swap leaves it untouched;
-    dynamic partition overwrite then replaces exactly the staged days.  Rows
-    are spread by (day, user) so that one day is written by many tasks.
-    ``staged`` says the input is already such a written table.  ``days`` names
-    days that are replaced even where the profiles have no row for them.
+    The rows are written beside the table first and take over in one step, so
+    a reader sees a day's old profiles or its new ones, and a failure on the way
+    changes nothing.  Rows are spread by (day, user) so that one day is written
+    by many tasks.  ``days`` names days that are replaced even where the profiles
+    have no row for them.  Read the table with ``read_profiles``.
     """
+    table = VersionedTable(profiles.sparkSession, path)
+    before, added = table.folders(), table.new_folder()
     rows = profiles.select("day", "user_id", "tag", "weight")
-    if not staged:
-        rows = stage(rows, "profiles-staged")
-    (
-        rows.repartition("day", "user_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
-    if days:
-        filled = {r.day for r in rows.where(F.col("day").isin(*days)).select("day").distinct().collect()}
-        for day in sorted(set(days) - filled):
-            rows.drop("day").limit(0).write.mode("overwrite").parquet(f"{path}/day={day.isoformat()}")
+    rows.repartition("day", "user_id").write.partitionBy("day").parquet(f"{path}/{added}")
+    new = table.parts(added)
+    replaced = {*new, *(f"day={day.isoformat()}" for day in days)}
+    table.switch([f for f in before if f.split("/")[1] not in replaced] + [f"{added}/{day}" for day in new])
+
+
+def read_profiles(spark: SparkSession, path: str) -> DataFrame:
+    """[day, user_id, tag, weight]: the stored daily profiles, as they are now."""
+    return VersionedTable(spark, path).read(PROFILE_SCHEMA)
+
+
+def merge_persons(daily: DataFrame) -> DataFrame:
+    """[user_id, tag, weight, last_day]: one lasting profile per person from daily ones.
+
+    Daily profiles belong to one person when they share a device id, directly or
+    through further profiles.  A user's device ids are the tags of weight 0.
+    Weights are summed over the person's days; ``last_day`` is the latest day on
+    which a tag occurred.
+    """
+    links = daily.where("weight = 0").select("user_id", "tag").distinct()
+    persons = connected_components(links.select(F.col("tag").alias("id")), links, src="user_id", dst="tag")
+    owners = persons.select(F.col("id").alias("user_id"), "component")
+    sums = [F.sum("weight").alias("weight"), F.max("day").alias("last_day")]
+    # Summed per daily name first: the same one mostly comes back day after day.
+    named = daily.groupBy("user_id", "tag").agg(*sums).join(owners, "user_id")
+    return named.groupBy(F.col("component").alias("user_id"), "tag").agg(F.sum("weight").alias("weight"), F.max("last_day").alias("last_day"))
+
+
+def add_day(spark: SparkSession, data_dir: str, adlog: DataFrame, profiles: str, persons: str) -> DataFrame:
+    """Take new or repeated days of the log into the daily profiles and the persons' table.
+
+    ``adlog`` holds the events of those days only; earlier days come from their
+    stored profiles, not from the log.  Returns the persons' table.
+    """
+    store_profiles(daily_profiles(spark, data_dir, adlog), profiles)
+    table = VersionedTable(spark, persons)
+    table.folders()
+    added = table.new_folder()
+    merge_persons(read_profiles(spark, profiles)).write.parquet(f"{persons}/{added}")
+    table.switch([added])
+    return table.read(PERSON_SCHEMA)
 
 
 def daily_profiles(spark: SparkSession, data_dir: str, adlog: DataFrame) -> DataFrame:
@@ -184,7 +218,7 @@ def _stored_under_latest_day(spark: SparkSession, data_dir: str, profiles: DataF
     latest = _latest_day(read_table(spark, data_dir, "ad_log", "requestdate"))
     result = stage(profiles.withColumn("day", F.lit(latest).cast("date")), "user-profiles")
     if latest is not None:
-        store_profiles(result, scratch_path(spark, "profile-store"), staged=True)
+        store_profiles(result, scratch_path(spark, "profile-store"))
     return result.select("user_id", "tag", "weight")
 
 
@@ -203,7 +237,18 @@ def profile_store_day_upsert_job(spark: SparkSession, data_dir: str) -> DataFram
     if last_day is not None:
         one_day = adlog.where(F.to_date(parse_datetime("requestdate")) == F.lit(last_day))
         store_profiles(daily_profiles(spark, data_dir, one_day), target, days=[last_day])
-    return spark.read.parquet(target).select("day", "user_id", "tag", "weight")
+    return read_profiles(spark, target)
+
+
+def rolling_user_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily profiles merged into one per person, the latest day taken in after the others."""
+    use_utc(spark)
+    adlog = _adlog(spark, data_dir, "requestdate")
+    profiles, persons = scratch_path(spark, "profile-store"), scratch_path(spark, "persons")
+    day = F.to_date(parse_datetime("requestdate"))
+    last_day = F.lit(_latest_day(adlog)).cast("date")
+    store_profiles(daily_profiles(spark, data_dir, adlog.where(day < last_day)), profiles)
+    return add_day(spark, data_dir, adlog.where(day == last_day), profiles, persons)
 
 
 def _prefixed_sql(i: int, name: str) -> str:

@@ -9,17 +9,22 @@ Counts are kept in Spark's state store, checkpointed under the session's
 checkpoint dir, so a restarted job resumes where it stopped without counting
 a record twice.  Records are never discarded for lateness: a late record
 counts toward its own day, as a day's total is meant to be complete.
+
+Every ``write_`` function works off what has arrived and stops, or, with
+``every``, keeps running: it returns the running query and starts a batch
+each time that interval has passed.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from adlogkit.functions.text import is_blank
 from adlogkit.functions.timefmt import day_key, parse_compact
 from adlogkit.session import scratch_path, use_utc
+from adlogkit.sources.versions import VersionedTable
 
 TOPIC_SCHEMA = "topic string, kpartition int, offset bigint, kafka_ts timestamp, value string"
 PARSED_COLUMNS = ["topic", "kpartition", "offset", "ts", "user_id", "word", "day"]
@@ -27,15 +32,35 @@ PARSED_COLUMNS = ["topic", "kpartition", "offset", "ts", "user_id", "word", "day
 CLEAN_TOPIC = "searches_clean"
 
 
-def kafka_stream(spark: SparkSession, servers: str, topics: str, starting: str = "earliest") -> DataFrame:
+# Session settings of the jobs' topics; without servers they use stored topic files.
+SERVERS_SETTING = "adlogkit.kafka.servers"
+TOPICS_SETTING = "adlogkit.kafka.topics"
+STARTING_SETTING = "adlogkit.kafka.starting"
+RECORDS_SETTING = "adlogkit.kafka.records_per_batch"
+COUNTS_SCHEMA = "day string, word string, n long"
+TOP_SCHEMA = "rank int, day string, word string, n long"
+
+
+def kafka_options(
+    servers: str, topics: str, starting: str = "earliest", records_per_batch: int | None = None
+) -> dict[str, str]:
+    """Where a Kafka stream reads and how much at a time.
+
+    ``topics`` are separated by commas.  ``starting`` is where a stream without a
+    checkpoint begins: "earliest", "latest", or offsets per topic and partition
+    as JSON.  ``records_per_batch`` spreads a long backlog over several batches.
+    """
+    options = {"kafka.bootstrap.servers": servers, "subscribe": topics, "startingOffsets": starting}
+    if records_per_batch:
+        options["maxOffsetsPerTrigger"] = str(records_per_batch)
+    return options
+
+
+def kafka_stream(
+    spark: SparkSession, servers: str, topics: str, starting: str = "earliest", records_per_batch: int | None = None
+) -> DataFrame:
     """Subscribe to Kafka topics, as the topic columns used here."""
-    raw = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topics)
-        .option("startingOffsets", starting)
-        .load()
-    )
+    raw = spark.readStream.format("kafka").options(**kafka_options(servers, topics, starting, records_per_batch)).load()
     return raw.select(
         "topic",
         F.col("partition").alias("kpartition"),
@@ -86,20 +111,31 @@ def parse_searches(records: DataFrame, separator: str = "\t", fields: int = -1)
     return good.select(*PARSED_COLUMNS[:-1], day_key("ts").alias("day"))
 
 
-def _run(query_builder, checkpoint: str) -> None:
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+def _run(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
 
 
 def _search_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topics that the session's settings name, else the stored topic of the data folder."""
     use_utc(spark)
+    servers = spark.conf.get(SERVERS_SETTING, None)
+    if servers:
+        records = spark.conf.get(RECORDS_SETTING, None)
+        return kafka_stream(
+            spark, servers, spark.conf.get(TOPICS_SETTING), spark.conf.get(STARTING_SETTING, "earliest"), int(records) if records else None
+        )
     # A pattern lets the stream start from a single file as well as from a folder of part files.
     return stored_topic_stream(spark, f"{data_dir.rstrip('/')}/[s]earch_log.parquet", None)
 
 
-def write_parsed(records: DataFrame, sink: str, checkpoint: str) -> None:
+def write_parsed(records: DataFrame, sink: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Parse a record stream into a Parquet sink; the sink's log makes it exactly once."""
-    _run(parse_searches(records).writeStream.format("parquet").option("path", sink), checkpoint)
+    return _run(parse_searches(records).writeStream.format("parquet").option("path", sink), checkpoint, every)
 
 
 def search_log_parse_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,30 +165,54 @@ def windowed_running_counts(searches: DataFrame, lateness: str) -> DataFrame:
     return counts.select(F.date_format("w.start", "yyyyMMdd").alias("day"), "word", "n")
 
 
-def write_running_counts(records: DataFrame, sink: str, checkpoint: str, lateness: str | None = None) -> None:
-    """Keep counts per (day, word) in state; after each batch append the changed ones.
+#: Batches whose updates are kept apart before they are merged into one table.
+MERGE_AFTER = 20
 
-    Each batch writes its updated counts into a folder named by batch id
-    (overwritten if the batch is replayed), so the sink is exactly once.
-    Counts only grow, so the current count of a key is its largest update.
-    Without ``lateness`` no record is ever dropped and state keeps every
-    day; with it, days older than the watermark are closed (see
-    ``windowed_running_counts``).
+
+def write_running_counts(
+    records: DataFrame,
+    sink: str,
+    checkpoint: str,
+    lateness: str | None = None,
+    every: str | None = None,
+    merge_after: int = MERGE_AFTER,
+) -> StreamingQuery:
+    """Keep counts per (day, word) in state; after each batch publish the changed ones.
+
+    The sink is a versioned table: a batch appears in it whole or not at all.
+    Counts only grow, so the current count of a key is its largest update, and a
+    replayed batch changes nothing.  Once more than ``merge_after`` folders
+    have gathered, they are merged into one with a row per key, so that the sink
+    grows with the keys and not with the batches.  Without ``lateness`` no record
+    is ever dropped and state keeps every day; with it, days older than the
+    watermark are closed (see ``windowed_running_counts``).
     """
     searches = parse_searches(records)
     counts = running_counts(searches) if lateness is None else windowed_running_counts(searches, lateness)
+    table = VersionedTable(records.sparkSession, sink)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        folders, added = table.folders(), table.new_folder()
+        batch.write.parquet(f"{sink}/{added}")
+        folders.append(added)
+        if len(folders) > merge_after:
+            merged = table.new_folder()
+            _largest(table.read(COUNTS_SCHEMA, folders)).write.parquet(f"{sink}/{merged}")
+            folders = [merged]
+        table.switch(folders)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+    return _run(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint, every)
 
 
-def read_running_counts(spark: SparkSession, sink: str) -> DataFrame:
-    updates = spark.read.parquet(sink)
+def _largest(updates: DataFrame) -> DataFrame:
     return updates.groupBy("day", "word").agg(F.max("n").alias("n"))
 
 
+def read_running_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """[day, word, n]: the counts after the latest batch."""
+    return _largest(VersionedTable(spark, sink).read(COUNTS_SCHEMA))
+
+
 def stream_running_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running searches per day and word, kept in streaming state."""
     base = scratch_path(spark, "search-counts")
@@ -176,52 +236,42 @@ def _ranked(batch: DataFrame, order: list[Column], cols: list[str]) -> DataFrame
     return batch.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *cols)
 
 
-def _previous_top(spark: SparkSession, sink: str, batch_id: int, cols: list[str]) -> DataFrame | None:
-    """The table published by the latest batch before ``batch_id``, if any."""
-    try:
-        published = spark.read.parquet(sink)
-    except AnalysisException:
-        # Nothing published yet.
-        return None
-    earlier = published.where(F.col("batch") < batch_id)
-    last = earlier.select(F.max("batch")).scalar()
-    if last is None:
-        return None
-    return earlier.where(F.col("batch") == last).select(*cols)
-
-
 def _publish_top_k(
-    counts: DataFrame, order: list[Column], k: int, sink: str, checkpoint: str, current: Column | None = None
-) -> None:
+    counts: DataFrame,
+    order: list[Column],
+    k: int,
+    sink: str,
+    checkpoint: str,
+    current: Column | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
     """Keep counts in state (update mode) and publish the top k after each batch.
 
     Counts only grow, so a key can enter the top k only in a batch that
     updates it: the new top k is the top k of the previous one together with
     the batch's updated keys.  Each batch therefore touches its own updates
-    and k published rows, never the whole state.  A replayed batch rebuilds
-    the same table from the same previous one.  Of the previous table only rows
-    that meet ``current`` stay, so that a report on today starts anew at midnight.
+    and k published rows, never the whole state, and a replayed batch gives
+    the same table.  Of the previous table only rows that meet ``current``
+    stay, so that a report on today starts anew at midnight.
     """
-    keys = ["day", "word"]
-    cols = [*keys, "n"]
+    cols = ["day", "word", "n"]
+    table = VersionedTable(counts.sparkSession, sink)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        candidates = batch.select(*cols)
-        previous = _previous_top(spark, sink, batch_id, cols)
-        if previous is not None:
-            if current is not None:
-                previous = previous.where(current)
-            candidates = candidates.unionByName(previous).groupBy(*keys).agg(F.max("n").alias("n"))
-        top = candidates.orderBy(*order).limit(k)
-        _ranked(top, order, cols).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        previous = table.read(TOP_SCHEMA).select(*cols)
+        if current is not None:
+            previous = previous.where(current)
+        top = _largest(batch.select(*cols).unionByName(previous)).orderBy(*order).limit(k)
+        folder = table.new_folder()
+        _ranked(top, order, cols).write.parquet(f"{sink}/{folder}")
+        table.switch([folder])
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+    return _run(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint, every)
 
 
 def write_top_searches(
-    records: DataFrame, sink: str, checkpoint: str, k: int = 10, day: str | None = None
-) -> None:
+    records: DataFrame, sink: str, checkpoint: str, k: int = 10, day: str | None = None, every: str | None = None
+) -> StreamingQuery:
     """After each batch, publish the k largest (day, word) totals, or one day's words.
 
     ``day`` is an 8-digit day, or "today" for the current UTC date, read
@@ -233,14 +283,12 @@ def write_top_searches(
         current = F.col("day") == (F.date_format(F.current_date(), "yyyyMMdd") if day == "today" else F.lit(day))
         searches = searches.where(current)
     order = [F.desc("n"), F.asc("day"), F.asc("word")]
-    _publish_top_k(running_counts(searches), order, k, sink, checkpoint, current)
+    return _publish_top_k(running_counts(searches), order, k, sink, checkpoint, current, every)
 
 
 def read_latest_top(spark: SparkSession, sink: str) -> DataFrame:
-    """The table published by the latest batch."""
-    published = spark.read.parquet(sink)
-    latest = published.select(F.max("batch")).scalar()
-    return published.where(F.col("batch") == latest).drop("batch")
+    """[rank, day, word, n]: the table published by the latest batch."""
+    return VersionedTable(spark, sink).read(TOP_SCHEMA)
 
 
 def stream_top_searches_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,21 +319,26 @@ def clean_messages(records: DataFrame, topic: str = CLEAN_TOPIC) -> DataFrame:
 
 
 def publish_stream(
-    messages: DataFrame, checkpoint: str, path: str | None = None, servers: str | None = None
-) -> None:
+    messages: DataFrame, checkpoint: str, path: str | None = None, servers: str | None = None, every: str | None = None
+) -> StreamingQuery:
     """Write keyed text messages to Kafka, or to a folder of topic files."""
     if servers:
         writer = messages.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
     else:
         writer = messages.writeStream.format("json").option("path", path)
-    _run(writer, checkpoint)
+    return _run(writer, checkpoint, every)
 
 
 def clean_search_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid search records published as keyed messages; the topic read back."""
-    base = scratch_path(spark, "search-publish")
-    publish_stream(clean_messages(_search_source(spark, data_dir)), f"{base}/checkpoint", f"{base}/topic")
-    return spark.read.schema("topic string, key string, value string").json(f"{base}/topic").distinct()
+    base, servers = scratch_path(spark, "search-publish"), spark.conf.get(SERVERS_SETTING, None)
+    publish_stream(clean_messages(_search_source(spark, data_dir)), f"{base}/checkpoint", f"{base}/topic", servers)
+    if servers:
+        topic = spark.read.format("kafka").options(**kafka_options(servers, CLEAN_TOPIC)).load()
+        back = topic.select("topic", F.col("key").cast("string"), F.col("value").cast("string"))
+    else:
+        back = spark.read.schema("topic string, key string, value string").json(f"{base}/topic")
+    return back.distinct()
 
 
 def line_records(lines: DataFrame) -> DataFrame:
@@ -298,13 +351,16 @@ def line_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def line_stream_top_words(lines: DataFrame, day: str, sink: str, checkpoint: str, k: int = 10) -> None:
+def line_stream_top_words(
+    lines: DataFrame, day: str, sink: str, checkpoint: str, k: int = 10, every: str | None = None
+) -> StreamingQuery:
     """Top k words of one day over a stream of text lines: time, user and query, a space apart.
 
     The query is the rest of its line, so it may hold spaces itself.
     """
     searches = parse_searches(line_records(lines), separator=" ", fields=3).where(F.col("day") == F.lit(day))
-    _publish_top_k(running_counts(searches), [F.desc("n"), F.asc("word")], k, sink, checkpoint)
+    order = [F.desc("n"), F.asc("word")]
+    return _publish_top_k(running_counts(searches), order, k, sink, checkpoint, every=every)
 
 _PARSED_SQL = """
 WITH p AS (SELECT topic, kpartition, "offset", string_split(value, chr(9)) AS f FROM search_log),

@@ -14,7 +14,7 @@ from adlogkit.plans.clicks import top_ads
 from adlogkit.plans.funnel import STRICT, funnel_report
 from adlogkit.plans.geo import poi_type_tags, reply_areas
 from adlogkit.plans.payments import weekly_avg_close
-from adlogkit.plans.profiles import store_profiles
+from adlogkit.plans.profiles import read_profiles, store_profiles
 from adlogkit.plans.tags import apply_taggers, keyword_tags
 from adlogkit.plans.towers import dwell_time
 from adlogkit.plans.words import document_lines, word_count
@@ -98,4 +98,4 @@ def test_a_rerun_without_rows_empties_its_day(spark, tmp_path):
     path = str(tmp_path / "profiles")
     store_profiles(df, path)
     store_profiles(df.limit(0), path, days=[second])
-    assert [r.day for r in spark.read.parquet(path).collect()] == [first]
+    assert [r.day for r in read_profiles(spark, path).collect()] == [first]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from adlogkit.functions.ids import ID_COLUMNS
 from adlogkit.plans.funnel import LOOSE, STRICT, funnel_lines, funnel_report
 from adlogkit.plans.geo import poi_type_tags, reply_areas
-from adlogkit.plans.profiles import resolve_identities, store_profiles, user_profiles, with_ids
+from adlogkit.plans.profiles import read_profiles, resolve_identities, store_profiles, user_profiles, with_ids
 from adlogkit.plans.tags import apply_taggers, ad_slot_tags, keyword_tags
 from adlogkit.plans.towers import dwell_time
 from adlogkit.plans.words import document_lines, word_count, words_per_line
@@ -124,9 +124,12 @@ def test_profile_store_replaces_only_rerun_day(spark):
     day1 = spark.createDataFrame([("2026-03-01", "u", "t", 1), ("2026-03-02", "u", "t", 2)], "day string, user_id string, tag string, weight long").withColumn("day", F.to_date("day"))
     store_profiles(day1, path)
     rerun = spark.createDataFrame([("2026-03-02", "u", "t", 5)], "day string, user_id string, tag string, weight long").withColumn("day", F.to_date("day"))
+    before = read_profiles(spark, path)
     store_profiles(rerun, path)
     store_profiles(rerun, path)
-    got = sorted((str(r["day"]), r["weight"]) for r in spark.read.parquet(path).collect())
+    # A reader that began before the rerun still sees the whole old state.
+    assert sorted(r["weight"] for r in before.collect()) == [1, 2]
+    got = sorted((str(r["day"]), r["weight"]) for r in read_profiles(spark, path).collect())
     assert got == [("2026-03-01", 1), ("2026-03-02", 5)]
 
 

@@ -11,14 +11,16 @@ from adlogkit.plans.profiles import (
     EVENT_IDS_AND_TAGS_SQL,
     identity_resolution_job,
     profile_store_day_upsert_job,
+    rolling_user_profiles_job,
     user_profiles,
 )
 from adlogkit.plans.profiles import _adlog as profile_input
 from table_compare import data_root, duckdb_rows
 
 
-def _expected(data_dir, day=None):
-    events = [e[:3] for e in duckdb_rows(data_dir, EVENT_IDS_AND_TAGS_SQL) if day is None or e[3] == day]
+def _expected(data_dir, day=None, dated=False):
+    rows = duckdb_rows(data_dir, EVENT_IDS_AND_TAGS_SQL)
+    events = [e[:3] for e in rows if (day is None or e[3] == day) and not (dated and e[3] is None)]
     parent: dict[str, str] = {}
 
     def find(x):
@@ -72,3 +74,18 @@ def test_profile_store_equals_union_of_daily_profiles(spark):
     got = {(r["day"], r["user_id"], r["tag"]): r["weight"] for r in rows}
     assert len(got) == len(rows)
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rolling_profiles_equal_those_of_all_days(spark, scale):
+    data_dir = os.path.join(data_root(), scale)
+    users, weights = _expected(data_dir, dated=True)
+    last = {}
+    for _, ids, tags, day in duckdb_rows(data_dir, EVENT_IDS_AND_TAGS_SQL):
+        if day is not None and ids:
+            for tag in [*ids, *tags]:
+                key = users[ids[0]], tag
+                last[key] = max(day, last.get(key, day))
+    rows = rolling_user_profiles_job(spark, data_dir).collect()
+    assert len(rows) == len(weights)
+    assert {(r.user_id, r.tag): (r.weight, r.last_day) for r in rows} == {k: (w, last[k]) for k, w in weights.items()}
