@@ -68,32 +68,25 @@ def cogroup(
     return unioned.groupBy(key_name).agg(*aggs)
 
 
-def range_join(
-    points: DataFrame,
-    ranges: DataFrame,
-    x: str,
-    lo: str,
-    hi: str,
-    bucket_bits: int = 16,
-) -> DataFrame:
-    """Inner join of points to every range with ``lo <= x <= hi``.
-
-    Ranges are exploded into fixed-width buckets of the key and joined on the
-    bucket, then filtered exactly; a point lies in one bucket, so no pair is
-    produced twice.  This avoids the nested-loop join Spark plans for a bare
-    inequality condition.  The width trades copies of wide ranges against
-    comparisons per point.
+def range_join(points: DataFrame, ranges: DataFrame, x: str, lo: str, hi: str) -> DataFrame:
+    """Inner join of points to every range with ``lo <= x <= hi``, all whole numbers.
+
+    Space is divided into blocks of every power of two.  A range is put into the one
+    or two blocks that it touches at the smallest block size not below its
+    own, a point looks into its block of every size in use, and the bounds decide.
+    So the join is an equi-join instead of a nested loop, a wide range costs no more
+    rows than a narrow one, and no pair is produced twice.
     """
-    shift = bucket_bits
-    r = ranges.withColumn(
-        "_bucket",
-        F.explode(F.sequence(F.shiftright(F.col(lo), shift), F.shiftright(F.col(hi), shift))),
-    )
-    p = points.withColumn("_bucket", F.shiftright(F.col(x), shift))
-    joined = p.join(r, "_bucket").where(
-        (F.col(x) >= F.col(lo)) & (F.col(x) <= F.col(hi))
-    )
-    return joined.drop("_bucket")
+    bits = F.when(F.col(hi) > F.col(lo), F.length(F.bin(F.col(hi) - F.col(lo)))).otherwise(0)
+    sized = ranges.where(F.col(lo) <= F.col(hi)).withColumn("_bits", bits)
+    ends = F.array_distinct(F.array(*(F.call_function("shiftright", F.col(end).cast("long"), F.col("_bits")) for end in (lo, hi))))
+    r = sized.withColumn("_block", F.explode(ends))
+    # At most 64 sizes, whatever the number of ranges.
+    sizes = sorted(row[0] for row in sized.select("_bits").distinct().collect())
+    blocks = [F.struct(F.lit(b).alias("_bits"), F.shiftright(F.col(x).cast("long"), b).alias("_block")) for b in sizes or [0]]
+    p = points.select("*", F.inline(F.array(*blocks)))
+    joined = p.join(r, ["_bits", "_block"]).where((F.col(x) >= F.col(lo)) & (F.col(x) <= F.col(hi)))
+    return joined.drop("_bits", "_block")
 
 
 def row_index(
@@ -152,51 +145,6 @@ def zip_by_position(
     return li.join(ri, k_col)
 
 
-def stored_draw(seed: int) -> Column:
-    """A number in [0, 1) for each row of a stored table, from its file and place there.
-
-    The same rows get the same numbers however the scan is split into tasks.
-    """
-    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
-    return F.pmod(place, F.lit(1 << 52)) / float(1 << 52)
-
-
-def sample_fraction(
-    df: DataFrame, fraction: float, seed: int, replace: bool = False, draw: Column | None = None
-) -> DataFrame:
-    """Seeded Bernoulli (or Poisson with replacement) sample of a share of rows.
-
-    With ``draw``, such as ``stored_draw(seed)``, the rows drawing less than the
-    fraction are taken, whatever the layout of the scan.
-    """
-    if draw is not None and not replace:
-        return df.where(draw < fraction)
-    return df.sample(withReplacement=replace, fraction=fraction, seed=seed)
-
-
-def sample_exact(
-    df: DataFrame, n: int, seed: int, replace: bool = False, draw: Column | None = None
-) -> DataFrame:
-    """Seeded uniform sample of exactly n rows (min(n, N) without replacement).
-
-    Without replacement each row draws a seeded random key (``draw``, if given)
-    and the n smallest keys win; every task keeps only its own n best before
-    the merge.  With replacement the rows get a gap-free index, n positions are
-    drawn uniformly, and the rows are joined to them, so a row drawn twice
-    appears twice.
-    """
-    if not replace:
-        keyed = df.withColumn("_key", F.rand(seed) if draw is None else draw)
-        return keyed.orderBy("_key").limit(n).drop("_key")
-    spark = df.sparkSession
-    indexed = row_index(df.withColumn("_rid", F.monotonically_increasing_id()), ["_rid"], "_idx")
-    total = indexed.count()
-    if total == 0:
-        return df.limit(0)
-    draws = spark.range(n).select(F.floor(F.rand(seed) * F.lit(total)).cast("long").alias("_idx"))
-    return indexed.join(draws, "_idx").drop("_idx", "_rid")
-
-
 def explode_range(df: DataFrame, col: str, out_col: str = "step") -> DataFrame:
     """One row per value 0..x of column x; negative or NULL x gives no rows."""
     x = F.col(col)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from adlogkit.functions.text import is_blank
 from adlogkit.functions.timefmt import parse_datetime
 from adlogkit.operators.aggregates import approx_mean, describe_columns, global_stats
-from adlogkit.operators.relational import explode_range, stored_draw, top_n_per_group
+from adlogkit.operators.relational import explode_range, top_n_per_group
+from adlogkit.operators.samples import stored_draw
 from adlogkit.plans.funnel import STRICT
 from adlogkit.session import use_utc
 from adlogkit.sources.tables import read_table

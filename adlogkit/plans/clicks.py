@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from adlogkit.functions.text import is_blank
 from adlogkit.functions.timefmt import from_epoch_millis, parse_datetime
 from adlogkit.operators.aggregates import seeded_fold_by_key, seeded_fold_global
-from adlogkit.operators.relational import sample_exact, sample_fraction, stored_draw, top_n_per_group
+from adlogkit.operators.relational import top_n_per_group
+from adlogkit.operators.samples import sample_exact, sample_fraction
 from adlogkit.session import scratch_path, use_utc
 from adlogkit.sources import writers
 from adlogkit.sources.tables import read_table
@@ -104,12 +105,12 @@ def seeded_fold_global_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_fraction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded sample of about a tenth of the click log."""
-    return sample_fraction(read_table(spark, data_dir, "ad_clicks"), 0.1, seed=42, draw=stored_draw(42))
+    return sample_fraction(read_table(spark, data_dir, "ad_clicks"), 0.1, seed=42, stored=True)
 
 
 def sample_exact_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded sample of exactly 1,000 clicks (all of them if fewer)."""
-    return sample_exact(read_table(spark, data_dir, "ad_clicks"), 1000, seed=42, draw=stored_draw(42))
+    return sample_exact(read_table(spark, data_dir, "ad_clicks"), 1000, seed=42, stored=True)
 
 
 def csv_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:

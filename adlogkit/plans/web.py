@@ -45,8 +45,7 @@ def ip_province_counts(access: DataFrame, rules: DataFrame) -> DataFrame:
     """Hits per province, each hit counted once per matching IP range.
 
     Hits are first counted per distinct address, so the range join sees one
-    row per address however often it repeats; the ranges are bucketed so the
-    join is an equi-join rather than a nested loop.
+    row per address however often it repeats.
     """
     per_ip = (
         access.select(ipv4_number("ip").alias("ipnum"))

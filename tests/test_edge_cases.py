@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from adlogkit.operators.aggregates import approx_mean, describe_columns, seeded_fold_global
 from adlogkit.operators.graph import connected_components
-from adlogkit.operators.relational import row_index, sample_exact
+from adlogkit.operators.relational import row_index
+from adlogkit.operators.samples import sample_exact
 from adlogkit.plans.clicks import top_ads
 from adlogkit.plans.funnel import STRICT, funnel_report
 from adlogkit.plans.geo import poi_type_tags, reply_areas

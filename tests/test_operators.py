@@ -20,23 +20,14 @@ from adlogkit.operators.relational import (
     explode_range,
     range_join,
     row_index,
-    sample_exact,
-    sample_fraction,
     top_n_per_group,
     zip_by_position,
 )
+from adlogkit.operators.samples import sample_exact, sample_fraction
 
 SLOW = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 
 
-def test_union_intersection_and_distinct(spark):
-    a = spark.createDataFrame([(i,) for i in range(1, 6)], "x int")
-    b = spark.createDataFrame([(i,) for i in [1, 2, 3, 4, 4, 5, 7, 8, 9, 10]], "x int")
-    u = a.unionByName(b)
-    assert u.count() == 15 and u.distinct().count() == 9
-    assert sorted(r[0] for r in a.intersect(b).collect()) == [1, 2, 3, 4, 5]
-
-
 def test_cogroup_lists_every_key_of_any_table(spark):
     # Invented tower ids and readings.
     seen = spark.createDataFrame([("t1", 7), ("t1", 3), ("t2", 5), ("t3", None), (None, 1)], "tower string, v int")
@@ -53,16 +44,16 @@ def test_explode_range_counts(spark):
 
 
 def test_seeded_folds(spark):
-    values = [1, 2, 3, 4, 5, 10, 9, 8]
+    values = [12, 7, 30, 4, 21, 18, 2]
     df = spark.createDataFrame([(v, i % 5, "k") for i, v in enumerate(values)], "v int, b int, k string")
     buckets5 = spark.createDataFrame([(i,) for i in range(5)], "b int")
     got = seeded_fold_global(df, buckets5, "b", "v", 100).first()
-    assert got["fold_sum"] == 642
+    assert got["fold_sum"] == 6 * 100 + sum(values)
     df2 = spark.createDataFrame([(v, i % 2) for i, v in enumerate(values)], "v int, b int")
     buckets2 = spark.createDataFrame([(0,), (1,)], "b int")
     assert seeded_fold_global(df2, buckets2, "b", "v", 100).first()["max_sum"] == 300
     by_key = seeded_fold_by_key(df, ["k"], "b", "v", 100).first()
-    assert by_key["fold_sum"] == 5 * 100 + 8
+    assert by_key["fold_sum"] == 5 * 100 + len(values)
     assert by_key["min_sum"] == sum(min(100, min(v for i, v in enumerate(values) if i % 5 == b)) for b in range(5))
 
 
@@ -99,11 +90,21 @@ def test_approx_mean_interval_covers_exact_mean(spark):
 def test_range_join_equals_inequality_join(spark, points, ranges):
     p = spark.createDataFrame([(x,) for x in points], "x long")
     r = spark.createDataFrame([(i, lo, lo + w) for i, (lo, w) in enumerate(ranges)], "rid int, lo long, hi long")
-    got = sorted(tuple(row) for row in range_join(p, r, "x", "lo", "hi", bucket_bits=6).select("x", "rid").collect())
+    got = sorted(tuple(row) for row in range_join(p, r, "x", "lo", "hi").select("x", "rid").collect())
     want = sorted((x, i) for x in points for i, (lo, w) in enumerate(ranges) if lo <= x <= lo + w)
     assert got == want
 
 
+def test_a_range_over_all_addresses_is_two_rows(spark):
+    top = 2**32 - 1
+    p = spark.createDataFrame([(0,), (2**31,), (top,), (None,), (5,)], "x long")
+    r = spark.createDataFrame([("all", 0, top), ("one", 5, 5), ("none", 6, 5), ("far", -(2**40), -1), ("open", None, 9)], "name string, lo long, hi long")
+    joined = range_join(p, r, "x", "lo", "hi")
+    assert sorted(tuple(x) for x in joined.select("name", "x").collect()) == [("all", 0), ("all", 5), ("all", 2**31), ("all", top), ("one", 5)]
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "sequence(" not in plan and "array_distinct(array(shiftright" in plan
+
+
 def test_range_join_has_no_nested_loop(spark):
     p = spark.range(100).select(F.col("id").alias("x"))
     r = spark.createDataFrame([(0, 10, "a")], "lo long, hi long, name string")
@@ -157,6 +158,42 @@ def test_samples(spark):
     assert sorted(map(tuple, f.collect())) == sorted(map(tuple, sample_fraction(df, 0.1, 42).collect()))
 
 
+def test_samples_do_not_depend_on_how_files_are_split(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(60_000).withColumn("text", F.sha2(F.col("id").cast("string"), 256)).repartition(2).write.option("parquet.block.size", 1 << 16).parquet(path)
+    drawn = []
+    for split in ("128m", "100k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        try:
+            table = spark.read.parquet(path)
+            samples = [
+                sample_fraction(table, 0.1, 1, stored=True),
+                sample_fraction(table, 0.3, 1, replace=True, stored=True),
+                sample_fraction(table, 20.0, 1, replace=True, stored=True).groupBy("id").count(),
+                sample_exact(table, 7_000, 1, stored=True),
+                sample_exact(table, 7_000, 1, replace=True, stored=True),
+            ]
+            drawn.append((table.rdd.getNumPartitions(), [sorted(r[0] for r in s.collect()) for s in samples]))
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    (few, first), (many, second) = drawn
+    assert few < many and first == second
+    share, with_copies, _, exact, places = first
+    assert abs(len(share) - 6_000) < 4 * (0.09 * 60_000) ** 0.5 and abs(len(with_copies) - 18_000) < 4 * 18_000**0.5
+    # Poisson(0.3): about 60,000 * (1 - e**-0.3) different rows; 7,000 places: about 6,600.
+    assert abs(len(set(with_copies)) - 15_551) < 450 and 6_500 < len(set(places)) < 6_720
+    assert len(exact) == len(set(exact)) == len(places) == 7_000
+    assert abs(sum(exact) / 7_000 - 30_000) < 900
+
+
+def test_large_samples_of_small_tables(spark):
+    df = spark.range(100).toDF("x")
+    assert sorted(r.x for r in sample_exact(df, 100, 3).collect()) == sorted(r.x for r in sample_exact(df, 101, 3).collect()) == list(range(100))
+    assert [sample_exact(df, n, 3).count() for n in (0, 1, 99)] == [0, 1, 99]
+    counts = [r["count"] for r in sample_fraction(df, 20.0, 3, replace=True).groupBy("x").count().collect()]
+    assert abs(sum(counts) - 2_000) < 180 and min(counts) > 2
+
+
 def _union_find(n_vertices, edges):
     parent = list(range(n_vertices))
 
