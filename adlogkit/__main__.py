@@ -32,6 +32,7 @@ JOB_MODULES = [
     "adlogkit.plans.words",
     "adlogkit.plans.tags",
     "adlogkit.plans.profiles",
+    "adlogkit.plans.habits",
     "adlogkit.plans.geo",
     "adlogkit.plans.dimensions",
     "adlogkit.plans.user_functions",

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+import random
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlogkit.operators.samples import stored_draw
 
 _FOLD_OPS = {
     "sum": lambda seed, v: F.lit(seed) + F.coalesce(F.sum(v), F.lit(0)),
@@ -141,3 +144,48 @@ def approx_mean(
     return stats.select(
         F.col("m").alias("mean"), (F.col("m") - half).alias("low"), (F.col("m") + half).alias("high")
     )
+
+
+#: Files sampled of a table that has more.
+SAMPLE_FILES = 200
+
+
+def pick_files(files: Sequence[str], n: int, seed: int) -> list[str]:
+    """n of the files, all sets alike likely, whatever order they come in."""
+    return random.Random(seed).sample(sorted(files), n)
+
+
+def approx_mean_of_table(
+    spark: SparkSession,
+    path: str,
+    value: str,
+    where: Column | None = None,
+    seed: int = 42,
+    confidence: float = 0.95,
+    sample_files: int = SAMPLE_FILES,
+) -> DataFrame:
+    """[mean, low, high]: mean of ``value`` over a stored table, read only in part.
+
+    Of a table with more files than ``sample_files`` so many are drawn, and no other
+    is opened.  Rows of one file are often alike, so the interval comes from how the
+    files' sums stray from the common mean (ratio estimate of a cluster sample) and not
+    from the number of rows.  A table of fewer files is sampled by rows instead.
+    """
+    # With a schema given, listing the files opens none.
+    files = [unquote(f) for f in spark.read.schema("listed int").parquet(path).inputFiles()]
+    if len(files) <= sample_files:
+        return approx_mean(spark.read.parquet(path), value, where, seed, confidence, draw=stored_draw(seed))
+    picked = spark.read.option("basePath", path).parquet(*pick_files(files, sample_files, seed))
+    rows = picked if where is None else picked.where(where)
+    per_file = rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.sum(value).cast("double").alias("y"), F.count(value).alias("n"))
+    # Sums over the files of products, from which the squared deviations follow for any mean.
+    sums = per_file.agg(
+        F.sum("y").alias("y"), F.sum("n").alias("n"),
+        F.sum(F.col("y") ** 2).alias("yy"), F.sum(F.col("y") * F.col("n")).alias("yn"), F.sum(F.col("n") ** 2).alias("nn"),
+    )
+    mean = F.col("y") / F.nullif(F.col("n"), F.lit(0))
+    strayed = F.greatest(F.col("yy") - 2 * mean * F.col("yn") + mean**2 * F.col("nn"), F.lit(0.0))
+    unread = (1 - sample_files / len(files)) * sample_files / max(1, sample_files - 1)
+    half = Z_SCORES[confidence] * F.sqrt(strayed * unread) / F.nullif(F.col("n"), F.lit(0))
+    half = F.greatest(half, F.abs(mean) * F.lit(1e-12))
+    return sums.select(mean.alias("mean"), (mean - half).alias("low"), (mean + half).alias("high"))

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from adlogkit.functions.text import is_blank
 from adlogkit.functions.timefmt import parse_datetime
-from adlogkit.operators.aggregates import approx_mean, describe_columns, global_stats
+from adlogkit.operators.aggregates import approx_mean_of_table, describe_columns, global_stats
 from adlogkit.operators.relational import explode_range, top_n_per_group
-from adlogkit.operators.samples import stored_draw
 from adlogkit.plans.funnel import STRICT
 from adlogkit.session import use_utc
-from adlogkit.sources.tables import read_table
+from adlogkit.sources.tables import read_table, table_path
 
 
 def strict_win():
@@ -51,8 +50,7 @@ def describe_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_mean_bidprice_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampled mean bid price with a 95% confidence interval."""
-    adlog = read_table(spark, data_dir, "ad_log", "isbid", "bidprice")
-    return approx_mean(adlog, "bidprice", where=F.col("isbid") == 1, seed=42, draw=stored_draw(42))
+    return approx_mean_of_table(spark, table_path(data_dir, "ad_log"), "bidprice", where=F.col("isbid") == 1, seed=42)
 
 
 def top2_winprice_by_province_job(spark: SparkSession, data_dir: str) -> DataFrame:

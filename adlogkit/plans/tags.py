@@ -12,10 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from adlogkit.functions.ids import primary_user_id
 from adlogkit.functions.text import is_blank, split_drop_trailing
@@ -109,21 +107,6 @@ TAG_INPUT_COLUMNS = [
 ]
 
 
-def python_tagger(fn, input_cols: Sequence[str]) -> Column:
-    """Wrap a user tagging function as a tag column, run on Arrow batches.
-
-    ``fn`` takes one value per input column and returns a list of tag texts.
-    Prefer built-in expressions; this is for taggers that cannot be written
-    with them.
-    """
-    @pandas_udf(TAG_TYPE)
-    def tag_batch(batch: pd.DataFrame) -> pd.Series:
-        rows = batch.itertuples(index=False, name=None)
-        return pd.Series([[{"tag": t, "kw": None} for t in (fn(*r) or [])] for r in rows])
-
-    return tag_batch(F.struct(*[F.col(c) for c in input_cols]))
-
-
 def apply_taggers(
     df: DataFrame, taggers: Sequence[Column], keep: Sequence[str], stop_words: DataFrame | None
 ) -> DataFrame:
@@ -132,9 +115,6 @@ def apply_taggers(
     ``taggers`` are array<struct<tag, kw>> expressions; rows whose ``kw`` is a
     stop word are removed.
     """
-    from adlogkit.session import ship_package
-
-    ship_package(df.sparkSession)
     arrays = [t.cast(TAG_TYPE) for t in taggers]
     combined = arrays[0] if len(arrays) == 1 else F.concat(*arrays)
     long = df.select(*keep, F.inline(combined))

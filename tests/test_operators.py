@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from adlogkit.operators.aggregates import (
     approx_mean,
+    approx_mean_of_table,
     describe_columns,
+    pick_files,
     seeded_fold_by_key,
     seeded_fold_global,
 )
@@ -254,3 +256,27 @@ def test_general_seeded_fold(spark):
     assert got["count"] == {"k": 102 + 101, "j": 101}
     assert got["min"] == {"k": 5 + 100, "j": 1}
     assert got["max"] == {"k": 100 + 200, "j": 100}
+
+
+def test_mean_of_a_sample_of_files(spark, tmp_path):
+    # Rows of a file are alike, as in logs: an interval for single rows would be far too narrow.
+    path, files = str(tmp_path / "log"), 120
+    price = F.col("hour") * 1.0 + F.pmod(F.xxhash64("id"), F.lit(10))
+    rows = spark.range(24_000).withColumn("hour", F.pmod(F.col("id") * 7, F.lit(files)))
+    rows.select("hour", price.alias("price"), (F.col("id") % 3).alias("kind")).repartitionById(files, F.col("hour").cast("int")).write.parquet(path)
+    exact = spark.read.parquet(path).where("kind = 1").agg(F.avg("price")).first()[0]
+    covered = 0
+    for seed in range(20):
+        r = approx_mean_of_table(spark, path, "price", F.col("kind") == 1, seed, sample_files=40).first()
+        covered += r.low <= exact <= r.high
+        assert r.low < r.mean < r.high and abs(r.mean - exact) < 0.4 * exact
+    assert covered >= 17
+    # Files that are not picked are never opened.
+    names = sorted(str(f) for f in (tmp_path / "log").glob("*.parquet"))
+    kept = {f.removeprefix("file://").removeprefix("file:") for f in pick_files([f"file://{n}" for n in names], 40, 5)}
+    whole = tuple(approx_mean_of_table(spark, path, "price", None, 5, sample_files=40).first())
+    for n in set(names) - kept:
+        with open(n, "r+b") as f:
+            f.seek(4)
+            f.write(b"damaged for the test")
+    assert tuple(approx_mean_of_table(spark, path, "price", None, 5, sample_files=40).first()) == whole
