@@ -9,6 +9,7 @@ group and task.  Only the eleven columns the rules use are read.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -203,20 +204,23 @@ def store_region_counts(spark: SparkSession, data_dir: str, table: str) -> DataF
     return result
 
 
-def _region_table() -> str:
-    import uuid
+#: Session setting with the table for the region counts; each run replaces its rows.
+REGION_TABLE_SETTING = "adlogkit.jdbc.region_table"
 
-    return f"REGION_COUNTS_{uuid.uuid4().hex[:10].upper()}"
+
+def _region_table(spark: SparkSession) -> str:
+    """The table that the session names, else a new one."""
+    return spark.conf.get(REGION_TABLE_SETTING, None) or f"REGION_COUNTS_{uuid.uuid4().hex[:10].upper()}"
 
 
 def region_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per province and city, written to the configured database table."""
-    return store_region_counts(spark, data_dir, _region_table())
+    return store_region_counts(spark, data_dir, _region_table(spark))
 
 
 def jdbc_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the region counts, then read the table back in parallel ranges of ct."""
-    table = _region_table()
+    table = _region_table(spark)
     store_region_counts(spark, data_dir, table)
     url, props = jdbc.connection(spark)
     back = jdbc.read_table_in_ranges(spark, url, table, "ct", props)
