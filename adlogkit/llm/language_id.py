@@ -235,12 +235,13 @@ def keep_identified(docs: DataFrame, models: LanguageModels, max_bits_per_byte:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            last = batch.num_columns
-            names, _, rate = _predict(held.value, batch.column(last - 2), batch.column(last - 1))
+            last = batch.num_columns - 1
+            names, _, rate = _predict(held.value, batch.column(text_at), batch.column(last))
             keep = (names != UNDETERMINED) & (rate < max_bits_per_byte)
-            yield batch.select(range(last - 2)).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(range(last)).filter(pa.array(keep, pa.bool_()))
 
-    rows = docs.select(*(F.col(f"`{c}`") for c in docs.columns), F.col(text_col).alias("_text"), _has_letter(F.col(text_col)).alias("_letter"))
+    text_at = docs.columns.index(text_col)
+    rows = docs.select(*(F.col(f"`{c}`") for c in docs.columns), _has_letter(F.col(text_col)).alias("_letter"))
     return rows.mapInArrow(run, T.StructType(docs.schema.fields))
 
 

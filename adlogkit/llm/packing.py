@@ -37,6 +37,9 @@ GROUP_PIECES = 50_000
 #: The search ends after so many bins in a row that it could not empty.
 PATIENCE = 30
 
+#: Texts that are one token of their own wherever they occur.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
 #: Split pattern of the byte-level BPE vocabulary.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: The same splits where no two white-space characters meet; much faster, having no look-ahead.
@@ -49,13 +52,13 @@ def default_ranks_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def load_encoders(ranks: bytes):
+def load_encoders(ranks: bytes, special_tokens: dict[str, int]):
     """Encoders for texts with single spaces only, and for all texts."""
     import tiktoken
 
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
     return [
-        tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=table, special_tokens={})
+        tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=table, special_tokens=special_tokens)
         for name, pattern in (("single-spaced", SPLIT_SINGLE), ("any", SPLIT))
     ]
 
@@ -66,9 +69,9 @@ def cut(n: int, size: int) -> list[tuple[int, int]]:
     return [(0, head), *((start, size) for start in range(head, n, size))] if n > size else [(0, n)]
 
 
-def _tokenise(ranks: bytes, size: int):
+def _tokenise(ranks: bytes, size: int, special_tokens: dict[str, int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        single, every = load_encoders(ranks)
+        single, every = load_encoders(ranks, special_tokens)
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
                 part = batch.slice(first, 1000)
@@ -76,7 +79,9 @@ def _tokenise(ranks: bytes, size: int):
                 double = pc.match_substring_regex(texts, _DOUBLE_SPACE).to_pylist()
                 rows, pieces = [], []
                 for row, (text, slow) in enumerate(zip(texts.to_pylist(), double, strict=True)):
-                    ids = (every if slow else single).encode_ordinary(text)
+                    encoder = every if slow else single
+                    special = any(token in text for token in special_tokens)
+                    ids = encoder.encode(text, allowed_special="all") if special else encoder.encode_ordinary(text)
                     ids.append(END_OF_DOCUMENT)
                     data = np.array(ids, "<u4").tobytes()
                     for piece, (start, length) in enumerate(cut(len(ids), size)):
@@ -205,13 +210,19 @@ def _pack_group(size: int):
 
 
 def pack_documents(
-    docs: DataFrame, ranks_file: str | None = None, size: int = SEQUENCE_TOKENS, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    ranks_file: str | None = None,
+    size: int = SEQUENCE_TOKENS,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    special_tokens: dict[str, int] = SPECIAL_TOKENS,
 ) -> DataFrame:
     """[doc_id, piece, start, length, ids_crc32, sequence_id, offset]: one row per piece.
 
     A null or empty text is a document of one token, its end mark.  Every input
     row is packed, repeated ones and those without an id included.  Offsets in
-    a sequence run without gaps from 0.
+    a sequence run without gaps from 0.  Without ``special_tokens`` their texts are
+    ordinary text.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -219,7 +230,7 @@ def pack_documents(
         ranks = f.read()
     id_type = docs.schema[id_col].dataType.simpleString()
     fields = f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long"
-    pieces = stage(docs.select(id_col, text_col).mapInArrow(_tokenise(ranks, size), fields), "packing-pieces")
+    pieces = stage(docs.select(id_col, text_col).mapInArrow(_tokenise(ranks, size, special_tokens), fields), "packing-pieces")
     groups = max(1, round(pieces.count() / GROUP_PIECES))
     # Dealt by place in the stored table: even however often an id or a text repeats.
     place = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"))

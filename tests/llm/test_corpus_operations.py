@@ -87,10 +87,9 @@ def test_packing_keeps_every_token(spark):
     from tokenizers import Tokenizer
 
     rng = random.Random(3)
-    texts = [None, "", "  two  blanks\n\n and  more ", "don't <|endoftext|>", *(" ".join(words(rng, n)) for n in (5, 900, 4000))]
+    texts = [None, "", "  two  blanks\n\n and  more ", "don't <|endoftext|>", "<|endoftext|> <|endoftext|>  x<|endoftext|><|endoftext", *(" ".join(words(rng, n)) for n in (5, 900, 4000))]
     rows = packing.pack_documents(docs_of(spark, texts)).collect()
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     for k, text in enumerate(texts):
         ids = [*plain.encode(text or "", add_special_tokens=False).ids, 0]
         pieces = sorted((r.piece, r.start, r.length, r.ids_crc32) for r in rows if r.doc_id == k)
