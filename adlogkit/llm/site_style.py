@@ -1,17 +1,20 @@
 """Main text of web pages by site style trees.
 
 Pages of one host share templates.  Merging their element trees by tag, class
-and id shows which branches carry content and which repeat: a branch's content
-importance is the entropy of its text over the host's different pages (1 where
-every page differs, 0 where all agree), after Yi, Liu and Li, "Eliminating noisy
-information in web pages for data mining", 2003.  Low-importance branches are
-cut from each page.  Menus, footers and controls are cut on every page.
-
-Forms, and names such as "ad" or "comments", only make a branch doubtful.  Inside
-an article, or around a page's main text, a doubtful branch is cut if the style tree
-finds it unimportant and stays if the tree finds it important.  Where a host has too
-few pages to tell, the class or role decides inside an article, but never an id or a
-form, because ids are often made from headings.  Elsewhere doubtful branches are cut.
+and id shows which branches carry content and which repeat.  A branch's importance
+combines two entropies over the host's different pages (1 where every page
+differs, 0 where all agree): that of its text and that of its layout, the elements
+directly below it.  This follows Yi, Liu and Li, "Eliminating noisy information in
+web pages for data mining", 2003.  Low-importance branches are cut from each page.
+Menus, footers and controls are cut on every page.
+
+Names such as "ad" only make a branch doubtful.  Inside an article a doubtful branch is
+cut if the style tree finds it unimportant and stays if the tree finds it important.
+Where a host has too few pages to tell, the class or role decides, but never an id,
+because ids are often made from headings.  Readers' comments differ from page to page
+like an article does, so their class or role alone decides.  Forms are cut unless
+they hold most of the page's text.  Outside of articles all doubtful branches are
+cut but those around the main text.
 
 The main text is what is left of the page's ``article`` or ``main`` elements, unless
 more is left outside them than in the largest: then the text outside belongs to it,
@@ -38,6 +41,9 @@ MIN_IMPORTANCE = 0.3
 #: ... on hosts with at least this many different pages.
 MIN_PAGES = 5
 
+#: Share of the layout in the importance of a branch with elements below it.
+LAYOUT_SHARE = 0.1
+
 #: Elements that never hold main text.
 CUT_TAGS = frozenset(
     "head title nav footer aside button select option textarea menu dialog"
@@ -52,6 +58,8 @@ CUT_WORDS = frozenset(
     " breadcrumb breadcrumbs footer masthead comment comments discussion disqus replies share sharing"
     " social related recommended newsletter subscribe subscription signup login search pagination".split()
 )
+#: Those of readers' comments, which differ from page to page.
+COMMENT_WORDS = frozenset("comment comments disqus replies".split())
 BLOCK_TAGS = frozenset(
     "html body address article aside blockquote dd details div dl dt fieldset figcaption figure footer form"
     " h1 h2 h3 h4 h5 h6 header hr legend li main menu nav ol p pre section summary table tbody td tfoot th"
@@ -82,14 +90,19 @@ class _Element:
 class _Doubt:
     """An element whose tag or name speaks against it; ``named`` if its class or role does."""
 
-    __slots__ = ("inside", "named", "path")
+    __slots__ = ("comments", "form", "inside", "named", "path")
+
+    def __init__(self, path: int, inside: bool, named: bool, comments: bool, form: bool) -> None:
+        self.path, self.inside, self.named, self.comments, self.form = path, inside, named, comments, form
 
-    def __init__(self, path: int, inside: bool, named: bool) -> None:
-        self.path, self.inside, self.named = path, inside, named
 
+def blocks(
+    html: str, unimportant: frozenset[int] = frozenset(), layouts: dict[int, list[int]] | None = None
+) -> list[tuple[int, int, str, tuple[_Doubt, ...]]]:
+    """(branch, number of its article or 0, text, doubtful elements around it) of every block that is not cut, in page order.
 
-def blocks(html: str, unimportant: frozenset[int] = frozenset()) -> list[tuple[int, int, str, tuple[_Doubt, ...]]]:
-    """(branch, number of its article or 0, text, doubtful elements around it) of every block that is not cut, in page order."""
+    The branches directly below each branch are added to ``layouts``.
+    """
     root = _Element("", 0, False, 0, ())
     stack, out, held, articles = [root], [], [], 0
 
@@ -154,8 +167,11 @@ def blocks(html: str, unimportant: frozenset[int] = frozenset()) -> list[tuple[i
         if not cut and tells and tag not in ("html", "body", "article", "main"):
             if path == above.path:
                 path = xxhash.xxh64_intdigest(f"{above.path} {tag}") >> 1
-            doubts = (*doubts, _Doubt(path, inside > 0, bool(against - {"id"})))
+            by_class = {w for kind, name in names if kind != "id" for w in _WORDS.findall(name)}
+            doubts = (*doubts, _Doubt(path, inside > 0, bool(against - {"id"}), not COMMENT_WORDS.isdisjoint(by_class), tag in FORM_TAGS))
             cut = path in unimportant
+        if layouts is not None and path != above.path:
+            layouts.setdefault(above.path, []).append(path)
         if (cut and not above.cut) or doubts != above.doubts:
             end_block()
         stack.append(_Element(tag, path, cut, inside, doubts))
@@ -173,8 +189,10 @@ def certain(found: list[tuple[int, int, str, tuple[_Doubt, ...]]], important: fr
     articles = [doubts for _, inner, _, doubts in found if inner]
 
     def stays(d: _Doubt) -> bool:
+        if d.inside and d.form:
+            return 2 * within[d] > total
         if d.inside:
-            return d.path in important or not d.named
+            return not d.comments and (d.path in important or not d.named)
         # Around the main text: most of the page, and no article lies elsewhere.
         return 2 * within[d] > total and all(d in doubts for doubts in articles)
 
@@ -195,13 +213,14 @@ def main_text(html: str, unimportant: frozenset[int] = frozenset(), important: f
 
 
 def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(host, branch, hash of its text, hash of the page's text, is doubtful) for every branch of a page."""
+    """(host, branch, hash of its text, hash of its layout or 0, hash of the page's text, is doubtful) for every branch of a page."""
     for batch in batches:
         hosts, rows = [], []
         for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             texts: dict[int, xxhash.xxh64] = {}
             page, doubtful = xxhash.xxh64(), set()
-            found = blocks(html)
+            layouts: dict[int, list[int]] = {}
+            found = blocks(html, layouts=layouts)
             for branch, _, text, doubts in found:
                 around = {d.path for d in doubts}
                 doubtful |= around
@@ -210,11 +229,12 @@ def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, _, text in certain(found):
                 page.update(text + "\n")
             hosts.extend([host] * len(texts))
-            rows.extend((b, t.intdigest(), page.intdigest(), b in doubtful) for b, t in texts.items())
-        table = np.array(rows, np.uint64).reshape(-1, 4).view(np.int64)
+            below = {b: xxhash.xxh64_intdigest(np.array(layouts[b], np.uint64).tobytes()) if b in layouts else 0 for b in texts}
+            rows.extend((b, t.intdigest(), below[b], page.intdigest(), b in doubtful) for b, t in texts.items())
+        table = np.array(rows, np.uint64).reshape(-1, 5).view(np.int64)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(hosts, pa.string()), *(pa.array(np.ascontiguousarray(table[:, k])) for k in range(4))],
-            ["host", "branch", "content", "page", "doubtful"],
+            [pa.array(hosts, pa.string()), *(pa.array(np.ascontiguousarray(table[:, k])) for k in range(5))],
+            ["host", "branch", "content", "layout", "page", "doubtful"],
         )
 
 
@@ -232,15 +252,24 @@ def unimportant_branches(pages: DataFrame, min_importance: float = MIN_IMPORTANC
     """
     seen = (
         pages.where("host is not null and html is not null").select("host", "html")
-        .mapInArrow(_branches, "host string, branch long, content long, page long, doubtful long").distinct()
+        .mapInArrow(_branches, "host string, branch long, content long, layout long, page long, doubtful long").distinct()
     )
-    per_text = seen.groupBy("host", "branch", "content").agg(F.count(F.lit(1)).alias("n"), F.max("doubtful").alias("doubtful"))
-    total, spread = F.sum("n"), F.sum(F.col("n") * F.log("n"))
-    entropy = (F.log(total) - spread / total) / F.log(total)
+    kinds = [F.struct(F.lit(k).alias("kind"), F.col(k).alias("value")) for k in ("content", "layout")]
+    each = seen.select("host", "branch", "doubtful", F.inline(F.array(*kinds)))
+    per_value = each.groupBy("host", "branch", "kind", "value").agg(F.count(F.lit(1)).alias("n"), F.max("doubtful").alias("doubtful"))
+
+    def entropy(kind: str) -> Column:
+        n = F.when(F.col("kind") == kind, F.col("n"))
+        return (F.log(F.sum(n)) - F.sum(n * F.log(n)) / F.sum(n)) / F.log(F.sum(n))
+
+    has_layout = F.max((F.col("kind") == "layout") & (F.col("value") != 0))
+    combined = (1 - LAYOUT_SHARE) * entropy("content") + LAYOUT_SHARE * entropy("layout")
     low = F.col("importance") < min_importance
-    judged = per_text.groupBy("host", "branch").agg(total.alias("pages"), entropy.alias("importance"), F.max("doubtful").alias("doubtful")).where(
-        (F.col("pages") >= min_pages) & (low | (F.col("doubtful") == 1))
-    )
+    judged = per_value.groupBy("host", "branch").agg(
+        F.sum(F.when(F.col("kind") == "content", F.col("n"))).alias("pages"),
+        F.when(has_layout, combined).otherwise(entropy("content")).alias("importance"),
+        F.max("doubtful").alias("doubtful"),
+    ).where((F.col("pages") >= min_pages) & (low | (F.col("doubtful") == 1)))
     return judged.groupBy("host").agg(
         F.collect_list(F.when(low, F.col("branch"))).alias("branches"), F.collect_list(F.when(~low, F.col("branch"))).alias("important")
     )

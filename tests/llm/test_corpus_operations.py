@@ -284,6 +284,26 @@ def test_names_and_forms_do_not_cut_an_article(spark):
     assert {r.page_id: r.text for r in got} == {i: f"text {c}\n\npoints {c}" for i, c in enumerate("abcdefgh")}
 
 
+def test_comments_and_forms_are_cut_inside_articles(spark):
+    # Comments differ from page to page, as articles do.
+    html = "<article><p>text {0}</p><section class=comments><p>reader {0}</p></section><section id=comments-on-law><p>chapter {0}</p></section></article>"
+    rows = [(i, "http://h.example/a", html.format("abcdefgh"[i])) for i in range(8)]
+    rows.append((8, "http://one.example/", "<article><p>A whole story</p><form><p>Your name</p><input></form></article>"))
+    rows.append((9, "http://two.example/", "<article><form><p>A story in a page of one form</p></form></article>"))
+    got = site_style.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    want = {i: f"text {c}\n\nchapter {c}" for i, c in enumerate("abcdefgh")} | {8: "A whole story", 9: "A story in a page of one form"}
+    assert {r.page_id: r.text for r in got} == want
+
+
+def test_layout_counts_towards_importance(spark):
+    # One page of eight has another text in the box; only on one host does the box's layout differ too.
+    html = "<article><p>text {0}</p><div class=box>{1}{2}</div></article>"
+    pages = [("plain.example", html.format(c, c == "a", "")) for c in "abcdefgh"]
+    pages += [("varied.example", html.format(c, c == "a", f"<b class={c}></b>")) for c in "abcdefgh"]
+    cut = site_style.unimportant_branches(spark.createDataFrame(pages, "host string, html string"), min_importance=0.2)
+    assert [(r.host, len(r.branches)) for r in cut.collect()] == [("plain.example", 1)]
+
+
 def test_a_story_outside_of_articles_stays():
     story = "<div><p>" + "A long story. " * 20 + "</p></div>"
     told = ("A long story. " * 20).strip()
