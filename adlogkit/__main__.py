@@ -33,6 +33,7 @@ JOB_MODULES = [
     "adlogkit.plans.tags",
     "adlogkit.plans.profiles",
     "adlogkit.plans.habits",
+    "adlogkit.plans.audience",
     "adlogkit.plans.geo",
     "adlogkit.plans.dimensions",
     "adlogkit.plans.user_functions",

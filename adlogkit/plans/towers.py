@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlogkit.functions.timefmt import parse_compact, seconds
@@ -45,6 +45,60 @@ def dwell_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dwell_time(read_table(spark, data_dir, "tower_signals", "phone", "ts", "station", "event_type"))
 
 
+def _signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[phone, station, at, entry]: the distinct signals with a readable time."""
+    use_utc(spark)
+    signals = read_table(spark, data_dir, "tower_signals", "phone", "ts", "station", "event_type")
+    entry = (F.col("event_type") == ENTRY).alias("entry")
+    return signals.select("phone", "station", parse_compact("ts").alias("at"), entry).where(F.col("at").isNotNull()).distinct()
+
+
+def station_flows(signals: DataFrame) -> DataFrame:
+    """[from_station, to_station, moves, phones]: trips between towers.
+
+    A trip leads from one entry of a phone to its next at another tower, however much
+    later; entries of the same second come in order of the tower.
+    """
+    before = F.lag("station").over(Window.partitionBy("phone").orderBy("at", "station"))
+    moves = signals.where("entry").select("phone", before.alias("from_station"), F.col("station").alias("to_station"))
+    per_phone = moves.where(F.col("from_station") != F.col("to_station")).groupBy("from_station", "to_station", "phone").count()
+    return per_phone.groupBy("from_station", "to_station").agg(F.sum("count").alias("moves"), F.count(F.lit(1)).alias("phones"))
+
+
+def station_flows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of trips and of phones that made them, for each pair of towers."""
+    return station_flows(_signals(spark, data_dir))
+
+
+def station_load(signals: DataFrame) -> DataFrame:
+    """[station, peak_phones, peak_start]: when most phones were at a tower at once.
+
+    A phone stays from an entry up to its first later exit there.  An entry
+    without one, or followed by another entry before it, is no stay.  Arrivals
+    and departures are added up per second before they are put in order, so a busy
+    tower is at most one row a second.
+    """
+    second = seconds("at")
+    later = Window.partitionBy("phone", "station").orderBy(second).rangeBetween(1, Window.unboundedFollowing)
+    leaves, enters = (F.min(F.when(F.col("entry") == kind, F.col("at"))).over(later) for kind in (False, True))
+    stays = signals.select("station", "at", "entry", leaves.alias("leaves"), enters.alias("enters")).where(
+        F.col("entry") & F.col("leaves").isNotNull() & (F.col("enters").isNull() | (F.col("enters") >= F.col("leaves")))
+    )
+    changes = F.array(F.struct(F.col("at"), F.lit(1).alias("change")), F.struct(F.col("leaves").alias("at"), F.lit(-1).alias("change")))
+    per_second = stays.select("station", F.inline(changes)).groupBy("station", "at").agg(F.sum("change").alias("change"))
+    present = F.sum("change").over(Window.partitionBy("station").orderBy("at"))
+    # The greatest number first, then the earliest time.
+    peak = F.max_by(F.struct("present", "at"), F.struct(F.col("present"), -seconds("at")))
+    return per_second.withColumn("present", present).groupBy("station").agg(peak.alias("peak")).select(
+        "station", F.col("peak.present").alias("peak_phones"), F.col("peak.at").alias("peak_start")
+    )
+
+
+def station_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest moment of every tower and the phones there at once."""
+    return station_load(_signals(spark, data_dir))
+
+
 def _stays(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     signals = read_table(spark, data_dir, "tower_signals", "phone", "ts", "station", "event_type")
@@ -164,3 +218,25 @@ SELECT a.station, a.lon, a.lat, b.lon AS other_lon, b.lat AS other_lat
 FROM towers a JOIN towers b ON a.station = b.station
 WHERE a.lon IS DISTINCT FROM b.lon OR a.lat IS DISTINCT FROM b.lat
 """
+
+_DISTINCT_SIGNALS_SQL = """
+WITH s AS (SELECT DISTINCT phone, station, event_type = '1' AS entry, try_strptime(ts, '%Y%m%d%H%M%S') AS t
+           FROM tower_signals WHERE regexp_full_match(ts, '[0-9]{14}') AND try_strptime(ts, '%Y%m%d%H%M%S') IS NOT NULL)
+"""
+
+STATION_FLOWS_SQL = _DISTINCT_SIGNALS_SQL + """
+, m AS (SELECT phone, station, lag(station) OVER (PARTITION BY phone ORDER BY t, station) AS before FROM s WHERE entry)
+SELECT before AS from_station, station AS to_station, count(*)::BIGINT AS moves, count(DISTINCT phone)::BIGINT AS phones
+FROM m WHERE before <> station GROUP BY 1, 2
+"""
+
+STATION_LOAD_SQL = _DISTINCT_SIGNALS_SQL + """
+, e AS (SELECT a.phone, a.station, a.t, (SELECT min(b.t) FROM s b WHERE b.phone = a.phone AND b.station = a.station
+          AND NOT b.entry AND b.t > a.t) AS leaves FROM s a WHERE a.entry),
+k AS (SELECT * FROM e WHERE leaves IS NOT NULL AND NOT EXISTS (SELECT 1 FROM e x WHERE x.phone = e.phone
+          AND x.station = e.station AND x.t > e.t AND x.t < e.leaves)),
+n AS (SELECT a.station, a.t, count(DISTINCT b.phone) AS present FROM (SELECT DISTINCT station, t FROM k) a
+      JOIN k b ON b.station = a.station AND b.t <= a.t AND b.leaves > a.t GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY station ORDER BY present DESC, t) AS place FROM n)
+SELECT station, present::BIGINT AS peak_phones, t AS peak_start FROM r WHERE place = 1
+"""

@@ -47,9 +47,14 @@ _SPARK_TYPES = {"string": StringType(), "int": IntegerType(), "double": DoubleTy
 ADLOG_SCHEMA = StructType([StructField(n, _SPARK_TYPES[t], True) for n, t in ADLOG_FIELDS])
 
 
+def strict_int(c: Column) -> Column:
+    """Optional sign then digits within 32 bits, else null."""
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("int"))
+
+
 def lenient_int(c: Column) -> Column:
     """Optional sign then digits within 32 bits, else 0."""
-    return F.coalesce(F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("int")), F.lit(0))
+    return F.coalesce(strict_int(c), F.lit(0))
 
 
 def lenient_double(c: Column) -> Column:
@@ -92,6 +97,26 @@ def ingest_adlog(lines: DataFrame, names: list[str] | None = None) -> DataFrame:
     return split_lines(lines).select(*lenient_cast(F.col("_f"), names))
 
 
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """[value, reason, bad_fields]: the lines that ingest drops or silently changes.
+
+    A line with fewer than 85 fields is "short".  Any other is "damaged" if a number
+    in it does not parse, so that ingest stores 0; ``bad_fields`` names these
+    columns in line order.
+    """
+    fields = F.col("_f")
+    parsed = {"int": strict_int, "double": lambda c: c.try_cast("double")}
+    broken = [
+        F.when(parsed[kind](fields[i]).isNull(), F.lit(name)) for i, (name, kind) in enumerate(ADLOG_FIELDS) if kind in parsed
+    ]
+    short = F.size(fields) < FIELD_COUNT
+    none = F.array().cast("array<string>")
+    checked = lines.select("value", F.split(F.col("value"), ",", -1).alias("_f")).select(
+        "value", F.when(short, "short").otherwise("damaged").alias("reason"), F.when(short, none).otherwise(F.array_compact(F.array(*broken))).alias("bad_fields")
+    )
+    return checked.where((F.col("reason") == "short") | (F.size("bad_fields") > 0))
+
+
 def store_adlog(lines: DataFrame, path: str) -> None:
     """Ingest raw lines and store them as Snappy Parquet."""
     ingest_adlog(lines).write.option("compression", "snappy").parquet(path)
@@ -113,6 +138,13 @@ def adlog_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def adlog_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines that ingest drops or changes, with the reason, stored for repair."""
+    from adlogkit.session import stage
+
+    return stage(rejected_lines(read_table(spark, data_dir, "ad_log_lines", "value")), "ad-log-quarantine")
+
+
 def lenient_cast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funnel columns of the raw ad-log lines, typed leniently."""
     lines = read_table(spark, data_dir, "ad_log_lines", "value")
@@ -143,3 +175,19 @@ def _lenient_cast_sql(names: list[str]) -> str:
 
 LENIENT_CAST_SQL = _lenient_cast_sql(LENIENT_CAST_COLUMNS)
 ADLOG_INGEST_SQL = _lenient_cast_sql([n for n, _ in ADLOG_FIELDS])
+
+
+def _rejects_sql() -> str:
+    tests = {"int": "NOT regexp_full_match({0}, '[+-]?[0-9]+') OR try_cast({0} AS INTEGER) IS NULL", "double": "try_cast(trim({0}) AS DOUBLE) IS NULL"}
+    broken = ", ".join(
+        f"CASE WHEN {tests[kind].format(f'f[{i}]')} THEN '{name}' END" for i, (name, kind) in enumerate(ADLOG_FIELDS, 1) if kind in tests
+    )
+    return f"""
+WITH l AS (SELECT value, string_split(value, ',') AS f FROM ad_log_lines),
+b AS (SELECT value, len(f) < {FIELD_COUNT} AS short, list_filter([{broken}], lambda x: x IS NOT NULL) AS bad FROM l)
+SELECT value, CASE WHEN short THEN 'short' ELSE 'damaged' END AS reason, CASE WHEN short THEN [] ELSE bad END AS bad_fields
+FROM b WHERE short OR len(bad) > 0
+"""
+
+
+ADLOG_REJECTS_SQL = _rejects_sql()
