@@ -100,3 +100,12 @@ def test_user_ids_priority_prefix_and_dedup(spark):
     assert got[0]["ids"] == ["MCm1", "IDh1"] and got[0]["uid"] == "MCm1"
     assert got[1]["ids"] == ["IMx"] and got[1]["uid"] == "IMx"
     assert got[2]["ids"] == [] and got[2]["uid"] == NO_USER_ID
+
+
+def test_ids_of_unicode_blanks_are_no_ids(spark):
+    from adlogkit.functions.ids import ID_COLUMNS
+
+    rows = [("\u3000", "\u2003\t", "x"), ("\u3000 a", None, ""), ("", " ", "\u2028")]
+    columns = [F.col(c) if c in ("imei", "mac", "idfa") else F.lit("").alias(c) for c in ID_COLUMNS]
+    df = spark.createDataFrame(rows, "imei string, mac string, idfa string").select(*columns)
+    assert [tuple(r) for r in df.select(prefixed_ids(), primary_user_id()).collect()] == [(["IDx"], "IDx"), (["IM\u3000 a"], "IM\u3000 a"), ([], NO_USER_ID)]

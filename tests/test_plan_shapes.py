@@ -84,3 +84,10 @@ def test_top_n_limits_each_group_before_the_shuffle(spark, tiny):
 def test_filters_reach_the_scan(spark, tiny):
     plan = _plan(adlog_reports.price_range_by_adspace_job(spark, tiny))
     assert "PushedFilters: [IsNotNull(isbid), EqualTo(isbid,1)]" in plan
+
+
+def test_repeated_addresses_are_dropped_before_they_meet(spark):
+    one, two = (spark.createDataFrame([(ip,)] * 3, "ip string") for ip in ("1.1.1.1", "2.2.2.2"))
+    plan = web.common_ips(one, two)._jdf.queryExecution().optimizedPlan().toString()
+    below_join = plan.split("Join LeftSemi", 1)[1]
+    assert below_join.count("Aggregate [ip") == 2
