@@ -8,10 +8,11 @@ dismissed; all others are recomputed in double precision, which alone decides.
 
 Vectors meet in cells around pivots.  A vector belongs to its nearest pivot's
 cell and visits every other cell nearly as close, so close pairs on a border
-are met too.  Cells are compared in blocks of a fixed size, each pair of blocks
-a task of its own: a cell of any size is spread out and never capped.  Blocks
-return link counts and component edges, not pairs, and equal vectors are
-compared once.
+are met too.  Only a cell's own vectors are compared with all that meet there, as
+visitors of the same cell meet at home.  Cells are compared in blocks of a bounded
+size, each pair of blocks a task of its own: a cell of any size is spread out and
+never capped.  Blocks return link counts and component edges, not pairs, and equal
+vectors are compared once.
 """
 
 from __future__ import annotations
@@ -29,15 +30,18 @@ from adlogkit.sources.tables import read_table
 
 MIN_COSINE = 0.9
 #: Vectors per pivot aimed at, and the most pivots drawn (the index's whole sample).
-CELL_VECTORS, MAX_PIVOTS = 1_000, 4_096
+#: Large cells are cheap to compare by codes and leave few borders to visit across.
+CELL_VECTORS, MAX_PIVOTS = 4_000, 4_096
 #: A vector visits cells whose pivot's cosine is at most this much below its own pivot's.
 BORDER = 0.2
 #: Half-width of the confidence interval, in standard deviations of the estimate.
 CONFIDENCE = 5.0
-#: Vectors in a block.
-BLOCK = 2_048
+#: Vector components in a block of a cell's own vectors, and in one of all that meet there.
+OWN_BLOCK, MET_BLOCK = 2**19, 2**21
+#: Pairs estimated at a time.
+PAIRS = 2**21
 
-_INDEXED = "cell int, home int, key long, copies long, vector array<float>, code binary, factor double"
+_PLACED = "cell int, a int, b int, own boolean, met boolean, home int, visits array<int>, key long, copies long, vector array<float>"
 
 
 def rotation(dim: int) -> np.ndarray:
@@ -58,13 +62,17 @@ def encode(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.packbits(turned >= 0, axis=1), np.abs(turned).sum(1) / np.sqrt(units.shape[1])
 
 
-def upper_bounds(queries: np.ndarray, codes: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """Upper confidence bound of every query's cosine with every coded vector."""
-    dim = queries.shape[1]
+def estimator(codes: np.ndarray, factors: np.ndarray, dim: int) -> np.ndarray:
+    """One column per coded vector; ``turn(queries) @ columns`` are upper confidence bounds of the cosines."""
     signs = np.unpackbits(codes, axis=1, count=dim).astype(np.float32) * 2 - 1
-    turned = (queries @ rotation(dim) / np.sqrt(dim)).astype(np.float32)
     spread = np.sqrt(np.maximum(1 - factors**2, 0) / np.maximum(dim - 1, 1)) / factors
-    return turned @ signs.T / factors.astype(np.float32) + (CONFIDENCE * spread).astype(np.float32)
+    return np.vstack([signs.T / factors.astype(np.float32), (CONFIDENCE * spread).astype(np.float32)])
+
+
+def turn(queries: np.ndarray) -> np.ndarray:
+    """Queries rotated and scaled like the codes, with a one for the width of the interval."""
+    dim = queries.shape[1]
+    return np.hstack([queries @ rotation(dim) / np.sqrt(dim), np.ones((len(queries), 1))]).astype(np.float32)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -72,25 +80,70 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return flat.reshape(len(column), -1)
 
 
-def _index(pivots: np.ndarray):
-    """Each vector with its code, once for its own cell and once for each it visits."""
+def _near_cells(units: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each vector's home, and (row, cell) for every cell it is in, row by row."""
+    near = units @ pivots.T
+    row, cell = np.nonzero(near >= near.max(1, keepdims=True) - BORDER)
+    return near.argmax(1), row, cell
+
+
+def _count_members(pivots: np.ndarray):
+    """How many vectors of each batch belong to each cell, and how many are in it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, met = np.zeros(len(pivots), np.int64), np.zeros(len(pivots), np.int64)
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            units = unit(_matrix(batch.column(2)))
-            codes, factors = encode(units)
-            near = units @ pivots.T
-            home = near.argmax(1)
-            row, cell = np.nonzero(near >= near.max(1, keepdims=True) - BORDER)
-            some = batch.take(pa.array(row))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(cell.astype(np.int32)), pa.array(home[row].astype(np.int32)), some.column(0), some.column(1), some.column(2),
-                    pa.array([c.tobytes() for c in codes[row]], pa.binary()), pa.array(factors[row]),
-                ],
-                ["cell", "home", "key", "copies", "vector", "code", "factor"],
-            )
+            for at in range(0, batch.num_rows, 1_000):
+                home, _, cell = _near_cells(unit(_matrix(batch.column(0).slice(at, 1_000))), pivots)
+                own += np.bincount(home, minlength=own.size)
+                met += np.bincount(cell, minlength=met.size)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(own.size, dtype=np.int32)), pa.array(own), pa.array(met)], ["cell", "own", "met"])
+
+    return run
+
+
+def _place(pivots: np.ndarray, own_blocks: np.ndarray, met_blocks: np.ndarray):
+    """Each vector, once for every pair of blocks (a, b) that it is part of.
+
+    In the blocks of its home a vector is compared with all others (``own``); in
+    every cell that it is in, its home included, others are compared with it (``met``).
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, 1_000):
+                batch = whole.slice(start, 1_000)
+                home, row, cell = _near_cells(unit(_matrix(batch.column(2))), pivots)
+                key = batch.column(0).to_numpy().view(np.uint64)
+                a, b = (key % own_blocks[home]).astype(np.int32), (key >> np.uint64(32)).astype(np.int64)
+                # Met by every block of the cell's own vectors ...
+                times = own_blocks[cell].astype(np.int64)
+                r, c = np.repeat(row, times), np.repeat(cell, times)
+                first = np.arange(r.size) - np.repeat(np.cumsum(times) - times, times)
+                second = b[r] % met_blocks[c]
+                own = (home[r] == c) & (a[r] == first)
+                # ... and, at home, compared with the other blocks of all that meet there.
+                times = met_blocks[home]
+                r2 = np.repeat(np.arange(home.size), times)
+                other = np.arange(r2.size) - np.repeat(np.cumsum(times) - times, times)
+                more = other != b[r2] % met_blocks[home[r2]]
+                r2, other = r2[more], other[more]
+                rows, own = np.concatenate([r, r2]), np.concatenate([own, np.ones(r2.size, bool)])
+                visits = pa.ListArray.from_arrays(
+                    pa.array(np.searchsorted(row, np.arange(home.size + 1)).astype(np.int32)), pa.array(cell.astype(np.int32))
+                )
+                some = batch.take(pa.array(rows))
+                columns = {
+                    "cell": np.concatenate([c, home[r2]]).astype(np.int32),
+                    "a": np.concatenate([first, a[r2]]).astype(np.int32),
+                    "b": np.concatenate([second, other]).astype(np.int32),
+                    "own": own,
+                    "met": np.arange(rows.size) < r.size,
+                    "home": home[rows].astype(np.int32),
+                    "visits": visits.take(pa.array(rows, mask=~own)),
+                    "key": some.column(0),
+                    "copies": some.column(1),
+                    "vector": some.column(2),
+                }
+                yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in columns.values()], list(columns))
 
     return run
 
@@ -109,51 +162,55 @@ def _roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         label = new
 
 
-def _compare(pivots: np.ndarray, min_cosine: float):
-    """Links between two blocks of a cell, or within one."""
+def _compare(min_cosine: float):
+    """Links between a block of a cell's own vectors and a block of all that meet there."""
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        first, second, cell = (table.column(n)[0].as_py() for n in ("a", "b", "cell"))
-        side = table.column("block").to_numpy() == first
-        left, right = np.flatnonzero(side), np.flatnonzero(~side) if first != second else np.flatnonzero(side)
+        cell = table.column("cell")[0].as_py()
+        own, met = (np.flatnonzero(table.column(n).to_numpy()) for n in ("own", "met"))
         units = unit(_matrix(table.column("vector").chunk(0)))
+        single = units.astype(np.float32)
         key, copies, home = (table.column(n).to_numpy() for n in ("key", "copies", "home"))
-        codes = np.frombuffer(b"".join(table.column("code").to_pylist()), np.uint8).reshape(len(key), -1)
-        factors = table.column("factor").to_numpy()
-        links, src, dst = np.zeros(len(key), np.int64), [], []
-        for at in range(0, left.size, 512):
-            rows = left[at : at + 512]
-            i, j = np.nonzero(upper_bounds(units[rows], codes[right], factors[right]) >= min_cosine)
-            i, j = rows[i], right[j]
-            # Each pair once: not twice within a block, and in one cell only.
-            keep = (i < j) if first == second else np.ones(i.size, bool)
-            keep &= (home[i] == cell) | (home[j] == cell)
+        visits = table.column("visits").chunk(0)
+        cells = int(max(home.max(), cell)) + 1
+        # The earlier cells that own vectors visit, as row * cells + cell.
+        goes = np.repeat(np.arange(len(key)), visits.value_lengths().fill_null(0).to_numpy()), visits.flatten().to_numpy()
+        goes = (goes[0] * cells + goes[1])[goes[1] < cell]
+        columns = estimator(*encode(units[met]), units.shape[1])
+        links, root, held = np.zeros(len(key), np.int64), np.arange(len(key)), []
+        step = max(1, PAIRS // max(1, met.size))
+        for at in range(0, own.size, step):
+            rows = own[at : at + step]
+            i, j = np.divmod(np.flatnonzero(turn(units[rows]) @ columns >= min_cosine), met.size)
+            i, j = rows[i], met[j]
+            # Each pair once, also where both belong to this cell.
+            keep = (home[j] != cell) | (key[i] < key[j])
             i, j = i[keep], j[keep]
             for k in range(0, i.size, 100_000):
                 x, y = i[k : k + 100_000], j[k : k + 100_000]
+                # Single precision first: it moves half the bytes, and errs by far less than the margin.
+                near = np.einsum("ij,ij->i", single[x], single[y]) >= min_cosine - 1e-3
+                x, y = x[near], y[near]
                 near = np.einsum("ij,ij->i", units[x], units[y]) >= min_cosine
                 x, y = x[near], y[near]
-                again = _met_earlier(units, home, pivots, cell, x, y)
-                x, y = x[~again], y[~again]
+                # A pair that also meets in the other's home counts in the earlier cell.
+                first = (home[y] >= cell) | ~np.isin(x * cells + home[y], goes)
+                x, y = x[first], y[first]
                 links += np.bincount(x, copies[y], len(key)).astype(np.int64) + np.bincount(y, copies[x], len(key)).astype(np.int64)
-                src.append(x)
-                dst.append(y)
-        root = _roots(np.concatenate(src), np.concatenate(dst), len(key)) if src else np.arange(len(key))
+                held.append((x, y))
+            if sum(x.size for x, _ in held) > PAIRS:
+                root, held = _joined(root, held), []
+        root = _joined(root, held)
         some = np.flatnonzero(links)
         return pa.table({"key": key[some], "links": links[some], "root": key[root[some]]})
 
     return run
 
 
-def _met_earlier(units: np.ndarray, home: np.ndarray, pivots: np.ndarray, cell: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Whether a pair of different homes also meets in the other home, and that comes first."""
-    other = np.where(home[x] == cell, home[y], home[x])
-    local = np.where(home[x] == cell, x, y)
-    earlier = np.flatnonzero(other < cell)
-    again = np.zeros(x.size, bool)
-    at = units[local[earlier]]
-    again[earlier] = np.einsum("ij,ij->i", at, pivots[other[earlier]]) >= np.einsum("ij,ij->i", at, pivots[np.full(earlier.size, cell)]) - BORDER
-    return again
+def _joined(root: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The smallest node reachable from each node over its root so far and further pairs."""
+    a, b = zip((np.arange(root.size), root), *pairs, strict=True)
+    return _roots(np.concatenate(a), np.concatenate(b), root.size)
 
 
 def linked_vectors(
@@ -205,15 +262,15 @@ def _links_of_size(classes: DataFrame, min_cosine: float) -> DataFrame:
     n_pivots = max(1, min(MAX_PIVOTS, classes.count() // CELL_VECTORS))
     drawn = classes.orderBy(F.xxhash64("key"), "key").limit(n_pivots).select("vector").collect()
     pivots = unit(np.array([r.vector for r in drawn], np.float64))
-    indexed = stage(classes.select("key", "copies", "vector").mapInArrow(_index(pivots), _INDEXED), "vector-index")
-    sizes = indexed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    placed = indexed.join(sizes, "cell").withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
-    # A block goes to every pair of blocks it is part of.
-    with_others = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.struct(F.least("block", b).alias("a"), F.greatest("block", b).alias("b"))
-    )
-    tasks = placed.select("*", F.explode(with_others).alias("pair")).select("*", "pair.a", "pair.b").drop("pair", "blocks")
-    return tasks.groupBy("cell", "a", "b").applyInArrow(_compare(pivots, min_cosine), "key long, links long, root long")
+    # Near copies would share each other's cells, so one pivot stands for all of them.
+    pivots = pivots[[k == 0 or (pivots[:k] @ pivots[k]).max() < min_cosine for k in range(len(pivots))]]
+    sizes = classes.select("vector").mapInArrow(_count_members(pivots), "cell int, own long, met long")
+    own, met = np.zeros(len(pivots)), np.zeros(len(pivots))
+    for r in sizes.groupBy("cell").agg(F.sum("own").alias("own"), F.sum("met").alias("met")).collect():
+        own[r.cell], met[r.cell] = r.own, r.met
+    own_blocks, met_blocks = (np.ceil(n * pivots.shape[1] / most).clip(1) for n, most in ((own, OWN_BLOCK), (met, MET_BLOCK)))
+    placed = classes.select("key", "copies", "vector").mapInArrow(_place(pivots, own_blocks.astype(np.uint64), met_blocks.astype(np.int64)), _PLACED)
+    return placed.groupBy("cell", "a", "b").applyInArrow(_compare(min_cosine), "key long, links long, root long")
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ import uuid
 import zlib
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -206,6 +208,29 @@ def test_linked_vectors_equal_brute_force(spark):
     assert got == {i: (int(near[i].sum()) - 1, int(root[i]), bool(root[i] == i)) for i in range(len(u))} | {i: (0, i, True) for i, _ in odd}
 
 
+def test_linked_vectors_across_cells_and_blocks_equal_brute_force(spark, monkeypatch):
+    for name, value in (("CELL_VECTORS", 40), ("OWN_BLOCK", 16 * 30), ("MET_BLOCK", 16 * 100)):
+        monkeypatch.setattr(embedding_links, name, value)
+    rng = np.random.default_rng(8)
+    centres = rng.standard_normal((150, 16)).repeat(4, axis=0)
+    # The last group is a large one of near copies.
+    x = np.concatenate([centres, rng.standard_normal((1, 16)).repeat(200, axis=0)])
+    x = (x + rng.standard_normal(x.shape) * 0.3).astype(np.float32).astype(np.float64)
+    got = embedding_links.linked_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>"))
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    assert {r.vec_id: r.n_links for r in got.collect()} == dict(enumerate(((u @ u.T >= 0.9).sum(1) - 1).tolist()))
+
+
+def test_vectors_are_sent_to_few_tasks(spark, monkeypatch):
+    def count_rows(*_):
+        return lambda table: pa.table({"key": [0], "links": [table.num_rows], "root": [0]})
+
+    monkeypatch.setattr(embedding_links, "_compare", count_rows)
+    vectors = np.random.default_rng(9).standard_normal((20_000, 64))
+    classes = spark.createDataFrame(pd.DataFrame({"key": range(20_000), "copies": 1, "vector": vectors.tolist()}), "key long, copies long, vector array<float>")
+    assert embedding_links._links_of_size(classes, 0.9).agg(F.sum("links")).first()[0] < 10 * 20_000
+
+
 def test_languages_of_held_out_documents(spark):
     syllables = {"aa": "ka to mi ra", "bb": "sch ung lich ber", "cc": "ción ado mente ñ"}
     rng = random.Random(6)
