@@ -34,7 +34,8 @@ def _large_star(e: DataFrame, minima: str) -> DataFrame:
     both = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
     )
-    mins = both.groupBy("u").agg(F.min("v").alias("_mv"))
+    # Only vertices with a larger neighbour hand on their minimum; most have none.
+    mins = both.groupBy("u").agg(F.min("v").alias("_mv"), F.max(F.col("v") > F.col("u")).alias("_hub")).where("_hub")
     mins = stage(mins.select("u", F.least("u", "_mv").alias("m")), "cc-minima", minima)
     out = both.join(mins, "u").where(F.col("v") > F.col("u"))
     # At most one row per input edge; repeats are removed by the small-star

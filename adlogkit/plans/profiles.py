@@ -2,8 +2,8 @@
 
 Device ids seen in one event belong to one person, so each event links its
 first id to its other ids; connected components of that graph are users, named
-by their smallest id.  Only distinct id pairs enter the graph loop, and tags are
-summed per first id before they meet the (much smaller) id-to-user table.
+by their smallest id.  Only distinct id pairs enter the graph loop.  Events get their
+user before their tags are listed, so the many tags are shuffled once only.
 """
 
 from __future__ import annotations
@@ -97,14 +97,13 @@ def user_profiles(
     keys = [scope] if scope else []
     events = with_ids(adlog)
     identities = stage(resolve_identities(events, scope), "identities")
-    tags = event_tags(spark, data_dir, events, [*keys, "first_id"])
-    if area_cache is not None:
-        tags = tags.unionByName(tag_business_area(events, area_cache, [*keys, "first_id"]))
-    per_first = tags.groupBy(*keys, "first_id", "tag").agg(F.sum("weight").alias("weight"))
     owners = identities.select(*keys, F.col("device_id").alias("first_id"), "user_id")
-    tagged = per_first.join(owners, [*keys, "first_id"]).select(*keys, "user_id", "tag", "weight")
+    owned = events.join(owners, [*keys, "first_id"])
+    tags = event_tags(spark, data_dir, owned, [*keys, "user_id"])
+    if area_cache is not None:
+        tags = tags.unionByName(tag_business_area(owned, area_cache, [*keys, "user_id"]))
     id_tags = identities.select(*keys, "user_id", F.col("device_id").alias("tag"), F.lit(0).alias("weight"))
-    return tagged.unionByName(id_tags).groupBy(*keys, "user_id", "tag").agg(
+    return tags.unionByName(id_tags).groupBy(*keys, "user_id", "tag").agg(
         F.sum("weight").cast("long").alias("weight")
     )
 
@@ -140,14 +139,14 @@ def store_profiles(profiles: DataFrame, path: str, days: Sequence[date] = ()) ->
 
     The rows are written beside the table first and take over in one step, so
     a reader sees a day's old profiles or its new ones, and a failure on the way
-    changes nothing.  Rows are spread by (day, user) so that one day is written
-    by many tasks.  ``days`` names days that are replaced even where the profiles
+    changes nothing.  Every task writes the days it holds, so profiles fresh from
+    their sums are not shuffled again.  ``days`` names days that are replaced even where the profiles
     have no row for them.  Read the table with ``read_profiles``.
     """
     table = VersionedTable(profiles.sparkSession, path)
     before, added = table.folders(), table.new_folder()
     rows = profiles.select("day", "user_id", "tag", "weight")
-    rows.repartition("day", "user_id").write.partitionBy("day").parquet(f"{path}/{added}")
+    rows.write.partitionBy("day").parquet(f"{path}/{added}")
     new = table.parts(added)
     replaced = {*new, *(f"day={day.isoformat()}" for day in days)}
     table.switch([f for f in before if f.split("/")[1] not in replaced] + [f"{added}/{day}" for day in new])

@@ -12,6 +12,7 @@ from adlogkit.plans import (
     clicks,
     funnel,
     geo,
+    profiles,
     tags,
     towers,
     web,
@@ -91,3 +92,8 @@ def test_repeated_addresses_are_dropped_before_they_meet(spark):
     plan = web.common_ips(one, two)._jdf.queryExecution().optimizedPlan().toString()
     below_join = plan.split("Join LeftSemi", 1)[1]
     assert below_join.count("Aggregate [ip") == 2
+
+
+def test_profile_tags_are_shuffled_once(spark, tiny):
+    profiles_plan = _plan(profiles.user_profiles(spark, tiny, read_table(spark, tiny, "ad_log")))
+    assert len([line for line in profiles_plan.splitlines() if "Exchange hashpartitioning(" in line and " tag#" in line]) == 1
