@@ -165,13 +165,12 @@ def merge_persons(daily: DataFrame) -> DataFrame:
     Weights are summed over the person's days; ``last_day`` is the latest day on
     which a tag occurred.
     """
-    links = daily.where("weight = 0").select("user_id", "tag").distinct()
+    links = daily.where("weight = 0").select("user_id", "tag")
     persons = connected_components(links.select(F.col("tag").alias("id")), links, src="user_id", dst="tag")
     owners = persons.select(F.col("id").alias("user_id"), "component")
-    sums = [F.sum("weight").alias("weight"), F.max("day").alias("last_day")]
-    # Summed per daily name first: the same one mostly comes back day after day.
-    named = daily.groupBy("user_id", "tag").agg(*sums).join(owners, "user_id")
-    return named.groupBy(F.col("component").alias("user_id"), "tag").agg(F.sum("weight").alias("weight"), F.max("last_day").alias("last_day"))
+    # The join brings a name's days together, so most are summed before the next shuffle.
+    named = daily.join(owners, "user_id")
+    return named.groupBy(F.col("component").alias("user_id"), "tag").agg(F.sum("weight").alias("weight"), F.max("day").alias("last_day"))
 
 
 def add_day(spark: SparkSession, data_dir: str, adlog: DataFrame, profiles: str, persons: str) -> DataFrame:
