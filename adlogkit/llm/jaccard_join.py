@@ -9,9 +9,8 @@ similarity.  The join follows the prefix-filtering family (Chaudhuri et al.
 2. N-grams are ordered rare first.  Two sets can only reach the threshold if
    their prefixes in that order share an n-gram, so only prefixes are joined.
 3. Pairs must also pass the length filter (sizes within the threshold), the
-   positional filter (enough n-grams left after the shared one, and enough that
-   others have too before it) and the suffix filter (n-grams counted by hash
-   range bound the possible overlap).
+   positional filter (enough n-grams left from the first shared one on) and the
+   suffix filter (n-grams counted by hash range bound the possible overlap).
 4. What is left is verified once per pair on the whole sets.
 
 Pairs inside a large group of near copies are not listed.  Each class is first
@@ -33,7 +32,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlogkit.llm import textops
@@ -223,44 +222,32 @@ def _shared_only(table: pa.Table) -> pa.Table:
     )
 
 
-def _share_enough(pairs: DataFrame, t: Fraction) -> DataFrame:
-    """Distinct (src, dst) of pairs whose prefixes share enough n-grams.
-
-    Beyond its prefix a set of n has at most the rest of its n-grams in common
-    with another, so the prefixes must share what is still missing.
-    """
-    up, down = t.numerator, t.denominator
-    rest = F.greatest(*(F.ceil(F.col(n) * up / down) - 1 for n in ("n_src", "n_dst")))
-    counted = pairs.groupBy("src", "dst", "n_src", "n_dst").agg(F.count(F.lit(1)).alias("shared"))
-    return counted.where((up + down) * (F.col("shared") + rest) >= up * (F.col("n_src") + F.col("n_dst"))).select("src", "dst")
-
-
 def _ordered(a: str, b: str) -> list:
-    """The two classes of a pair, smaller name first, with their sizes."""
-    low, high = F.least(F.struct(f"{a}.class_id", f"{a}.n"), F.struct(f"{b}.class_id", f"{b}.n")), F.greatest(F.struct(f"{a}.class_id", f"{a}.n"), F.struct(f"{b}.class_id", f"{b}.n"))
-    return [low["class_id"].alias("src"), high["class_id"].alias("dst"), low["n"].alias("n_src"), high["n"].alias("n_dst")]
+    """The two classes of a pair, smaller name first."""
+    ends = F.col(f"{a}.class_id"), F.col(f"{b}.class_id")
+    return [F.least(*ends).alias("src"), F.greatest(*ends).alias("dst")]
 
 
 def _one(entry: str) -> tuple:
-    """(smallest size, largest size, n-grams before, n-grams from here on) of one class."""
+    """(smallest size, largest size, n-grams from here on) of one class."""
     n = F.col(f"{entry}.n")
-    return n, n, F.col(f"{entry}.before"), n - F.col(f"{entry}.pos")
+    return n, n, n - F.col(f"{entry}.pos")
 
 
 def _group(bounds: str) -> tuple:
     """The same of a whole group, each from the most favourable member."""
-    return tuple(F.col(f"{bounds}.{c}") for c in ("least", "most", "before", "after"))
+    return tuple(F.col(f"{bounds}.{c}") for c in ("least", "most", "after"))
 
 
-def _may_reach(t: Fraction, a: tuple, b: tuple):
+def _may_reach(t: Fraction, a: tuple, b: tuple, before: Column | int = 0):
     """Length and positional filter for two sides that share an n-gram, as a condition.
 
-    Of the n-grams before this one only those that any other class has too can
-    be in common, so ``before`` counts these alone.
+    ``before`` is how many earlier n-grams they can have in common: none, if
+    this is the first one that they share.
     """
-    (least_a, most_a, before_a, after_a), (least_b, most_b, before_b, after_b) = a, b
+    (least_a, most_a, after_a), (least_b, most_b, after_b) = a, b
     up, down = t.numerator, t.denominator
-    best = F.least(before_a, before_b) + F.least(after_a, after_b)
+    best = F.least(after_a, after_b) + before
     return (
         (down * F.least(most_a, most_b) >= up * F.greatest(least_a, least_b))
         & ((up + down) * best >= up * (least_a + least_b))
@@ -371,27 +358,33 @@ def _star_pairs(entries: DataFrame, t: Fraction) -> DataFrame:
     first = members.groupBy("token").agg(F.min(F.struct("b", "grp")).alias("_first")).select(
         "token", F.col("_first.grp").alias("_grp"), F.col("_first.b").alias("a")
     )
-    met = members.join(first, "token").where((F.col("grp") != F.col("_grp")) & _may_reach(t, _one("a"), _one("b")))
+    # Earlier n-grams that no other class has can not be in common.
+    may_link = _may_reach(t, _one("a"), _one("b"), F.least("a.before", "b.before"))
+    met = members.join(first, "token").where((F.col("grp") != F.col("_grp")) & may_link)
     met = met.groupBy(F.struct("a.class_id", "a.n").alias("a"), F.struct("b.class_id", "b.n").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
     best = met.groupBy("b").agg(F.max(F.struct("shared", "a")).alias("_best")).select("b", "_best.a", "_best.shared")
     needed = float(2 * t / (1 + t) - t) / 4
-    return best.where(F.col("shared") >= needed * F.least("a.n", "b.n")).select(*_ordered("a", "b")).select("src", "dst").distinct()
+    return best.where(F.col("shared") >= needed * F.least("a.n", "b.n")).select(*_ordered("a", "b")).distinct()
+
 
+def _meetings(entries: DataFrame, t: Fraction) -> DataFrame:
+    """Every pair of classes of different groups that may reach the similarity, some repeated.
 
-def _cross_pairs(entries: DataFrame, t: Fraction) -> DataFrame:
-    """Every pair of classes of different groups that shares a prefix n-gram and passes the filters."""
+    Two classes need to meet only at the first n-gram that they share.  All that
+    they have in common lies from there on, so it must be enough for a link; at
+    later ones, which edited copies share by the dozen, they are not compared.
+    """
     groups = entries.groupBy("token", "grp").agg(
         F.struct(
             F.min("n").alias("least"),
             F.max("n").alias("most"),
-            F.max("before").alias("before"),
             F.max(F.col("n") - F.col("pos")).alias("after"),
         ).alias("all")
     )
     a, b = (groups.select("token", F.col("grp").alias(f"grp_{x}"), F.col("all").alias(f"all_{x}")) for x in "ab")
     meeting = a.join(b, "token").where((F.col("grp_a") < F.col("grp_b")) & _may_reach(t, _group("all_a"), _group("all_b")))
     a, b = (
-        entries.select("token", F.col("grp").alias(f"grp_{x}"), F.struct("class_id", "n", "pos", "before").alias(x))
+        entries.select("token", F.col("grp").alias(f"grp_{x}"), F.struct("class_id", "n", "pos").alias(x))
         for x in "ab"
     )
     # Only members that may reach the other group come along.
@@ -399,7 +392,7 @@ def _cross_pairs(entries: DataFrame, t: Fraction) -> DataFrame:
         meeting.join(a, ["token", "grp_a"]).where(_may_reach(t, _one("a"), _group("all_b")))
         .join(b, ["token", "grp_b"]).where(_may_reach(t, _one("a"), _one("b")))
     )
-    return _share_enough(pairs.select(*_ordered("a", "b")), t)
+    return pairs.select(*_ordered("a", "b"))
 
 
 def similar_groups(
@@ -456,7 +449,7 @@ def similar_groups(
         tried = pairs if tried is None else tried.union(pairs)
         found = _linked(pairs, classes, texts, words, t)
         links = stage(found if links is None else links.union(found), "jaccard-links")
-    pairs = _cross_pairs(_labelled(entries, links), t).join(tried, ["src", "dst"], "left_anti")
+    pairs = _meetings(_labelled(entries, links), t).distinct().join(tried, ["src", "dst"], "left_anti")
     links = links.union(_linked(stage(pairs, "jaccard-rest"), classes, texts, words, t))
 
     roots = stage(component_edges(links).toDF("class_id", "root"), "jaccard-roots")

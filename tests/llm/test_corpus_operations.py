@@ -64,6 +64,17 @@ def test_similar_groups_equal_brute_force(spark):
     assert sorted(map(tuple, got)) == groups_by_hand(texts)
 
 
+def test_classes_meet_only_where_enough_is_left_to_share(spark):
+    # Made-up sets of 100 n-grams: 0 and 1 first share their 16th, 2 and 3 their first.  A link needs 86.
+    prefixes = {0: range(26), 1: [*range(100, 115), *range(15, 26)], 2: range(200, 226), 3: range(200, 226)}
+    entries = spark.createDataFrame(
+        [(token, c, c, 100, pos, pos) for c, tokens in prefixes.items() for pos, token in enumerate(tokens)],
+        "token long, grp long, class_id long, n int, pos int, before long",
+    )
+    met = [tuple(r) for r in jaccard_join._meetings(entries, jaccard_join.SIMILARITY).collect()]
+    assert met == [(2, 3)] * 15
+
+
 def test_one_row_of_each_group_stays(spark):
     text = "a b c d e f g h i j"
     docs = docs_of(spark, [text, text, text + " ", None, "other words"], [7, 3, 3, None, None])
