@@ -49,6 +49,8 @@ _SKETCH_BITS, _PIECE_BITS = 20, 14
 _RANGE_BITS = 8
 #: Prefix n-grams handled together by one task.
 _PART_ROWS = 1_000_000
+#: Prefix n-grams that a task collects before it deals them out (about 100 bytes each).
+_HELD_ROWS = 400_000
 #: Sets seen by a task, remembered so that copies are sent on once per task.
 _SEEN = 1_000_000
 
@@ -183,7 +185,7 @@ def _prefixes(words: int, t: Fraction, sketch, parts: int):
                 x["part"] = textops.mix(x["token"] + salt) % np.uint64(parts)
                 held.append(x)
                 n_held += k
-                if n_held > 2 * _PART_ROWS:
+                if n_held > _HELD_ROWS:
                     yield flush()
                     held, n_held = [], 0
         if held:

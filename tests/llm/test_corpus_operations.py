@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import uuid
 import zlib
 
@@ -20,7 +21,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlogkit.llm import (
-    decontamination, embedding_links, jaccard_join, language_id, packing, repeated_passages, secret_scan, site_style, toxicity, web_archive,
+    decontamination, embedding_links, jaccard_join, language_id, packing, repeated_passages, secret_scan, site_style, textops, toxicity, web_archive,
 )
 from adlogkit.session import scratch_path
 
@@ -75,6 +76,15 @@ def test_classes_meet_only_where_enough_is_left_to_share(spark):
     assert met == [(2, 3)] * 15
 
 
+def test_hashing_takes_little_memory_however_large_the_batch():
+    column = pa.array(["some made-up words " * 500] * 1000)
+    tracemalloc.start()
+    assert sum(1 for _ in textops.shingle_sets(column, 5)) == 1000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+
+
 def test_one_row_of_each_group_stays(spark):
     text = "a b c d e f g h i j"
     docs = docs_of(spark, [text, text, text + " ", None, "other words"], [7, 3, 3, None, None])
