@@ -189,6 +189,27 @@ def test_a_passage_in_very_many_texts_is_dealt_to_many_merges(spark, monkeypatch
     assert sorted((r.doc_id, bytes(r.kept)) for r in got) == want
 
 
+def test_segments_of_a_very_frequent_anchor_are_spread_over_tasks(spark):
+    rows = spark.range(0, 40_000, 1, 8)
+    # Made-up segments: nine in ten have one anchor, and those of the last thousand occur once.
+    anchor = F.when(F.col("id") >= 39_000, F.col("id")).when(F.col("id") % 10 == 0, F.col("id") % 1000).otherwise(-1)
+    found = rows.select(anchor.alias("anchor"), *(F.xxhash64("id", F.lit(c)).alias(c) for c in repeated_passages._SEGMENT[1:]))
+    skew = "spark.sql.adaptive.skewJoin.skewedPartition"
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", f"{skew}ThresholdInBytes": "64k", f"{skew}Factor": "1.5"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        recurring = repeated_passages._recurring(found)
+        kinds = repeated_passages._kinds(recurring)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert recurring.count() == kinds.count() == 39_000
+    for table in (recurring, kinds):
+        assert max(r["count"] for r in table.groupBy(F.input_file_name()).count().collect()) < 39_000 / 4
+
+
 def test_archives_round_trip(spark):
     same = "<p>é</p>" * 200
     pages = [(1, "http://www.b.org/x?q=1", same), (2, None, None), (5, "https://a.com/", same), (3, "http://a.com/\r\nevil: 1", "WARC/1.1\r\n\r\n"), (None, "http://a.com", same), (5, "https://a.com/", same)]
